@@ -46,7 +46,7 @@ def truncate_text(c: Column | str, n: int = 100) -> Column:
 
 def parse_date(c: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     """Date from text in ``fmt``; impossible dates and other layouts give NULL."""
-    return F.try_to_date(col_of(c), F.lit(fmt))
+    return F.try_to_date(col_of(c), fmt)
 
 
 def parse_timestamp(c: Column | str) -> Column:

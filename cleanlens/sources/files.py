@@ -87,6 +87,10 @@ def type_text_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
         c = F.col(name)
         if dtype in ("int", "integer", "bigint", "long", "smallint", "tinyint"):
             out[name] = c.try_cast("double").try_cast(dtype)
+        elif dtype in ("double", "float"):
+            # 'NaN' text would parse to NaN, which sorts above every number and
+            # poisons max and avg; treat it as missing.
+            out[name] = F.nanvl(c.try_cast(dtype), F.lit(None).cast(dtype))
         else:
             out[name] = c.try_cast(dtype)
     return df.withColumns(out)
