@@ -562,15 +562,37 @@ def vendor_tier_fare(paid: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- reports
 
 
-def trip_report(spark: SparkSession, trips_path: str, zones_path: str, out_dir: str) -> dict[str, DataFrame]:
-    """Cleans the trips once, writes them as Parquet and answers the trip questions from that copy.
-
-    The cleaned table is written (overwriting) to ``out_dir`` so that the
-    analyses read a materialised table instead of re-running the cleaning.
+def trip_report(
+    spark: SparkSession,
+    trips_path: str,
+    zones_path: str,
+    out_dir: str,
+    sample_fraction: float | None = None,
+    seed: int = 42,
+    monthly_pattern: str | None = None,
+) -> dict[str, DataFrame]:
+    """Sampling (optional), cleaning and the trip questions, in that order.
+
+    ``trips_path`` is a Parquet table, or with ``monthly_pattern`` a folder of
+    monthly files combined by ``read_monthly_files``. With ``sample_fraction``
+    the exact per-(file, date, hour) sample is written as Parquet and as headed
+    CSV below ``out_dir`` and becomes the input of the cleaning. The cleaned
+    trips are written (overwriting) below ``out_dir`` and every analysis reads
+    that materialised table instead of re-running the cleaning.
     """
-    raw = spark.read.parquet(trips_path)
-    clean_path = f"{out_dir.rstrip('/')}/clean_trips"
-    clean_trips(raw).write.mode("overwrite").parquet(clean_path)
+    from cleanlens.sources.files import read_monthly_files, write_csv, write_parquet
+
+    root = out_dir.rstrip("/")
+    if monthly_pattern:
+        raw = read_monthly_files(spark, trips_path, monthly_pattern).frame
+    else:
+        raw = spark.read.parquet(trips_path)
+    if sample_fraction:
+        write_parquet(monthly_sample(raw, fraction=sample_fraction, seed=seed), f"{root}/sample_parquet")
+        raw = spark.read.parquet(f"{root}/sample_parquet")
+        write_csv(raw, f"{root}/sample_csv")
+    clean_path = f"{root}/clean_trips"
+    write_parquet(clean_trips(raw), clean_path)
     clean = spark.read.parquet(clean_path)
     paid = paid_trips(clean)
     zones = read_zones(spark, zones_path)
@@ -588,7 +610,7 @@ def trip_report(spark: SparkSession, trips_path: str, zones_path: str, out_dir:
         "zone_trip_counts": zone_trip_counts(clean, zones),
         "slow_routes": slow_routes(paid),
         "busiest_hour": busiest_hour(clean),
-        "scaled_peak_hours": scaled_peak_hours(clean, fraction=1.0),
+        "scaled_peak_hours": scaled_peak_hours(clean, fraction=sample_fraction or 1.0),
         "weekday_weekend_hourly": weekday_weekend_hourly(clean),
         "top_zone_hourly": top_zone_hourly(clean),
         "zone_flow_ratio": zone_flow_ratio(clean),
