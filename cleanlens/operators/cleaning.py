@@ -93,9 +93,9 @@ def impute_group_median(
     base = df
     if drop_null_key_values:
         base = base.withColumn(col, F.when(F.col(by).isNotNull(), F.col(col)))
-    medians = base.groupBy(by).agg(F.median(col).alias(tmp))
-    joined = base.join(medians, base[by].eqNullSafe(medians[by]), "left").drop(medians[by])
-    filled = joined.withColumn(col, F.coalesce(F.col(col), F.col(tmp))).drop(tmp)
+    medians = base.groupBy(F.col(by).alias("__key")).agg(F.median(col).alias(tmp))
+    joined = base.join(medians, F.col(by).eqNullSafe(F.col("__key")), "left")
+    filled = joined.withColumn(col, F.coalesce(F.col(col), F.col(tmp))).drop("__key", tmp)
     overall = scalars(filled, {"m": F.median(col)})["m"]
     return fill_with(filled, {col: overall})
 

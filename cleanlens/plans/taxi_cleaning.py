@@ -26,7 +26,7 @@ to a per-payment-type median table (one row per payment type) and filters:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,85 +88,125 @@ def _numeric(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
-def clean_trips(raw: DataFrame) -> DataFrame:
-    """The cleaned trip table (see the module docstring for the steps).
+def _join_stats(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join a small statistics table (one row per key) on NULL-safe key equality."""
+    renamed = stats.select(*[F.col(k).alias(f"__k_{k}") for k in keys], *[c for c in stats.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+        cond = c if cond is None else cond & c
+    return df.join(renamed, cond, "left").drop(*[f"__k_{k}" for k in keys])
 
-    Runs three small aggregate jobs for the statistics and returns a lazy
-    DataFrame; persist or write it when several analyses read it.
-    """
-    df = normalise_trip_columns(raw)
-    numeric = _numeric(df)
-    others = [c for c in numeric if c not in _SPECIAL]
 
-    # Pass 1: everything that depends only on the raw (absolute) values.
+def _repair_counts(df: DataFrame, pc_fill: Column, rc_mode: Column) -> DataFrame:
+    """Steps 3 and 4."""
     pc = F.col("passenger_count")
-    first = scalars(
-        df,
-        {
-            "pc_fill": F.floor(F.median(F.when(pc > 0, pc))),
-            "rc_mode": mode_expr("ratecodeid"),
-            "vendor_mode": mode_expr("vendorid"),
-            "pay_mode": mode_expr("payment_type"),
-            **{f"nulls_{c}": F.count_if(F.col(c).isNull()) for c in others},
-        },
-    )
+    step3 = F.when(pc.isNull() | (pc <= 0), pc_fill).otherwise(pc)
+    rc = F.coalesce(F.col("ratecodeid"), rc_mode)
+    return df.withColumns({"passenger_count": F.bround(step3).cast("int"), "ratecodeid": F.bround(rc).cast("int")})
 
-    step3 = F.when(pc.isNull() | (pc <= 0), F.lit(first["pc_fill"])).otherwise(pc)
-    rc = F.coalesce(F.col("ratecodeid"), F.lit(first["rc_mode"]))
-    df = df.withColumns(
-        {
-            "passenger_count": F.bround(step3).cast("int"),
-            "ratecodeid": F.bround(rc).cast("int"),
-        }
-    )
 
-    # Step 5: per-payment-type medians, one row per type, joined back.
-    group_median = df.groupBy("payment_type").agg(F.median("congestion_surcharge").alias("__cs_median"))
-    df = (
-        df.join(group_median, df["payment_type"].eqNullSafe(group_median["payment_type"]), "left")
-        .drop(group_median["payment_type"])
-        .withColumn("congestion_surcharge", F.coalesce(F.col("congestion_surcharge"), F.col("__cs_median")))
-        .drop("__cs_median")
-    )
+def _fill_group_median(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Step 5, first half: per-payment-type medians (one row per group), joined back."""
+    medians = df.groupBy(*keys, "payment_type").agg(F.median("congestion_surcharge").alias("__cs_group"))
+    joined = _join_stats(df, medians, [*keys, "payment_type"])
+    filled = F.coalesce(F.col("congestion_surcharge"), F.col("__cs_group"))
+    return joined.withColumn("congestion_surcharge", filled).drop("__cs_group")
 
-    # Pass 2: the median after the group fill, and medians of other columns
-    # that still hold NULLs (their values have not changed since pass 1).
-    needs_median = [c for c in others if first[f"nulls_{c}"]]
-    second = scalars(
-        df,
-        {
-            "cs_median": F.median("congestion_surcharge"),
-            **{f"median_{c}": F.median(c) for c in needs_median},
-        },
-    )
+
+def _fill_rest(df: DataFrame, cs_median: Column, vendor_mode: Column, pay_mode: Column, medians: dict) -> DataFrame:
+    """Step 5, second half, and step 6."""
     fills = {
-        "congestion_surcharge": F.coalesce(F.col("congestion_surcharge"), F.lit(second["cs_median"])),
-        "vendorid": F.coalesce(F.col("vendorid"), F.lit(first["vendor_mode"])),
-        "payment_type": F.coalesce(F.col("payment_type"), F.lit(first["pay_mode"])),
+        "congestion_surcharge": F.coalesce(F.col("congestion_surcharge"), cs_median),
+        "vendorid": F.coalesce(F.col("vendorid"), vendor_mode),
+        "payment_type": F.coalesce(F.col("payment_type"), pay_mode),
     }
-    for c in needs_median:
-        if second[f"median_{c}"] is not None:
-            fills[c] = F.coalesce(F.col(c).cast("double"), F.lit(second[f"median_{c}"]))
-    df = df.withColumns(fills)
+    for c, m in medians.items():
+        fills[c] = F.coalesce(F.col(c).cast("double"), m)
+    return df.withColumns(fills)
+
 
-    # Steps 7 and 8.
+def _filter_outliers(df: DataFrame) -> DataFrame:
+    """Steps 7 and 8."""
     df = df.withColumn("trip_duration", minutes_between("tpep_pickup_datetime", "tpep_dropoff_datetime"))
     df = df.filter(F.coalesce(F.col("passenger_count") <= 6, F.lit(False)))
-    df = df.filter(~any_rule(trip_validity_rules()))
+    return df.filter(~any_rule(trip_validity_rules()))
 
-    # Pass 3: mode of the positive payment types among the remaining rows.
+
+def _positive_payment_mode() -> Column:
     pay = F.col("payment_type")
-    pos_mode = scalars(df, {"m": mode_expr(F.when(pay > 0, pay))})["m"]
-    if pos_mode is not None:
-        df = df.withColumn("payment_type", F.when(pay == 0, F.lit(pos_mode)).otherwise(pay))
+    return mode_expr(F.when(pay > 0, pay))
+
 
-    # Steps 10 and 11.
+def _finish(df: DataFrame, pos_mode: Column) -> DataFrame:
+    """Steps 9 to 11."""
+    pay = F.col("payment_type")
+    df = df.withColumn("payment_type", F.when((pay == 0) & pos_mode.isNotNull(), pos_mode).otherwise(pay))
     duration = F.col("trip_duration")
     df = df.filter(F.coalesce((duration > 0) & (duration <= 240), F.lit(False)))
     df = df.withColumns({c: F.bround(F.col(c)).cast("int") for c in CODE_COLUMNS})
     return df.select(*CLEAN_COLUMNS)
 
 
+def _first_pass_exprs() -> dict[str, Column]:
+    pc = F.col("passenger_count")
+    return {
+        "pc_fill": F.floor(F.median(F.when(pc > 0, pc))),
+        "rc_mode": mode_expr("ratecodeid"),
+        "vendor_mode": mode_expr("vendorid"),
+        "pay_mode": mode_expr("payment_type"),
+    }
+
+
+def clean_trips(raw: DataFrame, per: str | None = None) -> DataFrame:
+    """The cleaned trip table (see the module docstring for the steps).
+
+    With ``per`` (for example ``"source_file"``) every statistic is taken
+    within each value of that column, as if each file were cleaned alone; the
+    statistics are then grouped aggregates joined back (one row per value)
+    instead of literals, so many files are cleaned in one set of passes.
+    Returns a DataFrame; persist or write it when several analyses read it.
+    """
+    df = normalise_trip_columns(raw)
+    others = [c for c in _numeric(df) if c not in _SPECIAL]
+    null_counts = {f"nulls_{c}": F.count_if(F.col(c).isNull()) for c in others}
+    if per is None:
+        first = scalars(df, {**_first_pass_exprs(), **null_counts})
+        return _clean_whole(df, [c for c in others if first[f"nulls_{c}"]], first)
+    nulls = scalars(df, null_counts)
+    return _clean_per(df, [c for c in others if nulls[f"nulls_{c}"]], per)
+
+
+def _clean_whole(df: DataFrame, needs_median: list[str], first: dict) -> DataFrame:
+    df = _repair_counts(df, F.lit(first["pc_fill"]), F.lit(first["rc_mode"]))
+    df = _fill_group_median(df, [])
+    # The median after the group fill, and medians of the other columns that
+    # hold NULLs (their values have not changed since the start).
+    second = scalars(df, {"cs": F.median("congestion_surcharge"), **{c: F.median(c) for c in needs_median}})
+    medians = {c: F.lit(second[c]) for c in needs_median if second[c] is not None}
+    df = _fill_rest(df, F.lit(second["cs"]), F.lit(first["vendor_mode"]), F.lit(first["pay_mode"]), medians)
+    df = _filter_outliers(df)
+    pos_mode = scalars(df, {"m": _positive_payment_mode()})["m"]
+    return _finish(df, F.lit(pos_mode))
+
+
+def _clean_per(df: DataFrame, needs_median: list[str], per: str) -> DataFrame:
+    first = df.groupBy(per).agg(*[e.alias(f"__{k}") for k, e in _first_pass_exprs().items()])
+    df = _join_stats(df, first, [per])
+    df = _repair_counts(df, F.col("__pc_fill"), F.col("__rc_mode"))
+    df = _fill_group_median(df, [per])
+    second = df.groupBy(per).agg(
+        F.median("congestion_surcharge").alias("__cs"), *[F.median(c).alias(f"__m_{c}") for c in needs_median]
+    )
+    df = _join_stats(df, second, [per])
+    medians = {c: F.col(f"__m_{c}") for c in needs_median}
+    df = _fill_rest(df, F.col("__cs"), F.col("__vendor_mode"), F.col("__pay_mode"), medians)
+    df = _filter_outliers(df)
+    third = df.groupBy(per).agg(_positive_payment_mode().alias("__pos_mode"))
+    df = _join_stats(df, third, [per])
+    return _finish(df, F.col("__pos_mode"))
+
+
 def paid_trips(clean: DataFrame) -> DataFrame:
     """Trips with positive fare, total and distance and a non-negative tip (zero tips stay)."""
     return clean.filter(

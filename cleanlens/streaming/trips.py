@@ -119,14 +119,14 @@ def start_incremental_clean(
 ) -> StreamingQuery:
     """Clean each newly arriving monthly file on its own and add it to the cleaned table.
 
-    Earlier months are never re-cleaned: every month is written to its own
-    ``source_file=...`` partition, replaced if the same file is replayed.
-    Give the stream one file per batch so that each month's statistics are
-    its own.
+    Statistics are taken within each source_file, so a batch may hold any
+    number of whole monthly files. Earlier months are never re-cleaned: every
+    month is written to its own ``source_file=...`` partition, replaced if the
+    same file is replayed.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_trips(batch)
+        cleaned = clean_trips(batch, per="source_file")
         (
             cleaned.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

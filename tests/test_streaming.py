@@ -94,9 +94,10 @@ def test_hourly_counts_match_batch(spark, raw, scratch_dir):
     assert got == want
 
 
-def test_incremental_clean_cleans_each_month_alone(spark, raw, scratch_dir):
+@pytest.mark.parametrize("per_batch", [1, 2])
+def test_incremental_clean_cleans_each_month_alone(spark, raw, scratch_dir, per_batch):
     files = _stage(raw, scratch_dir)
-    stream = trips.trip_stream(spark, files, raw.schema)
+    stream = trips.trip_stream(spark, files, raw.schema, files_per_batch=per_batch)
     trips.run_to_end(trips.start_incremental_clean(stream, f"{scratch_dir}/clean", f"{scratch_dir}/ckpt"))
     table = trips.read_clean_table(spark, f"{scratch_dir}/clean")
     for m in MONTHS:
