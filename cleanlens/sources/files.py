@@ -142,13 +142,20 @@ class MonthlyFiles(NamedTuple):
     skipped: list[str]
 
 
-def _list_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+def _list_inputs(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, bool]]:
+    """(path, is_file) for every file or dataset folder matching the pattern."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     glob = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{pattern}")
     fs = glob.getFileSystem(conf)
     statuses = fs.globStatus(glob) or []
-    return sorted(str(s.getPath().toString()) for s in statuses if s.isFile())
+    found = []
+    for s in statuses:
+        name = s.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        found.append((str(s.getPath().toString()), bool(s.isFile())))
+    return sorted(found)
 
 
 def read_monthly_files(
@@ -159,26 +166,26 @@ def read_monthly_files(
 ) -> MonthlyFiles:
     """Combine monthly Parquet files whose columns drift between files.
 
-    Files are grouped by schema and each group is read with one scan. Column
-    names are matched case-blind; when several spellings of one name occur
-    across files, the spellings are merged and a missing value becomes 0 (the
-    files disagree on which spelling carries the charge). Numeric types are
-    widened by ``unionByName``. A file whose footer cannot be read is reported
-    in ``skipped`` and left out. The file name of every row is kept in
-    ``file_column``.
+    Each match of ``pattern`` is a Parquet file or a folder written as one
+    dataset. Inputs are grouped by schema and each group is read with one
+    scan. Column names are matched case-blind; when several spellings of one
+    name occur across inputs, the spellings are merged and a missing value
+    becomes 0 (the inputs disagree on which spelling carries the charge).
+    Numeric types are widened by ``unionByName``. An input whose footer
+    cannot be read is reported in ``skipped`` and left out. The name of the
+    file or folder each row came from is kept in ``file_column``.
     """
-    files = _list_files(spark, folder, pattern)
-    groups: dict[str, list[str]] = {}
-    schemas: dict[str, T.StructType] = {}
+    groups: dict[tuple[str, bool], list[str]] = {}
+    schemas: dict[tuple[str, bool], T.StructType] = {}
     skipped: list[str] = []
-    for path in files:
+    for path, is_file in _list_inputs(spark, folder, pattern):
         try:
             schema = spark.read.parquet(path).schema
         except Exception as exc:  # unreadable footer or not Parquet at all
-            log.warning("skipping unreadable file %s: %s", path, exc)
+            log.warning("skipping unreadable input %s: %s", path, exc)
             skipped.append(path)
             continue
-        key = schema.json()
+        key = (schema.json(), is_file)
         groups.setdefault(key, []).append(path)
         schemas[key] = schema
 
@@ -191,15 +198,18 @@ def read_monthly_files(
             canonical.setdefault(low, f.name.strip())
 
     frames = []
-    for key, paths in groups.items():
+    for (_, is_file), paths in groups.items():
         df = spark.read.parquet(*paths)
+        # A file's own name, or the name of the dataset folder holding the part file.
+        segment = -1 if is_file else -2
+        name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), segment)
         df = df.select(
             *[F.col(f"`{f.name}`").alias(canonical[f.name.strip().lower()]) for f in df.schema.fields],
-            F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias(file_column),
+            name.alias(file_column),
         )
         frames.append(df)
     if not frames:
-        raise FileNotFoundError(f"no readable files match {folder}/{pattern}")
+        raise FileNotFoundError(f"no readable input matches {folder}/{pattern}")
     combined = frames[0]
     for other in frames[1:]:
         combined = combined.unionByName(other, allowMissingColumns=True)
