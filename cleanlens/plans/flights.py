@@ -84,6 +84,21 @@ def delay_describe(flights: DataFrame) -> DataFrame:
     return describe_columns(flights, ["DEP_DELAY", "ARR_DELAY", "AIR_TIME", "DISTANCE"])
 
 
+def airline_delays(flights: DataFrame, late_minutes: float = 15) -> DataFrame:
+    """Per airline: flights, mean departure and arrival delay, and the share arriving late.
+
+    late_share is over flights with a recorded arrival delay.
+    """
+    late = F.count_if(F.col("ARR_DELAY") > late_minutes)
+    return flights.groupBy("AIRLINE").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg("DEP_DELAY").alias("avg_dep_delay"),
+        F.avg("ARR_DELAY").alias("avg_arr_delay"),
+        late.alias("late_arrivals"),
+        F.try_divide(late.cast("double"), F.count("ARR_DELAY")).alias("late_share"),
+    )
+
+
 def flights_report(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """Loads and types once (checkpointed to the shared folder), then answers five questions."""
     from cleanlens.session import shared_dir
@@ -127,6 +142,10 @@ def max_delay_on_time_departure_job(spark, tables_dir):
     return max_delay_on_time_departure(_flights(spark, tables_dir))
 
 
+def airline_delays_job(spark, tables_dir):
+    return airline_delays(_flights(spark, tables_dir))
+
+
 def delay_describe_job(spark, tables_dir):
     return delay_describe(_flights(spark, tables_dir))
 
@@ -167,3 +186,10 @@ DELAY_DESCRIBE_SQL = _WITH + "\nUNION ALL\n".join(
     f"quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75, MAX({c}) AS max FROM f"
     for c in ("DEP_DELAY", "ARR_DELAY", "AIR_TIME", "DISTANCE")
 )
+
+AIRLINE_DELAYS_SQL = _WITH + """
+SELECT AIRLINE, CAST(COUNT(*) AS BIGINT) AS flights, AVG(DEP_DELAY) AS avg_dep_delay, AVG(ARR_DELAY) AS avg_arr_delay,
+       CAST(count_if(ARR_DELAY > 15) AS BIGINT) AS late_arrivals,
+       CASE WHEN COUNT(ARR_DELAY) > 0 THEN count_if(ARR_DELAY > 15) / COUNT(ARR_DELAY) END AS late_share
+FROM f GROUP BY AIRLINE
+"""

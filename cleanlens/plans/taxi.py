@@ -380,6 +380,34 @@ def payment_mix(clean: DataFrame) -> DataFrame:
     )
 
 
+def borough_flows(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, revenue and mean duration between pickup and dropoff boroughs.
+
+    Trips are aggregated per (pickup zone, dropoff zone) first, so the joins to
+    the zone table see at most one row per zone pair. A zone id listed twice
+    takes the smallest of its borough names; ids missing from the zone table
+    count as 'Unknown'.
+    """
+    pairs = clean.groupBy("pulocationid", "dolocationid").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.sum("trip_duration").alias("__minutes"),
+    )
+    lookup = zones.groupBy(F.col("LocationID").cast("int").alias("__loc")).agg(F.min("borough").alias("__borough"))
+    pu = lookup.select(F.col("__loc").alias("__pu"), F.col("__borough").alias("pickup_borough"))
+    do = lookup.select(F.col("__loc").alias("__do"), F.col("__borough").alias("dropoff_borough"))
+    named = (
+        pairs.join(pu, pairs["pulocationid"] == pu["__pu"], "left")
+        .join(do, pairs["dolocationid"] == do["__do"], "left")
+        .fillna({"pickup_borough": "Unknown", "dropoff_borough": "Unknown"})
+    )
+    return named.groupBy("pickup_borough", "dropoff_borough").agg(
+        F.sum("trips").alias("trips"),
+        F.sum("revenue").alias("revenue"),
+        (F.sum("__minutes") / F.sum("trips")).alias("avg_duration_min"),
+    )
+
+
 # ------------------------------------------------------------- paid trips
 
 
@@ -775,6 +803,10 @@ def surcharge_by_zone_job(spark, d):
     return surcharge_by_zone(_clean(spark, d))
 
 
+def borough_flows_job(spark, d):
+    return borough_flows(_clean(spark, d), _zones(spark, d))
+
+
 def payment_mix_job(spark, d):
     return payment_mix(_clean(spark, d))
 

@@ -365,3 +365,10 @@ TAXI_VENDOR_TIER_FARE_SQL = _PAID + f"""t AS (SELECT *,
        WHEN trip_distance > 5 THEN '>5 miles' END AS distance_tier FROM paid)
 SELECT vendorid, distance_tier, AVG({_FPM}) AS avg_fare_per_mile FROM t WHERE distance_tier IS NOT NULL GROUP BY 1, 2
 """
+
+TAXI_BOROUGH_FLOWS_SQL = _CLEAN + """b AS (SELECT CAST(LocationID AS INTEGER) AS loc, MIN(borough) AS borough FROM taxi_zones GROUP BY 1)
+SELECT COALESCE(pb.borough, 'Unknown') AS pickup_borough, COALESCE(db.borough, 'Unknown') AS dropoff_borough,
+       CAST(COUNT(*) AS BIGINT) AS trips, SUM(total_amount) AS revenue, AVG(trip_duration) AS avg_duration_min
+FROM clean LEFT JOIN b pb ON clean.pulocationid = pb.loc LEFT JOIN b db ON clean.dolocationid = db.loc
+GROUP BY 1, 2
+"""

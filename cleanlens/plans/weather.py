@@ -69,6 +69,16 @@ def cloudy_wind(weather: DataFrame, threshold: int = 5) -> DataFrame:
     )
 
 
+def location_rainfall(weather: DataFrame) -> DataFrame:
+    """Per location: days observed, rainy days (RainToday 'Yes'), mean and total rainfall."""
+    return weather.groupBy("Location").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(F.col("RainToday") == "Yes").alias("rain_days"),
+        F.avg("Rainfall").alias("avg_rainfall"),
+        F.sum("Rainfall").alias("total_rainfall"),
+    )
+
+
 def weather_null_profile(weather: DataFrame) -> DataFrame:
     return null_profile(weather).select("column_name", "null_count", "null_pct", F.col("rank").cast("int"))
 
@@ -113,6 +123,10 @@ def cloudy_wind_job(spark, tables_dir):
     return cloudy_wind(_weather(spark, tables_dir))
 
 
+def location_rainfall_job(spark, tables_dir):
+    return location_rainfall(_weather(spark, tables_dir))
+
+
 def null_profile_job(spark, tables_dir):
     return weather_null_profile(_weather(spark, tables_dir))
 
@@ -156,3 +170,9 @@ WEATHER_NULL_PROFILE_SQL = _WITH + (
     )
     + ")"
 )
+
+LOCATION_RAINFALL_SQL = _WITH + """
+SELECT Location, CAST(COUNT(*) AS BIGINT) AS days, CAST(count_if(RainToday = 'Yes') AS BIGINT) AS rain_days,
+       AVG(Rainfall) AS avg_rainfall, SUM(Rainfall) AS total_rainfall
+FROM w GROUP BY Location
+"""

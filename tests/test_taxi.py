@@ -57,3 +57,21 @@ CASES = [
 def test_matches_sql(spark, job, sql, which):
     tables = f"{data_root()}/{which}"
     assert_matches(job(spark, tables), tables, sql, rel=1e-7)
+
+
+ADDED = [
+    ("taxi", "borough_flows_job", "TAXI_BOROUGH_FLOWS_SQL"),
+    ("flights", "airline_delays_job", "AIRLINE_DELAYS_SQL"),
+    ("weather", "location_rainfall_job", "LOCATION_RAINFALL_SQL"),
+]
+
+
+@pytest.mark.parametrize("module,job,sql", ADDED, ids=[a[1] for a in ADDED])
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_added_queries_match_sql(spark, module, job, sql, which):
+    from cleanlens.plans import flights, weather
+
+    mods = {"taxi": (taxi, taxi_sql), "flights": (flights, flights), "weather": (weather, weather)}
+    code, sqlmod = mods[module]
+    tables = f"{data_root()}/{which}"
+    assert_matches(getattr(code, job)(spark, tables), tables, getattr(sqlmod, sql), rel=1e-7)
