@@ -81,14 +81,39 @@ def stratified_sample(
     ).drop("__one")
 
 
-def sample_rows(df: DataFrame, n: int = 50_000, seed: int = 42) -> DataFrame:
-    """min(n, rows) rows, repeatable and independent of partitioning.
+def _unit(h):
+    """A 64-bit hash as a uniform number in (0, 1) (53 bits)."""
+    return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(0.5)) / F.lit(float(2**53))
+
 
-    Rows are ordered by a seeded content hash and the first ``n`` are kept
-    (Spark plans this as a per-partition top-n and a bounded merge). Identical
-    rows share a hash and so are drawn together.
+def sample_rows(df: DataFrame, n: int = 50_000, seed: int = 42) -> DataFrame:
+    """min(n, rows) rows drawn uniformly without replacement, repeatable and partitioning-free.
+
+    Every row copy gets a pseudo-random key from a seeded hash, and the n
+    smallest keys win. Identical rows are collapsed first (map-side combined);
+    a row held m times gets the keys of its first min(m, n) order statistics
+    through the exponential-spacing representation, so each copy is drawn
+    independently while a hot group of copies expands to at most n rows.
+    Select only the columns you need before sampling: rows that agree on them
+    are interchangeable, and fewer columns make the shuffle cheaper.
     """
     cols = list(df.columns)
-    key = _content_key(cols, seed)
-    ranked = df.withColumn(_KEY, key)
-    return ranked.orderBy(_KEY, *[F.col(f"`{c}`").asc_nulls_first() for c in cols]).limit(n).drop(_KEY)
+    qcols = [F.col(f"`{c}`") for c in cols]
+    counted = df.groupBy(*qcols).agg(F.count(F.lit(1)).alias(_COPIES))
+
+    def exp_draw(j):
+        return -F.log1p(-_unit(F.xxhash64(F.lit(seed), *qcols, j)))
+
+    singles = counted.filter(F.col(_COPIES) == 1).select(*qcols, exp_draw(F.lit(1)).alias(_KEY))
+    spread = counted.filter(F.col(_COPIES) > 1).select(
+        *qcols,
+        F.col(_COPIES),
+        F.explode(F.sequence(F.lit(1), F.least(F.col(_COPIES), F.lit(n)).cast("int"))).alias("__j"),
+    )
+    # S_j = sum_{i<=j} E_i / (m - i + 1) orders the copies' uniform keys.
+    per_row = Window.partitionBy(*qcols).orderBy("__j").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    term = exp_draw(F.col("__j")) / (F.col(_COPIES) - F.col("__j") + 1)
+    copies = spread.select(*qcols, F.sum(term).over(per_row).alias(_KEY))
+    keyed = singles.unionByName(copies)
+    order = [F.col(_KEY), *[c.asc_nulls_first() for c in qcols]]
+    return keyed.orderBy(*order).limit(n).select(*qcols)

@@ -497,13 +497,11 @@ def scatter_points(
             F.percentile(F.col(y_column).cast("double"), 0.99),
         )
     ).scalar()
-    points = sample_rows(paid, n=n, seed=seed)
-    return points.select(
-        F.col(x_column).cast("double").alias("x"),
-        F.col(y_column).cast("double").alias("y"),
-        p99[0].alias("x_p99"),
-        p99[1].alias("y_p99"),
-    )
+    # Rows with the same (x, y) are interchangeable in the output, so the
+    # uniform draw runs over the two columns only.
+    pairs = paid.select(F.col(x_column).cast("double").alias("x"), F.col(y_column).cast("double").alias("y"))
+    points = sample_rows(pairs, n=n, seed=seed)
+    return points.select("x", "y", p99[0].alias("x_p99"), p99[1].alias("y_p99"))
 
 
 def slow_routes(paid: DataFrame, min_trips: int = 30, k: int = 20) -> DataFrame:

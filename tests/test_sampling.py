@@ -95,3 +95,18 @@ def test_fare_quantiles_within_rank_tolerance(spark):
         for p, v in ((0.5, got[zone].p50), (0.9, got[zone].p90), (0.99, got[zone].p99)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1
+
+
+def test_sample_rows_draws_copies_independently(spark):
+    # 500 copies of one row and 500 distinct rows: a uniform draw of 100 holds
+    # about 50 copies on average (hypergeometric), not all or none.
+    df = spark.range(0, 1000).select(F.when(F.col("id") < 500, F.lit(-1)).otherwise(F.col("id")).alias("v"))
+    drawn = [sample_rows(df, n=100, seed=s).filter("v = -1").count() for s in range(20)]
+    assert all(0 < d < 100 for d in drawn)
+    assert 45 < sum(drawn) / len(drawn) < 55
+
+
+def test_sample_rows_with_a_huge_copy_group(spark):
+    df = spark.range(0, 20000).select(F.when(F.col("id") < 15000, F.lit(0)).otherwise(F.col("id")).alias("v"))
+    out = sample_rows(df, n=50)
+    assert out.count() == 50 and 25 < out.filter("v = 0").count() <= 50
