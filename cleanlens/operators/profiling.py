@@ -93,22 +93,30 @@ def describe_columns(
     cols: Sequence[str],
     percentiles: Sequence[float] = (0.25, 0.5, 0.75),
     names: Sequence[str] | None = None,
+    accuracy: int | None = None,
 ) -> DataFrame:
-    """count, mean, std (sample), min, exact interpolated percentiles, max per column.
-
-    ``names`` overrides the percentile column names (default ``p25`` style).
+    """count, mean, std (sample), min, percentiles, max per column.
+
+    Percentiles are exact and interpolated by default. Exact percentiles keep
+    one buffer entry per distinct value, which suits codes, cents and
+    second-resolution durations; for a truly continuous column at scale pass
+    ``accuracy`` to use Spark's quantile sketch instead (an observed value
+    within rank n / accuracy). ``names`` overrides the percentile column names
+    (default ``p25`` style).
     """
     names = list(names) if names is not None else [_pct_name(p) for p in percentiles]
+    probs = F.array(*[F.lit(float(p)) for p in percentiles])
     exprs = []
     for i, c in enumerate(cols):
         x = _q(c).cast("double")
+        quantiles = F.percentile(x, probs) if accuracy is None else F.percentile_approx(x, probs, accuracy)
         exprs += [
             F.count(x).alias(f"__c{i}"),
             F.avg(x).alias(f"__m{i}"),
             F.stddev_samp(x).alias(f"__s{i}"),
             F.min(x).alias(f"__lo{i}"),
             F.max(x).alias(f"__hi{i}"),
-            F.percentile(x, F.array(*[F.lit(float(p)) for p in percentiles])).alias(f"__p{i}"),
+            quantiles.alias(f"__p{i}"),
         ]
     agg = df.agg(*exprs)
     structs = []

@@ -10,9 +10,14 @@ from pyspark.sql import SparkSession
 # the library never changes them itself; ``recommended_conf`` lets a launcher
 # apply them.
 RECOMMENDED_CONF = {
+    # Adaptive execution re-plans at stage boundaries from measured sizes:
+    # it coalesces small shuffle partitions, splits skewed ones and turns a
+    # join into a broadcast only when the measured side is small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     # Wall-clock timestamps are read as TIMESTAMP_NTZ; a fixed zone keeps
     # date arithmetic on TIMESTAMP columns reproducible.
     "spark.sql.session.timeZone": "UTC",
