@@ -71,11 +71,17 @@ def keep_top_keys(df: DataFrame, key: str, k: int = 10) -> DataFrame:
 
 
 def domain_frame(spark, name: str, values: Sequence, dtype: str = "int", order_col: str | None = None) -> DataFrame:
-    """A literal domain (hours, months, day names) as a small DataFrame."""
-    if order_col:
-        rows = [(v, i + 1) for i, v in enumerate(values)]
-        return spark.createDataFrame(rows, f"{name} {dtype}, {order_col} int")
-    return spark.createDataFrame([(v,) for v in values], f"{name} {dtype}")
+    """A literal domain (hours, months, day names) as a small DataFrame built in the JVM.
+
+    With ``order_col`` each value also gets its 1-based position.
+    """
+    rows = []
+    for i, v in enumerate(values):
+        fields = [F.lit(v).cast(dtype).alias(name)]
+        if order_col:
+            fields.append(F.lit(i + 1).alias(order_col))
+        rows.append(F.struct(*fields))
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
 def densify(

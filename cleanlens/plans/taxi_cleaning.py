@@ -158,9 +158,22 @@ def _first_pass_exprs() -> dict[str, Column]:
     }
 
 
+# Above this many payment types the per-type medians are joined back as a
+# table instead of being applied as a literal map.
+MAX_LITERAL_GROUPS = 10_000
+# Columns the step-8 rules read; when none of them needs a median fill the
+# rules do not depend on the second pass and its statistics can be taken
+# together with the mode of the positive payment types that survive them.
+_RULE_COLUMNS = ("trip_distance", "fare_amount", "pulocationid", "dolocationid")
+
+
 def clean_trips(raw: DataFrame, per: str | None = None) -> DataFrame:
     """The cleaned trip table (see the module docstring for the steps).
 
+    Whole-table statistics take at most three scans: the first gathers the
+    global statistics and the per-payment-type medians together (a rollup),
+    the second the medians after the group fill and, when possible, the
+    payment mode after the outlier rules; the third is the cleaning itself.
     With ``per`` (for example ``"source_file"``) every statistic is taken
     within each value of that column, as if each file were cleaned alone; the
     statistics are then grouped aggregates joined back (one row per value)
@@ -171,22 +184,53 @@ def clean_trips(raw: DataFrame, per: str | None = None) -> DataFrame:
     others = [c for c in _numeric(df) if c not in _SPECIAL]
     null_counts = {f"nulls_{c}": F.count_if(F.col(c).isNull()) for c in others}
     if per is None:
-        first = scalars(df, {**_first_pass_exprs(), **null_counts})
-        return _clean_whole(df, [c for c in others if first[f"nulls_{c}"]], first)
+        return _clean_whole(df, others, null_counts)
     nulls = scalars(df, null_counts)
     return _clean_per(df, [c for c in others if nulls[f"nulls_{c}"]], per)
 
 
-def _clean_whole(df: DataFrame, needs_median: list[str], first: dict) -> DataFrame:
+def _group_lookup(key: Column, key_type: str, groups: list[tuple]) -> Column:
+    """The median of the key's group from a literal map (the NULL key handled apart)."""
+    pairs, null_value = [], None
+    for k, v in groups:
+        if k is None:
+            null_value = v
+        else:
+            pairs += [F.lit(k).cast(key_type), F.lit(v).cast("double")]
+    found = F.try_element_at(F.create_map(*pairs), key) if pairs else F.lit(None).cast("double")
+    return F.when(key.isNull(), F.lit(null_value).cast("double")).otherwise(found)
+
+
+def _clean_whole(df: DataFrame, others: list[str], null_counts: dict[str, Column]) -> DataFrame:
+    pay = F.col("payment_type")
+    rolled = df.rollup("payment_type").agg(
+        F.grouping("payment_type").alias("__overall"),
+        F.median("congestion_surcharge").alias("__cs_group"),
+        *[e.alias(k) for k, e in {**_first_pass_exprs(), **null_counts}.items()],
+    )
+    rows = rolled.limit(MAX_LITERAL_GROUPS + 2).collect()
+    first = next(r for r in rows if r["__overall"] == 1).asDict()
+    needs_median = [c for c in others if first[f"nulls_{c}"]]
     df = _repair_counts(df, F.lit(first["pc_fill"]), F.lit(first["rc_mode"]))
-    df = _fill_group_median(df, [])
-    # The median after the group fill, and medians of the other columns that
-    # hold NULLs (their values have not changed since the start).
-    second = scalars(df, {"cs": F.median("congestion_surcharge"), **{c: F.median(c) for c in needs_median}})
+    if len(rows) > MAX_LITERAL_GROUPS + 1:
+        df = _fill_group_median(df, [])
+    else:
+        groups = [(r["payment_type"], r["__cs_group"]) for r in rows if r["__overall"] == 0]
+        key_type = df.schema["payment_type"].dataType.simpleString()
+        cs = F.coalesce(F.col("congestion_surcharge"), _group_lookup(pay, key_type, groups))
+        df = df.withColumn("congestion_surcharge", cs)
+
+    pay_filled = F.coalesce(pay, F.lit(first["pay_mode"]))
+    second_exprs = {"cs": F.median("congestion_surcharge"), **{c: F.median(c) for c in needs_median}}
+    rules_ready = not set(needs_median) & set(_RULE_COLUMNS)
+    if rules_ready:
+        survives = F.coalesce(F.col("passenger_count") <= 6, F.lit(False)) & ~any_rule(trip_validity_rules())
+        second_exprs["pos_mode"] = mode_expr(F.when(survives & (pay_filled > 0), pay_filled))
+    second = scalars(df, second_exprs)
     medians = {c: F.lit(second[c]) for c in needs_median if second[c] is not None}
     df = _fill_rest(df, F.lit(second["cs"]), F.lit(first["vendor_mode"]), F.lit(first["pay_mode"]), medians)
     df = _filter_outliers(df)
-    pos_mode = scalars(df, {"m": _positive_payment_mode()})["m"]
+    pos_mode = second["pos_mode"] if rules_ready else scalars(df, {"m": _positive_payment_mode()})["m"]
     return _finish(df, F.lit(pos_mode))
 
 
