@@ -6,7 +6,8 @@ group of identical rows or the table to one task:
 
 * identical rows are first collapsed into one row with a multiplicity
   (a map-side combined aggregate), so a hot group of copies costs one row;
-* each stratum is cut into hash buckets, the per-bucket counts (a small,
+* a stratum is ranked in one window partition only while it is small; a
+  large (hot) stratum is cut into hash buckets, the per-bucket counts (an
   aggregated table) decide which buckets are taken whole, and only the one
   boundary bucket per stratum is ranked row by row.
 """
@@ -33,48 +34,52 @@ def stratified_sample(
     fraction: float = 0.05,
     seed: int = 42,
     bucket_bits: int = 12,
+    max_direct_rows: int = 1_000_000,
 ) -> DataFrame:
     """Exactly round-half-even(n * fraction) rows from each stratum of n rows.
 
     ``strata`` are column names (derive expressions with ``withColumn`` first).
     Output rows keep the input columns; repeated input rows may each be drawn.
+    Strata of at most ``max_direct_rows`` rows are ranked in one window
+    partition each; larger (hot) strata are split into 2**bucket_bits hash
+    buckets first, so no task holds more than a bucket of one stratum.
     """
     cols = list(df.columns)
     strata = list(strata)
     distinct = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias(_COPIES))
-    key = _content_key(cols, seed)
-    distinct = distinct.withColumns(
-        {_KEY: key, _BUCKET: F.shiftright(key, 64 - bucket_bits)}
+    distinct = distinct.withColumn(_KEY, _content_key(cols, seed))
+    # One row per stratum; adaptive execution broadcasts it when it is small.
+    sizes = distinct.groupBy(*strata).agg(F.sum(_COPIES).alias("__n")).withColumn(
+        "__quota", F.bround(F.col("__n") * F.lit(fraction)).cast("long")
     )
+    sized = distinct.join(sizes.filter(F.col("__quota") > 0), on=strata, how="inner")
+    content_order = [F.col(f"`{c}`").asc_nulls_first() for c in cols]
 
-    per_bucket = distinct.groupBy(*strata, _BUCKET).agg(F.sum(_COPIES).alias("bucket_rows"))
-    by_stratum = Window.partitionBy(*strata)
-    running = by_stratum.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    plan = (
-        per_bucket.withColumns(
-            {
-                "quota": F.bround(F.sum("bucket_rows").over(by_stratum) * F.lit(fraction)).cast("long"),
-                "upto": F.sum("bucket_rows").over(running),
-            }
+    def take_in(partition_cols, need):
+        w = Window.partitionBy(*partition_cols).orderBy(_KEY, *content_order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
         )
-        .withColumn("before", F.col("upto") - F.col("bucket_rows"))
-        .filter(F.col("before") < F.col("quota"))
-        .select(*strata, _BUCKET, (F.col("quota") - F.col("before")).alias("need"), "bucket_rows")
-    )
+        before = F.sum(_COPIES).over(w) - F.col(_COPIES)
+        return F.greatest(F.lit(0), F.least(F.col(_COPIES), need - before))
 
-    join_keys = [*strata, _BUCKET]
-    chosen = distinct.join(plan, on=join_keys, how="inner")
-    # Inside a bucket, copies of a row stay together; rank distinct rows by
-    # hash (content breaks hash ties) and take copies until the need is met.
-    in_bucket = Window.partitionBy(*join_keys).orderBy(
-        _KEY, *[F.col(f"`{c}`").asc_nulls_first() for c in cols]
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = F.col("bucket_rows") <= F.col("need")
-    taken_before = F.sum(_COPIES).over(in_bucket) - F.col(_COPIES)
-    take = F.when(whole, F.col(_COPIES)).otherwise(
-        F.greatest(F.lit(0), F.least(F.col(_COPIES), F.col("need") - taken_before))
+    small = sized.filter(F.col("__n") <= max_direct_rows)
+    small = small.withColumn("__take", take_in(strata, F.col("__quota")))
+
+    big = sized.filter(F.col("__n") > max_direct_rows).withColumn(_BUCKET, F.shiftright(_KEY, 64 - bucket_bits))
+    per_bucket = big.groupBy(*strata, _BUCKET).agg(F.sum(_COPIES).alias("bucket_rows"), F.max("__quota").alias("__quota"))
+    running = Window.partitionBy(*strata).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plan = (
+        per_bucket.withColumn("before", F.sum("bucket_rows").over(running) - F.col("bucket_rows"))
+        .filter(F.col("before") < F.col("__quota"))
+        .select(*strata, _BUCKET, (F.col("__quota") - F.col("before")).alias("need"), "bucket_rows")
     )
-    picked = chosen.withColumn("__take", take).filter(F.col("__take") > 0)
+    chosen = big.drop("__quota").join(plan, on=[*strata, _BUCKET], how="inner")
+    whole = F.col("bucket_rows") <= F.col("need")
+    big = chosen.withColumn("__take", F.when(whole, F.col(_COPIES)).otherwise(take_in([*strata, _BUCKET], F.col("need"))))
+
+    picked = small.select(*[F.col(f"`{c}`") for c in cols], "__take").unionByName(
+        big.select(*[F.col(f"`{c}`") for c in cols], "__take")
+    ).filter(F.col("__take") > 0)
     return picked.select(
         *[F.col(f"`{c}`") for c in cols],
         F.explode(F.array_repeat(F.lit(True), F.col("__take").cast("int"))).alias("__one"),

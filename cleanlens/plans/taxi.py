@@ -600,7 +600,8 @@ def trip_report(
     """Sampling (optional), cleaning and the trip questions, in that order.
 
     ``trips_path`` is a Parquet table, or with ``monthly_pattern`` a folder of
-    monthly files combined by ``read_monthly_files``. With ``sample_fraction``
+    monthly files combined by ``read_monthly_files``; unreadable files are
+    left out and listed in the ``skipped_files`` answer. With ``sample_fraction``
     the exact per-(file, date, hour) sample is written as Parquet and as headed
     CSV below ``out_dir`` and becomes the input of the cleaning. The cleaned
     trips are written (overwriting) below ``out_dir`` and every analysis reads
@@ -609,8 +610,9 @@ def trip_report(
     from cleanlens.sources.files import read_monthly_files, write_csv, write_parquet
 
     root = out_dir.rstrip("/")
+    skipped: list[str] = []
     if monthly_pattern:
-        raw = read_monthly_files(spark, trips_path, monthly_pattern).frame
+        raw, skipped = read_monthly_files(spark, trips_path, monthly_pattern)
     else:
         raw = spark.read.parquet(trips_path)
     if sample_fraction:
@@ -623,6 +625,7 @@ def trip_report(
     paid = paid_trips(clean)
     zones = read_zones(spark, zones_path)
     return {
+        "skipped_files": spark.createDataFrame([(p,) for p in skipped], "path string"),
         "hourly_pickups": hourly_pickups(clean),
         "weekday_pickups": weekday_pickups(clean),
         "monthly_pickups": monthly_pickups(clean),

@@ -44,3 +44,19 @@ def test_command_line(spark, scratch_dir):
     assert os.path.isdir(f"{scratch_dir}/weather/rain_tomorrow_days")
     row = spark.read.parquet(f"{scratch_dir}/orders/total_revenue").first()
     assert row.total_revenue == orders.total_revenue_job(spark, tables).select(F.col("total_revenue")).first()[0]
+
+
+def test_trip_report_from_monthly_files(spark, scratch_dir):
+    tables = f"{data_root()}/sf0.01"
+    raw = spark.read.parquet(f"{tables}/taxi_trips.parquet")
+    for m in ("2023-01.parquet", "2023-02.parquet"):
+        raw.filter(F.col("source_file") == m).drop("source_file").write.parquet(f"{scratch_dir}/in/{m}")
+    # A deliberately corrupted monthly file, made up for the test.
+    with open(f"{scratch_dir}/in/2023-03.parquet", "wb") as fh:
+        fh.write(b"garbage")
+    answers = taxi.trip_report(
+        spark, f"{scratch_dir}/in", f"{tables}/taxi_zones.parquet", f"{scratch_dir}/out", monthly_pattern="2023-*.parquet"
+    )
+    assert [r.path.rsplit("/", 1)[-1] for r in answers["skipped_files"].collect()] == ["2023-03.parquet"]
+    months = {r.source_file for r in spark.read.parquet(f"{scratch_dir}/out/clean_trips").select("source_file").distinct().collect()}
+    assert months == {"2023-01.parquet", "2023-02.parquet"}

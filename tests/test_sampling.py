@@ -40,6 +40,16 @@ def test_sample_does_not_depend_on_partitioning(spark):
     assert a == b
 
 
+def test_bucketed_strata_keep_exact_quotas(spark):
+    raw = spark.read.parquet(f"{data_root()}/odd/taxi_trips.parquet").filter("tpep_pickup_datetime IS NOT NULL")
+    drawn = stratified_sample(raw, ["source_file"], fraction=0.1, bucket_bits=4, max_direct_rows=100)
+    want = {r.source_file: round(r["count"] * 0.1) for r in raw.groupBy("source_file").count().collect()}
+    got = {r.source_file: r["count"] for r in drawn.groupBy("source_file").count().collect()}
+    assert got == want
+    population = _multiset(raw)
+    assert all(population[row] >= n for row, n in _multiset(drawn).items())
+
+
 def test_quota_rounding_and_hot_copies(spark):
     # One stratum made of 70 copies of the same row plus 30 distinct rows,
     # and strata of 10, 11, 30 and 50 rows.
@@ -47,10 +57,11 @@ def test_quota_rounding_and_hot_copies(spark):
     for name, n in (("s10", 10), ("s11", 11), ("s30", 30), ("s50", 50)):
         rows += [(name, i) for i in range(n)]
     df = spark.createDataFrame(rows, "g string, v int")
-    out = stratified_sample(df, ["g"], fraction=0.05)
-    counts = {r.g: r["count"] for r in out.groupBy("g").count().collect()}
-    assert counts == {"hot": 5, "s11": 1, "s30": 2, "s50": 2}
-    assert out.filter("g = 'hot' AND v = 0").count() <= 5
+    for limit in (1_000_000, 40):  # ranked directly, and the hot stratum through hash buckets
+        out = stratified_sample(df, ["g"], fraction=0.05, bucket_bits=3, max_direct_rows=limit)
+        counts = {r.g: r["count"] for r in out.groupBy("g").count().collect()}
+        assert counts == {"hot": 5, "s11": 1, "s30": 2, "s50": 2}
+        assert out.filter("g = 'hot' AND v = 0").count() <= 5
 
 
 def test_sample_rows_size_subset_and_stability(spark):

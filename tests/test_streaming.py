@@ -83,9 +83,15 @@ def test_rejection_rules(spark):
 
 
 def test_hourly_counts_match_batch(spark, raw, scratch_dir):
-    files = _stage(raw, scratch_dir)
-    stream = trips.trip_stream(spark, files, raw.schema)
-    trips.run_to_end(trips.start_hourly_counts(stream, f"{scratch_dir}/hourly", f"{scratch_dir}/ckpt"))
+    def run():
+        stream = trips.trip_stream(spark, files, raw.schema)
+        trips.run_to_end(trips.start_hourly_counts(stream, f"{scratch_dir}/hourly", f"{scratch_dir}/ckpt"))
+
+    files = _stage(raw, scratch_dir, MONTHS[:2])
+    run()
+    run()  # a restart with nothing new counts nothing twice
+    _stage(raw, scratch_dir, MONTHS[2:])
+    run()  # the late file's rows land in their own hours
     got = _multiset(spark.read.parquet(f"{scratch_dir}/hourly"))
     t = F.col("tpep_pickup_datetime")
     want = _multiset(
