@@ -10,6 +10,7 @@ the tables end up the same whatever the batch sizes, arrival order or restarts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,9 +73,14 @@ def start_validated_append(
     """Append valid trips to ``table_dir`` and rejected ones, with a reason, to ``quarantine_dir``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = validate_trips(batch)
-        _write_batch(checked.filter(F.col("reason").isNull()).drop("reason"), table_dir, batch_id)
-        _write_batch(checked.filter(F.col("reason").isNotNull()), quarantine_dir, batch_id)
+        # Both outputs read the batch: keep it for the two writes (a lost
+        # block is recomputed from the batch's own files).
+        checked = validate_trips(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _write_batch(checked.filter(F.col("reason").isNull()).drop("reason"), table_dir, batch_id)
+            _write_batch(checked.filter(F.col("reason").isNotNull()), quarantine_dir, batch_id)
+        finally:
+            checked.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -126,13 +132,18 @@ def start_incremental_clean(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_trips(batch, per="source_file")
-        (
-            cleaned.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_file")
-            .parquet(clean_dir)
-        )
+        # The statistics passes and the write all read the batch once each.
+        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (
+                clean_trips(kept, per="source_file")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("source_file")
+                .parquet(clean_dir)
+            )
+        finally:
+            kept.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
