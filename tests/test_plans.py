@@ -42,3 +42,61 @@ def test_top_k_and_per_group_limits_are_planned(spark):
     tables = f"{data_root()}/sf0.01"
     assert "TakeOrderedAndProject" in plan_of(taxi.slow_routes_job(spark, tables))
     assert "WindowGroupLimit" in plan_of(taxi.top_zones_job(spark, tables))
+
+
+# Operators whose output is bounded by a key domain or a limit rather than by the input size.
+BOUNDED = (
+    "HashAggregateExec", "ObjectHashAggregateExec", "SortAggregateExec", "TakeOrderedAndProjectExec",
+    "GlobalLimitExec", "CollectLimitExec", "LocalTableScanExec", "RangeExec",
+)
+
+
+def _tree(nodes, i=0):
+    node = nodes[i]
+    children, nxt = [], i + 1
+    for _ in range(node["num-children"]):
+        child, nxt = _tree(nodes, nxt)
+        children.append(child)
+    return (node, children), nxt
+
+
+def _bounded(tree) -> bool:
+    node, children = tree
+    name = node["class"].rsplit(".", 1)[-1]
+    if name in BOUNDED:
+        return True
+    return bool(children) and all(_bounded(c) for c in children)
+
+
+def _unpartitioned_windows(tree):
+    node, children = tree
+    found = []
+    if node["class"].endswith("WindowExec") and node.get("partitionSpec") in ([], "[]"):
+        found.append(tree)
+    for c in children:
+        found += _unpartitioned_windows(c)
+    return found
+
+
+@pytest.mark.parametrize("module,job", JOBS, ids=[f"{m}.{j}" for m, j in JOBS])
+def test_unpartitioned_windows_only_see_bounded_rows(spark, module, job):
+    import json
+
+    mod = {m.__name__.split(".")[-1]: m for m in MODULES}[module]
+    df = getattr(mod, job)(spark, f"{data_root()}/sf0.01")
+    tree, _ = _tree(json.loads(df._jdf.queryExecution().sparkPlan().toJSON()))
+    for window in _unpartitioned_windows(tree):
+        assert all(_bounded(c) for c in window[1]), window[0]["class"]
+
+
+def test_window_check_catches_a_window_over_raw_rows(spark):
+    import json
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    raw = spark.read.parquet(f"{data_root()}/sf0.01/taxi_trips.parquet")
+    bad = raw.withColumn("rank", F.row_number().over(Window.orderBy("fare_amount")))
+    tree, _ = _tree(json.loads(bad._jdf.queryExecution().sparkPlan().toJSON()))
+    windows = _unpartitioned_windows(tree)
+    assert windows and not all(_bounded(c) for c in windows[0][1])

@@ -80,3 +80,15 @@ def test_patient_cleaning_edge_cases(spark):
     assert out[1].family_history == 1 and out[1].hypertension == 1
     cohort = patients.high_risk_survivors(patients.clean_patients(raw)).first()
     assert cohort.cohort_size == 2 and cohort.average_age == 64.0 and cohort.hypertension_pct == 100.0
+
+
+def test_weather_from_csv(spark, scratch_dir):
+    cols = list(weather.COLUMNS)
+    row = ["2020-01-01", "Here", "NA", "25.1", "0", "NA", "8.5", "W", "40", "N", "S", "10", "12", "70", "55",
+           "1010", "1008", "7", "NaN", "20.0", "24.4", "No", "Yes"]
+    path = f"{scratch_dir}/weather.csv"
+    with open(path, "w") as fh:
+        fh.write(",".join(cols) + "\n" + ",".join(row) + "\n")
+    got = weather.load_weather(spark, path).first()
+    assert got.MinTemp is None and got.MaxTemp == 25.1 and got.Cloud9am == 7 and got.Cloud3pm is None
+    assert weather.dry_day_sunshine(weather.load_weather(spark, path)).first().avg_sunshine == 8.5
