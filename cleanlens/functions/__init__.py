@@ -17,6 +17,7 @@ from cleanlens.functions.scalars import (
     ratio,
     round_half_even,
     round_half_up,
+    round_value,
     row_sum,
     time_features,
     to_int_lenient,
@@ -42,6 +43,7 @@ __all__ = [
     "ratio",
     "round_half_even",
     "round_half_up",
+    "round_value",
     "row_sum",
     "time_features",
     "to_int_lenient",

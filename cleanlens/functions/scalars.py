@@ -170,6 +170,15 @@ def round_half_up(c: Column | str, digits: int = 0) -> Column:
     return F.round(col_of(c), digits)
 
 
+def round_value(c: Column | str, digits: int = 0, mode: str = "half_even") -> Column:
+    """Rounds to ``digits`` places, ``mode`` 'half_even' (banker's) or 'half_up' (away from zero)."""
+    if mode == "half_even":
+        return round_half_even(c, digits)
+    if mode == "half_up":
+        return round_half_up(c, digits)
+    raise ValueError(f"unknown rounding mode {mode!r}")
+
+
 def row_sum(cols: Sequence[Column | str]) -> Column:
     """Sum across columns with NULL counted as 0."""
     total = F.lit(0.0)

@@ -29,15 +29,19 @@ BEVERAGES = (
 )
 
 
+def _typed(raw: DataFrame, name: str, dtype: str):
+    """Text columns (from TSV) are read leniently; typed columns are cast."""
+    c = F.col(name)
+    if dict(raw.dtypes)[name] == "string":
+        c = c.try_cast("double").try_cast(dtype)
+    return c.cast(dtype).alias(name)
+
+
 def parse_order_lines(raw: DataFrame) -> DataFrame:
     """Types the raw columns and parses the text price into a double."""
     return raw.select(
-        F.col("order_id").try_cast("double").try_cast("bigint").alias("order_id")
-        if dict(raw.dtypes).get("order_id") == "string"
-        else F.col("order_id").cast("bigint"),
-        F.col("quantity").try_cast("double").try_cast("int").alias("quantity")
-        if dict(raw.dtypes).get("quantity") == "string"
-        else F.col("quantity").cast("int"),
+        _typed(raw, "order_id", "bigint"),
+        _typed(raw, "quantity", "int"),
         F.col("item_name"),
         F.col("choice_description"),
         parse_currency("item_price").alias("item_price"),

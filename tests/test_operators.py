@@ -360,3 +360,14 @@ def test_time_and_label_functions(spark):
     assert [r.label for r in out] == ["Type 7", "Credit card"]
     assert [r.size for r in out] == ["big", "small"]
     assert (out[0].r, out[0].r0) == (4.0, None)
+
+
+def test_round_value_modes(spark):
+    from cleanlens.functions import round_value
+
+    df = spark.createDataFrame([(2.5,), (1.015,), (-2.5,)], "x double")
+    assert rows(df.select(round_value("x"))) == [(2.0,), (1.0,), (-2.0,)]
+    assert rows(df.select(round_value("x", 2))) == [(2.5,), (1.02,), (-2.5,)]
+    assert rows(df.select(round_value("x", 0, "half_up"))) == [(3.0,), (1.0,), (-3.0,)]
+    with pytest.raises(ValueError):
+        round_value("x", 0, "down")
