@@ -37,7 +37,7 @@ def count_distinct(df: DataFrame, col: str, by: Sequence[str] = (), include_null
     """Exact distinct count of ``col`` (NULL counted as one value when asked)."""
     n = F.count_distinct(F.col(col))
     if include_null:
-        n = n + F.max(F.col(col).isNull().cast("int"))
+        n = n + F.coalesce(F.max(F.col(col).isNull().cast("int")), F.lit(0))
     n = n.alias(f"distinct_{col}")
     return df.groupBy(*by).agg(n) if by else df.agg(n)
 

@@ -80,7 +80,9 @@ def overview(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.lit(len(raw.columns)).cast("int").alias("columns"),
         F.sort_array(F.collect_set("genai_tool")).alias("unique_genai_tools"),
-        (F.count_distinct("industry") + F.max(F.col("industry").isNull().cast("int"))).cast("bigint").alias("distinct_industries"),
+        (F.count_distinct("industry") + F.coalesce(F.max(F.col("industry").isNull().cast("int")), F.lit(0)))
+        .cast("bigint")
+        .alias("distinct_industries"),
     )
 
 
@@ -263,7 +265,7 @@ _LEVEL = (
 ADOPTION_OVERVIEW_SQL = """
 SELECT CAST(COUNT(*) AS BIGINT) AS rows, 10 AS columns,
        list_sort(list_distinct(list(genai_tool) FILTER (WHERE genai_tool IS NOT NULL))) AS unique_genai_tools,
-       CAST(COUNT(DISTINCT industry) + MAX(CASE WHEN industry IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_industries
+       CAST(COUNT(DISTINCT industry) + COALESCE(MAX(CASE WHEN industry IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT) AS distinct_industries
 FROM tool_adoption
 """
 

@@ -209,7 +209,9 @@ def _clean_whole(df: DataFrame, others: list[str], null_counts: dict[str, Column
         *[e.alias(k) for k, e in {**_first_pass_exprs(), **null_counts}.items()],
     )
     rows = rolled.limit(MAX_LITERAL_GROUPS + 2).collect()
-    first = next(r for r in rows if r["__overall"] == 1).asDict()
+    overall = [r.asDict() for r in rows if r["__overall"] == 1]
+    # An empty input has no rollup rows at all: every statistic is NULL.
+    first = overall[0] if overall else {**{k: None for k in _first_pass_exprs()}, **{k: 0 for k in null_counts}}
     needs_median = [c for c in others if first[f"nulls_{c}"]]
     df = _repair_counts(df, F.lit(first["pc_fill"]), F.lit(first["rc_mode"]))
     if len(rows) > MAX_LITERAL_GROUPS + 1:
