@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from cleanlens.plans import adoption
 from tests.conftest import data_root
