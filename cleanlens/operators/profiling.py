@@ -184,11 +184,16 @@ def box_stats(df: DataFrame, col: str, by: str, whisker: float = 1.5) -> DataFra
         F.col("__q")[2].alias("q3"),
     )
     fences = quartiles.select(
-        by,
+        F.col(by).alias("__key"),
         (F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1"))).alias("__lo"),
         (F.col("q3") + F.lit(whisker) * (F.col("q3") - F.col("q1"))).alias("__hi"),
     )
-    joined = df.select(_q(by), x.alias("__x")).join(fences, on=by, how="inner")
+    # NULL-safe: a NULL group is a group too.
+    joined = (
+        df.select(_q(by), x.alias("__x"))
+        .join(fences, F.col(by).eqNullSafe(F.col("__key")), "inner")
+        .drop("__key")
+    )
     # A value below the lower whisker is exactly a value below the lower fence
     # (the whisker is the smallest value at or above it), so the outlier count
     # comes from the same pass.
@@ -197,4 +202,5 @@ def box_stats(df: DataFrame, col: str, by: str, whisker: float = 1.5) -> DataFra
         F.max(F.when(F.col("__x") <= F.col("__hi"), F.col("__x"))).alias("upper_whisker"),
         F.count_if((F.col("__x") < F.col("__lo")) | (F.col("__x") > F.col("__hi"))).alias("outliers"),
     )
-    return quartiles.join(tails, on=by, how="left")
+    tails = tails.withColumnRenamed(by, "__key")
+    return quartiles.join(tails, F.col(by).eqNullSafe(F.col("__key")), "left").drop("__key")

@@ -28,6 +28,16 @@ def _content_key(cols: Sequence[str], seed: int):
     return F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in cols])
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on keys where NULL matches NULL (a NULL stratum is a stratum too)."""
+    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, "inner").drop(*[f"__r_{k}" for k in keys])
+
+
 def stratified_sample(
     df: DataFrame,
     strata: Sequence[str],
@@ -52,7 +62,7 @@ def stratified_sample(
     sizes = distinct.groupBy(*strata).agg(F.sum(_COPIES).alias("__n")).withColumn(
         "__quota", F.bround(F.col("__n") * F.lit(fraction)).cast("long")
     )
-    sized = distinct.join(sizes.filter(F.col("__quota") > 0), on=strata, how="inner")
+    sized = _join_null_safe(distinct, sizes.filter(F.col("__quota") > 0), strata)
     content_order = [F.col(f"`{c}`").asc_nulls_first() for c in cols]
 
     def take_in(partition_cols, need):
@@ -73,7 +83,7 @@ def stratified_sample(
         .filter(F.col("before") < F.col("__quota"))
         .select(*strata, _BUCKET, (F.col("__quota") - F.col("before")).alias("need"), "bucket_rows")
     )
-    chosen = big.drop("__quota").join(plan, on=[*strata, _BUCKET], how="inner")
+    chosen = _join_null_safe(big.drop("__quota"), plan, [*strata, _BUCKET])
     whole = F.col("bucket_rows") <= F.col("need")
     big = chosen.withColumn("__take", F.when(whole, F.col(_COPIES)).otherwise(take_in([*strata, _BUCKET], F.col("need"))))
 

@@ -211,6 +211,13 @@ def test_profiles_against_pandas(spark):
     assert over["x"].non_null == pdf.x.notna().sum() and over["g"].data_type == "bigint" and over["x"].column_count == 3
 
 
+def test_box_stats_keeps_a_null_group(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 2.0), (None, 100.0), (1, 5.0)], "g int, v double")
+    got = {r.g: r for r in R.box_stats(df, "v", "g").collect()}
+    assert got[None].trips == 3 and got[None].median == 2.0 and got[None].lower_whisker == 1.0
+    assert got[1].outliers == 0
+
+
 def test_box_stats_against_brute_force(spark):
     rng = np.random.default_rng(3)
     pdf = pd.DataFrame({"g": rng.integers(1, 4, 300), "v": np.concatenate([rng.normal(10, 2, 290), [60, 70, -40, 55, 80, 90, -50, 99, 100, 101]]).round(2)})

@@ -121,3 +121,11 @@ def test_sample_rows_with_a_huge_copy_group(spark):
     df = spark.range(0, 20000).select(F.when(F.col("id") < 15000, F.lit(0)).otherwise(F.col("id")).alias("v"))
     out = sample_rows(df, n=50)
     assert out.count() == 50 and 25 < out.filter("v = 0").count() <= 50
+
+
+def test_null_stratum_is_sampled(spark):
+    df = spark.createDataFrame([(None, i) for i in range(40)] + [("a", i) for i in range(20)], "g string, v int")
+    for limit in (1_000_000, 10):
+        out = stratified_sample(df, ["g"], fraction=0.1, bucket_bits=2, max_direct_rows=limit)
+        counts = {r.g: r["count"] for r in out.groupBy("g").count().collect()}
+        assert counts == {None: 4, "a": 2}
