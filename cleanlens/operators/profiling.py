@@ -97,14 +97,19 @@ def describe_columns(
 ) -> DataFrame:
     """count, mean, std (sample), min, percentiles, max per column.
 
-    Percentiles are exact and interpolated by default. Exact percentiles keep
+    The median (``p50``) is always among the percentiles. Percentiles are
+    exact and interpolated by default. Exact percentiles keep
     one buffer entry per distinct value, which suits codes, cents and
     second-resolution durations; for a truly continuous column at scale pass
     ``accuracy`` to use Spark's quantile sketch instead (an observed value
     within rank n / accuracy). ``names`` overrides the percentile column names
     (default ``p25`` style).
     """
+    percentiles = list(percentiles)
     names = list(names) if names is not None else [_pct_name(p) for p in percentiles]
+    if 0.5 not in percentiles:  # the median is always reported
+        percentiles.append(0.5)
+        names.append("p50")
     probs = F.array(*[F.lit(float(p)) for p in percentiles])
     exprs = []
     for i, c in enumerate(cols):

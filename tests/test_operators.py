@@ -211,6 +211,13 @@ def test_profiles_against_pandas(spark):
     assert over["x"].non_null == pdf.x.notna().sum() and over["g"].data_type == "bigint" and over["x"].column_count == 3
 
 
+def test_describe_always_reports_the_median(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,)], "x double")
+    row = R.describe_columns(df, ["x"], percentiles=(0.1, 0.9)).first()
+    assert row.p50 == 2.5 and row.p10 == pytest.approx(1.3) and row.p90 == pytest.approx(3.7)
+    assert R.describe_columns(df, ["x"], accuracy=100).first().p50 in (2.0, 3.0)
+
+
 def test_box_stats_keeps_a_null_group(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 2.0), (None, 100.0), (1, 5.0)], "g int, v double")
     got = {r.g: r for r in R.box_stats(df, "v", "g").collect()}
