@@ -13,10 +13,12 @@ from pyspark.sql import SparkSession
 from cleanlens.session import recommended_conf
 
 
-def _session(app: str) -> SparkSession:
+def _session(app: str, checkpoint_dir: str | None) -> SparkSession:
     builder = SparkSession.builder.appName(app)
     for key, value in recommended_conf().items():
         builder = builder.config(key, value)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return builder.getOrCreate()
 
 
@@ -37,9 +39,14 @@ def main(argv: list[str] | None = None) -> None:
     a.add_argument("--survey", required=True)
     for sp in sub.choices.values():
         sp.add_argument("--out", required=True)
+        sp.add_argument(
+            "--checkpoint-dir",
+            default=None,
+            help="shared folder for checkpointed tables (spark.checkpoint.dir), if the session has none",
+        )
     args = parser.parse_args(argv)
 
-    spark = _session(f"cleanlens-{args.dataset}")
+    spark = _session(f"cleanlens-{args.dataset}", args.checkpoint_dir)
     out = args.out.rstrip("/")
     if args.dataset == "taxi":
         from cleanlens.plans.taxi import trip_report
