@@ -113,11 +113,15 @@ def test_incremental_clean_cleans_each_month_alone(spark, raw, scratch_dir, per_
 
 def test_star_batches_equal_full_build_and_replay_safely(spark, scratch_dir):
     survey = spark.read.parquet(f"{data_root()}/odd/tool_adoption.parquet")
-    parts = [survey.filter(F.pmod(F.xxhash64(*survey.columns), F.lit(3)) == b) for b in range(3)]
+    # Batches by adoption year, arriving out of order, NULL years last.
+    years = sorted(r[0] for r in survey.select("adoption_year").distinct().collect() if r[0] is not None)
+    parts = [survey.filter(F.col("adoption_year") == y) for y in reversed(years)]
+    parts.append(survey.filter(F.col("adoption_year").isNull()))
     root = f"{scratch_dir}/star"
     for i, part in enumerate(parts):
         star_batches.merge_survey_batch(spark, part, root, f"b{i}")
     star_batches.merge_survey_batch(spark, parts[1], root, "b1")  # replay after a stop
+    assert len(parts) >= 3
     star_batches.check_star(spark, root)
     full = adoption.star_schema(adoption.clean_survey(survey))
     assert _multiset(star_batches.read_star_table(spark, root, "fact_adoption")) == _multiset(full["fact_adoption"])
