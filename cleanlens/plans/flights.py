@@ -99,6 +99,15 @@ def airline_delays(flights: DataFrame, late_minutes: float = 15) -> DataFrame:
     )
 
 
+def route_delays(flights: DataFrame) -> DataFrame:
+    """Per (ORIGIN, DEST): flights, mean arrival delay and the share cancelled (no departure time)."""
+    return flights.groupBy("ORIGIN", "DEST").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.avg("ARR_DELAY").alias("avg_arr_delay"),
+        (F.count_if(F.col("DEP_TIME").isNull()) / F.count(F.lit(1))).alias("cancelled_share"),
+    )
+
+
 def flights_report(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """Loads and types once (checkpointed to the shared folder), then answers five questions."""
     from cleanlens.session import shared_dir
@@ -146,6 +155,10 @@ def airline_delays_job(spark, tables_dir):
     return airline_delays(_flights(spark, tables_dir))
 
 
+def route_delays_job(spark, tables_dir):
+    return route_delays(_flights(spark, tables_dir))
+
+
 def delay_describe_job(spark, tables_dir):
     return delay_describe(_flights(spark, tables_dir))
 
@@ -193,3 +206,9 @@ SELECT AIRLINE, CAST(COUNT(*) AS BIGINT) AS flights, AVG(DEP_DELAY) AS avg_dep_d
        CASE WHEN COUNT(ARR_DELAY) > 0 THEN count_if(ARR_DELAY > 15) / COUNT(ARR_DELAY) END AS late_share
 FROM f GROUP BY AIRLINE
 """
+
+ROUTE_DELAYS_SQL = _WITH + """
+SELECT ORIGIN, DEST, CAST(COUNT(*) AS BIGINT) AS flights, AVG(ARR_DELAY) AS avg_arr_delay,
+       count_if(DEP_TIME IS NULL) / COUNT(*) AS cancelled_share
+FROM f GROUP BY ORIGIN, DEST
+"""

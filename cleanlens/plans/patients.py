@@ -105,6 +105,15 @@ def high_risk_survivors(patients: DataFrame) -> DataFrame:
     )
 
 
+def survival_by_stage_and_treatment(patients: DataFrame) -> DataFrame:
+    """Per (cancer_stage, treatment_type): patients, survival rate and mean treatment days."""
+    return patients.groupBy("cancer_stage", "treatment_type").agg(
+        F.count(F.lit(1)).alias("patients"),
+        F.avg("survived").alias("survival_rate"),
+        F.avg(days_between("diagnosis_date", "end_treatment_date")).alias("avg_treatment_duration_days"),
+    )
+
+
 def patients_null_profile(patients: DataFrame) -> DataFrame:
     return null_profile(patients, with_rank=False)
 
@@ -152,6 +161,10 @@ def high_risk_survivors_job(spark, tables_dir):
     return high_risk_survivors(_patients(spark, tables_dir))
 
 
+def survival_by_stage_and_treatment_job(spark, tables_dir):
+    return survival_by_stage_and_treatment(_patients(spark, tables_dir))
+
+
 def null_profile_job(spark, tables_dir):
     return patients_null_profile(_patients(spark, tables_dir))
 
@@ -232,3 +245,9 @@ PATIENTS_NULL_PROFILE_SQL = _WITH + "\nUNION ALL\n".join(
     f"100.0 * count_if({c} IS NULL) / COUNT(*) AS null_pct FROM p"
     for c in COLUMNS
 )
+
+SURVIVAL_BY_STAGE_AND_TREATMENT_SQL = _WITH + """
+SELECT cancer_stage, treatment_type, CAST(COUNT(*) AS BIGINT) AS patients, AVG(survived) AS survival_rate,
+       AVG(end_treatment_date - diagnosis_date) AS avg_treatment_duration_days
+FROM p GROUP BY cancer_stage, treatment_type
+"""

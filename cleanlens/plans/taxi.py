@@ -380,6 +380,11 @@ def payment_mix(clean: DataFrame) -> DataFrame:
     )
 
 
+def _borough_lookup(zones: DataFrame) -> DataFrame:
+    """One row per zone id: its borough (the smallest name for an id listed twice)."""
+    return zones.groupBy(F.col("LocationID").cast("int").alias("__loc")).agg(F.min("borough").alias("__borough"))
+
+
 def borough_flows(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue and mean duration between pickup and dropoff boroughs.
 
@@ -393,7 +398,7 @@ def borough_flows(clean: DataFrame, zones: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("revenue"),
         F.sum("trip_duration").alias("__minutes"),
     )
-    lookup = zones.groupBy(F.col("LocationID").cast("int").alias("__loc")).agg(F.min("borough").alias("__borough"))
+    lookup = _borough_lookup(zones)
     pu = lookup.select(F.col("__loc").alias("__pu"), F.col("__borough").alias("pickup_borough"))
     do = lookup.select(F.col("__loc").alias("__do"), F.col("__borough").alias("dropoff_borough"))
     named = (
@@ -408,6 +413,37 @@ def borough_flows(clean: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+# Duration bands in minutes, right-closed, covering the cleaned range (0, 240].
+DURATION_EDGES = (0, 5, 15, 30, 60, 240)
+DURATION_LABELS = ("0-5", "5-15", "15-30", "30-60", "60-240")
+
+
+def trip_duration_distribution(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, mean distance and mean fare per pickup borough and duration band.
+
+    Trips are aggregated per (pickup zone, band) first, so the zone join sees
+    at most one row per zone and band.
+    """
+    x = F.col("trip_duration")
+    band = F.when(x <= 0, F.lit(None).cast("string"))
+    for lo, hi, label in zip(DURATION_EDGES, DURATION_EDGES[1:], DURATION_LABELS):
+        band = band.when((x > lo) & (x <= hi), F.lit(label))
+    per_zone = clean.groupBy("pulocationid", band.alias("duration_band")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("trip_distance").alias("__distance"),
+        F.sum("fare_amount").alias("__fare"),
+    )
+    lookup = _borough_lookup(zones)
+    named = per_zone.join(lookup, per_zone["pulocationid"] == lookup["__loc"], "left").fillna(
+        {"__borough": "Unknown"}
+    )
+    return named.groupBy(F.col("__borough").alias("pickup_borough"), "duration_band").agg(
+        F.sum("trips").alias("trips"),
+        (F.sum("__distance") / F.sum("trips")).alias("avg_distance"),
+        (F.sum("__fare") / F.sum("trips")).alias("avg_fare"),
+    )
+
+
 # ------------------------------------------------------------- paid trips
 
 
@@ -808,6 +844,10 @@ def borough_flows_job(spark, d):
     return borough_flows(_clean(spark, d), _zones(spark, d))
 
 
+def trip_duration_distribution_job(spark, d):
+    return trip_duration_distribution(_clean(spark, d), _zones(spark, d))
+
+
 def payment_mix_job(spark, d):
     return payment_mix(_clean(spark, d))
 

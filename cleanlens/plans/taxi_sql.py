@@ -372,3 +372,13 @@ SELECT COALESCE(pb.borough, 'Unknown') AS pickup_borough, COALESCE(db.borough, '
 FROM clean LEFT JOIN b pb ON clean.pulocationid = pb.loc LEFT JOIN b db ON clean.dolocationid = db.loc
 GROUP BY 1, 2
 """
+
+TAXI_TRIP_DURATION_DISTRIBUTION_SQL = _CLEAN + """b AS (SELECT CAST(LocationID AS INTEGER) AS loc, MIN(borough) AS borough FROM taxi_zones GROUP BY 1)
+SELECT COALESCE(b.borough, 'Unknown') AS pickup_borough,
+       CASE WHEN trip_duration <= 0 THEN NULL WHEN trip_duration <= 5 THEN '0-5' WHEN trip_duration <= 15 THEN '5-15'
+            WHEN trip_duration <= 30 THEN '15-30' WHEN trip_duration <= 60 THEN '30-60'
+            WHEN trip_duration <= 240 THEN '60-240' END AS duration_band,
+       CAST(COUNT(*) AS BIGINT) AS trips, AVG(trip_distance) AS avg_distance, AVG(fare_amount) AS avg_fare
+FROM clean LEFT JOIN b ON clean.pulocationid = b.loc
+GROUP BY 1, 2
+"""

@@ -63,15 +63,23 @@ ADDED = [
     ("taxi", "borough_flows_job", "TAXI_BOROUGH_FLOWS_SQL"),
     ("flights", "airline_delays_job", "AIRLINE_DELAYS_SQL"),
     ("weather", "location_rainfall_job", "LOCATION_RAINFALL_SQL"),
+    ("flights", "route_delays_job", "ROUTE_DELAYS_SQL"),
+    ("patients", "survival_by_stage_and_treatment_job", "SURVIVAL_BY_STAGE_AND_TREATMENT_SQL"),
+    ("taxi", "trip_duration_distribution_job", "TAXI_TRIP_DURATION_DISTRIBUTION_SQL"),
 ]
 
 
 @pytest.mark.parametrize("module,job,sql", ADDED, ids=[a[1] for a in ADDED])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_added_queries_match_sql(spark, module, job, sql, which):
-    from cleanlens.plans import flights, weather
+    from cleanlens.plans import flights, patients, weather
 
-    mods = {"taxi": (taxi, taxi_sql), "flights": (flights, flights), "weather": (weather, weather)}
+    mods = {
+        "taxi": (taxi, taxi_sql),
+        "flights": (flights, flights),
+        "weather": (weather, weather),
+        "patients": (patients, patients),
+    }
     code, sqlmod = mods[module]
     tables = f"{data_root()}/{which}"
     assert_matches(getattr(code, job)(spark, tables), tables, getattr(sqlmod, sql), rel=1e-7)
