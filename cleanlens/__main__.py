@@ -23,6 +23,7 @@ def _session(app: str, checkpoint_dir: str | None) -> SparkSession:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parses the command line, runs one report and writes its answers."""
     parser = argparse.ArgumentParser(prog="cleanlens")
     sub = parser.add_subparsers(dest="dataset", required=True)
     t = sub.add_parser("taxi", help="taxi trip report")

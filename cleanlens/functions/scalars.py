@@ -20,6 +20,7 @@ _NOT_WORD_OR_SPACE = "[^A-Za-z0-9_ \\t\\n\\x0B\\f\\r]"
 
 
 def col_of(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 

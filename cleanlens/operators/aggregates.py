@@ -25,11 +25,13 @@ def group_aggregate(
     measures: Mapping[str, Column],
     having: Column | None = None,
 ) -> DataFrame:
+    """Named measures per group, with an optional filter on the result."""
     out = df.groupBy(*keys).agg(*[m.alias(k) for k, m in measures.items()])
     return out.filter(F.coalesce(having, F.lit(False))) if having is not None else out
 
 
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct values or tuples of the listed columns, NULL included."""
     return df.select(*cols).distinct()
 
 

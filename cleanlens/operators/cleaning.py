@@ -24,6 +24,7 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
 
 
 def normalise_yes_no(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """yes/no text as 1/0 in the listed columns (see ``yes_no_flag``)."""
     return df.withColumns({c: yes_no_flag(c) for c in cols})
 
 
@@ -33,11 +34,13 @@ def fix_negatives(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def fill_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Fill NULLs with a constant per column, for the columns present."""
     present = {k: v for k, v in values.items() if k in df.columns}
     return df.fillna(present) if present else df
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 
@@ -76,6 +79,7 @@ def impute_positive_median(df: DataFrame, col: str) -> DataFrame:
 
 
 def impute_mode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Fill NULLs with each column's most frequent value (smallest on ties)."""
     stats = scalars(df, {c: mode_expr(c) for c in cols})
     return fill_with(df, stats)
 

@@ -124,6 +124,7 @@ def hour_in_range(hour: Column | str, first: int, last: int) -> Column:
 
 
 def filter_hours(df: DataFrame, column: str, first: int, last: int) -> DataFrame:
+    """Keep rows whose hour lies in an inclusive range that may wrap midnight."""
     return df.filter(F.coalesce(hour_in_range(column, first, last), F.lit(False)))
 
 

@@ -68,6 +68,7 @@ def null_profile(df: DataFrame, with_rank: bool = True) -> DataFrame:
 
 
 def numeric_fields(df: DataFrame) -> list[str]:
+    """Names of the numeric columns."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
 
 

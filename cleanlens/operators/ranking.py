@@ -26,6 +26,7 @@ def share_of_total(df: DataFrame, col: str, name: str = "share_pct", scale: floa
 
 
 def sort_rows(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Rows in the given order."""
     return df.orderBy(*order)
 
 
@@ -54,8 +55,10 @@ def domain_position(c: Column | str, domain: Sequence) -> Column:
 
 
 def sort_by_domain(df: DataFrame, col: str, domain: Sequence) -> DataFrame:
+    """Rows ordered by a listed order of values, such as Monday to Sunday."""
     return df.orderBy(domain_position(col, domain))
 
 
 def preview(df: DataFrame, n: int = 5, order: Sequence[Column] = ()) -> DataFrame:
+    """The first n rows (in ``order`` when given)."""
     return (df.orderBy(*order) if order else df).limit(n)

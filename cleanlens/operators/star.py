@@ -33,6 +33,7 @@ def duplicate_ids(dim: DataFrame, id_col: str) -> DataFrame:
 
 
 def assert_unique_ids(dim: DataFrame, id_col: str, name: str = "dimension") -> None:
+    """Raises when two dimension rows share an id."""
     clash = duplicate_ids(dim, id_col).limit(1).collect()
     if clash:
         raise ValueError(f"{name}: id {clash[0][id_col]} is shared by several natural keys")

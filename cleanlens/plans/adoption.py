@@ -87,16 +87,19 @@ def overview(raw: DataFrame) -> DataFrame:
 
 
 def null_counts(raw: DataFrame) -> DataFrame:
+    """NULL count of every column under its standardised name."""
     return null_profile(standardise_columns(raw), with_rank=False).select("column_name", "null_count")
 
 
 def levels(typed: DataFrame) -> DataFrame:
+    """Rows per adoption level."""
     return typed.groupBy(adoption_level("number_of_employees_impacted").alias("adoption_level")).agg(
         F.count(F.lit(1)).alias("rows")
     )
 
 
 def country_industry(typed: DataFrame) -> DataFrame:
+    """Distinct companies, mean productivity change and new roles per country and industry."""
     return typed.groupBy("country", "industry").agg(
         F.count_distinct("company_name").alias("total_companies"),
         F.avg("productivity_change_pct").alias("avg_productivity_change"),
@@ -105,6 +108,7 @@ def country_industry(typed: DataFrame) -> DataFrame:
 
 
 def sentiment_text(typed: DataFrame) -> DataFrame:
+    """Sentiment lowercased and stripped to ASCII word characters and white space."""
     return typed.withColumn("employee_sentiment", normalise_text("employee_sentiment"))
 
 
@@ -175,6 +179,7 @@ def star_schema(clean: DataFrame) -> dict[str, DataFrame]:
 
 
 def check_star_ids(parts: dict[str, DataFrame]) -> None:
+    """Raises when a dimension holds an id twice."""
     for name, (_, id_col) in STAR_DIMENSIONS.items():
         assert_unique_ids(parts[name], id_col, name)
 

@@ -27,10 +27,12 @@ def clean_flights(raw: DataFrame) -> DataFrame:
 
 
 def load_flights(spark: SparkSession, path: str) -> DataFrame:
+    """Flight records from a CSV (every column text) or Parquet table, typed."""
     return clean_flights(read_text_or_parquet(spark, path))
 
 
 def early_arrivals(flights: DataFrame) -> DataFrame:
+    """Flights that arrived early (negative arrival delay)."""
     return flights.agg(F.count_if(F.col("ARR_DELAY") < 0).alias("early_flights"))
 
 
@@ -55,6 +57,7 @@ def long_haul_departure(flights: DataFrame, miles: float = 2000, accuracy: int =
 
 
 def long_delay_share(flights: DataFrame, minutes: float = 60) -> DataFrame:
+    """Share of flights with a recorded arrival delay that arrived over an hour late."""
     rated = F.count("ARR_DELAY")
     late = F.count_if(F.col("ARR_DELAY") > minutes)
     return flights.agg(
@@ -65,6 +68,7 @@ def long_delay_share(flights: DataFrame, minutes: float = 60) -> DataFrame:
 
 
 def morning_airtime(flights: DataFrame, before_hour: float = 9) -> DataFrame:
+    """Mean air time of flights departing before 09:00."""
     morning = F.col("DEP_TIME") < before_hour
     return flights.agg(
         F.count_if(morning).alias("morning_flights"),
@@ -73,6 +77,7 @@ def morning_airtime(flights: DataFrame, before_hour: float = 9) -> DataFrame:
 
 
 def max_delay_on_time_departure(flights: DataFrame) -> DataFrame:
+    """Largest arrival delay among flights that left on time or early."""
     on_time = F.col("DEP_DELAY") <= 0
     return flights.agg(
         F.count_if(on_time).alias("on_time_departures"),
@@ -81,6 +86,7 @@ def max_delay_on_time_departure(flights: DataFrame) -> DataFrame:
 
 
 def delay_describe(flights: DataFrame) -> DataFrame:
+    """Count, mean, deviation, quartiles and range of delays, air time and distance."""
     return describe_columns(flights, ["DEP_DELAY", "ARR_DELAY", "AIR_TIME", "DISTANCE"])
 
 

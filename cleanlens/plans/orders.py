@@ -58,6 +58,7 @@ def _revenue():
 
 
 def total_revenue(lines: DataFrame) -> DataFrame:
+    """Sum of line revenues; 0 when no line has a price."""
     return lines.agg(F.coalesce(F.sum(_revenue()), F.lit(0.0)).alias("total_revenue"))
 
 
@@ -72,6 +73,7 @@ def most_ordered_item(lines: DataFrame) -> DataFrame:
 
 
 def unique_items(lines: DataFrame) -> DataFrame:
+    """Distinct item names, exact text."""
     return lines.agg(F.count_distinct("item_name").alias("unique_items"))
 
 

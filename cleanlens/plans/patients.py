@@ -45,6 +45,7 @@ def clean_patients(raw: DataFrame) -> DataFrame:
 
 
 def load_patients(spark: SparkSession, path: str) -> DataFrame:
+    """Patient records from a CSV (every column text) or Parquet table, cleaned."""
     return clean_patients(read_text_or_parquet(spark, path))
 
 
@@ -59,6 +60,7 @@ def treatment_duration(patients: DataFrame) -> DataFrame:
 
 
 def survival_by_smoking(patients: DataFrame) -> DataFrame:
+    """Patients and survival rate per smoking status, ranked by rate."""
     per_status = patients.groupBy("smoking_status").agg(
         F.count(F.lit(1)).alias("patients"),
         F.avg("survived").alias("survival_rate"),
@@ -68,6 +70,7 @@ def survival_by_smoking(patients: DataFrame) -> DataFrame:
 
 
 def best_survival_group(patients: DataFrame) -> DataFrame:
+    """The smoking status ranked first by survival rate."""
     return survival_by_smoking(patients).filter(F.col("rank") == 1).select("smoking_status", "survival_rate")
 
 
@@ -90,6 +93,7 @@ def stage_iv_countries(patients: DataFrame, n: int = 3) -> DataFrame:
 
 
 def high_risk_survivors(patients: DataFrame) -> DataFrame:
+    """Size, mean age and hypertension percentage of the high-risk surviving cohort."""
     cohort = (
         (F.col("gender") == "Male")
         & F.col("cancer_stage").isin("Stage III", "Stage IV")
@@ -115,6 +119,7 @@ def survival_by_stage_and_treatment(patients: DataFrame) -> DataFrame:
 
 
 def patients_null_profile(patients: DataFrame) -> DataFrame:
+    """NULL count and percentage of every cleaned column."""
     return null_profile(patients, with_rank=False)
 
 

@@ -72,14 +72,17 @@ def _i(c: Column) -> Column:
 
 
 def overview(raw: DataFrame) -> DataFrame:
+    """Each raw column's name, Spark type and non-null count, with the row and column counts."""
     return table_overview(raw)
 
 
 def raw_null_profile(raw: DataFrame) -> DataFrame:
+    """NULL count and percentage of every raw column, ranked largest first."""
     return null_profile(raw).select("column_name", "null_count", "null_pct", _i(F.col("rank")).alias("rank"))
 
 
 def raw_negative_counts(raw: DataFrame) -> DataFrame:
+    """Numeric raw columns holding negative values, with how many."""
     return negative_counts(raw)
 
 
@@ -109,6 +112,7 @@ def file_month_start(source_file: Column) -> Column:
 
 
 def late_rows_by_file(raw: DataFrame) -> DataFrame:
+    """Per monthly file: rows, NULL pickups, and pickups before, after or inside the file's month."""
     start = file_month_start(F.col("source_file"))
     end = F.to_timestamp_ntz(F.concat(F.date_format(F.add_months(F.to_date(start), 1), "yyyy-MM-dd"), F.lit(" 00:00:00")))
     t = F.col(PICKUP)
@@ -145,6 +149,7 @@ def trips_with_zones(clean: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def describe_measures(clean: DataFrame) -> DataFrame:
+    """Count, mean, deviation, range and tail percentiles of distance, fare, tip, total and duration."""
     return describe_columns(
         clean,
         ["trip_distance", "fare_amount", "tip_amount", "total_amount", "trip_duration"],
@@ -159,14 +164,17 @@ def _distribution(clean: DataFrame, col: str) -> DataFrame:
 
 
 def passenger_count_distribution(clean: DataFrame) -> DataFrame:
+    """Trips and share of all trips per passenger count."""
     return _distribution(clean, "passenger_count")
 
 
 def ratecode_distribution(clean: DataFrame) -> DataFrame:
+    """Trips and share of all trips per rate code."""
     return _distribution(clean, "ratecodeid")
 
 
 def financial_profile(clean: DataFrame) -> DataFrame:
+    """Zero and negative counts, minimum and maximum of fare, tip, total and distance."""
     return range_profile(clean, ["fare_amount", "tip_amount", "total_amount", "trip_distance"])
 
 
@@ -183,6 +191,7 @@ def hourly_pickups(clean: DataFrame) -> DataFrame:
 
 
 def busiest_hour(clean: DataFrame) -> DataFrame:
+    """The pickup hour with the most trips (earliest on ties) and its count."""
     return hourly_pickups(clean).filter(F.col("rank") == 1).select("pickup_hour", "trips")
 
 
@@ -208,12 +217,14 @@ def weekday_pickups(clean: DataFrame) -> DataFrame:
 
 
 def monthly_pickups(clean: DataFrame) -> DataFrame:
+    """Trips per calendar month 1-12, whatever the year; 0 where none."""
     counts = clean.groupBy(_i(F.month(PICKUP)).alias("pickup_month")).agg(F.count(F.lit(1)).alias("trips"))
     months = domain_frame(clean.sparkSession, "pickup_month", list(range(1, 13)))
     return densify(counts, "pickup_month", months, {"trips": 0})
 
 
 def weekday_weekend_hourly(clean: DataFrame) -> DataFrame:
+    """Trip totals per pickup hour, split into weekdays and weekends."""
     day_type = F.when(F.weekday(PICKUP) >= 5, "Weekend").otherwise("Weekday")
     return clean.groupBy(day_type.alias("day_type"), _i(_hour()).alias("pickup_hour")).agg(
         F.count(F.lit(1)).alias("trips")
@@ -256,6 +267,7 @@ def _top_zones_of(trips: DataFrame, k: int) -> DataFrame:
 
 
 def top_zones(clean: DataFrame, k: int = 10) -> DataFrame:
+    """The k busiest pickup zones and the k busiest dropoff zones."""
     return _top_zones_of(clean, k)
 
 
@@ -299,6 +311,7 @@ def zone_flow_ratio(clean: DataFrame, k: int = 10) -> DataFrame:
 
 
 def zone_passengers(clean: DataFrame, k: int = 20) -> DataFrame:
+    """Pickup zones with the highest mean passenger count."""
     per_zone = clean.groupBy(_i(F.col("pulocationid")).alias("location_id")).agg(
         F.avg("passenger_count").alias("avg_passenger_count"),
         F.count(F.lit(1)).alias("trips"),
@@ -322,16 +335,19 @@ def zone_trip_counts(clean: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def zone_profile(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every zone row with its pickup count (0 if none) and mean passenger count."""
     return _zone_layer(clean, zones).select(
         "OBJECTID", "LocationID", "zone", "borough", "trip_count", "avg_passenger_count"
     )
 
 
 def surcharged() -> Column:
+    """True when the six extra charges, NULL as 0, add up to more than 0."""
     return row_sum(SURCHARGE_COLUMNS) > 0
 
 
 def surcharge_prevalence(clean: DataFrame) -> DataFrame:
+    """Share of trips carrying each kind of charge, ranked."""
     agg = clean.agg(
         F.count(F.lit(1)).alias("__rows"),
         *[F.count_if(F.col(c) > 0).alias(f"__{c}") for c in SURCHARGE_COLUMNS],
@@ -354,6 +370,7 @@ def surcharge_prevalence(clean: DataFrame) -> DataFrame:
 
 
 def surcharge_by_hour(clean: DataFrame) -> DataFrame:
+    """Share of trips carrying any charge, per pickup hour."""
     return clean.groupBy(_i(_hour()).alias("pickup_hour")).agg(
         F.count(F.lit(1)).alias("trips"),
         (F.count_if(surcharged()) * F.lit(100.0) / F.count(F.lit(1))).alias("surcharge_pct"),
@@ -361,6 +378,7 @@ def surcharge_by_hour(clean: DataFrame) -> DataFrame:
 
 
 def surcharge_by_zone(clean: DataFrame, k: int = 10) -> DataFrame:
+    """The k pickup zones where trips most often carry a charge."""
     per_zone = clean.groupBy(_i(F.col("pulocationid")).alias("location_id")).agg(
         F.count(F.lit(1)).alias("trips"),
         (F.count_if(surcharged()) * F.lit(100.0) / F.count(F.lit(1))).alias("surcharge_pct"),
@@ -370,6 +388,7 @@ def surcharge_by_zone(clean: DataFrame, k: int = 10) -> DataFrame:
 
 
 def payment_mix(clean: DataFrame) -> DataFrame:
+    """Trips, label and share (2 places, half-even) per payment type."""
     counts = clean.groupBy("payment_type").agg(F.count(F.lit(1)).alias("trips"))
     shares = share_of_total(counts, "trips", name="pct")
     return shares.select(
@@ -448,26 +467,31 @@ def trip_duration_distribution(clean: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def fare_per_mile() -> Column:
+    """Fare divided by distance for one trip."""
     return F.col("fare_amount") / F.col("trip_distance")
 
 
 def tip_pct() -> Column:
+    """Tip as a percentage of the fare; 0 when the fare is not positive."""
     fare = F.col("fare_amount")
     return F.when(fare > 0, F.col("tip_amount") * F.lit(100.0) / fare).otherwise(F.lit(0.0))
 
 
 def monthly_revenue(paid: DataFrame) -> DataFrame:
+    """Summed total amount per calendar month 1-12; 0 where none."""
     sums = paid.groupBy(_i(F.month(PICKUP)).alias("pickup_month")).agg(F.sum("total_amount").alias("revenue"))
     months = domain_frame(paid.sparkSession, "pickup_month", list(range(1, 13)))
     return densify(sums, "pickup_month", months, {"revenue": 0.0})
 
 
 def quarterly_share(paid: DataFrame) -> DataFrame:
+    """Revenue and share of all revenue per pickup quarter present."""
     sums = paid.groupBy(_i(F.quarter(PICKUP)).alias("pickup_quarter")).agg(F.sum("total_amount").alias("revenue"))
     return share_of_total(sums, "revenue", name="share_pct")
 
 
 def night_day_revenue(paid: DataFrame) -> DataFrame:
+    """Revenue and share for night (23:00-05:59) and day pickups; always both rows."""
     night = hour_in_range(_hour(), NIGHT_FIRST_HOUR, NIGHT_LAST_HOUR)
     agg = paid.agg(
         F.coalesce(F.sum(F.when(night, F.col("total_amount"))), F.lit(0.0)).alias("night"),
@@ -493,6 +517,7 @@ def night_day_revenue(paid: DataFrame) -> DataFrame:
 
 
 def correlations(paid: DataFrame) -> DataFrame:
+    """Pearson r of fare with distance, duration and passengers, and of tip with distance."""
     return correlation(
         paid,
         [
@@ -505,6 +530,7 @@ def correlations(paid: DataFrame) -> DataFrame:
 
 
 def fare_box_stats(paid: DataFrame) -> DataFrame:
+    """Fare quartiles, whiskers and outlier count per passenger count."""
     return box_stats(paid, "fare_amount", "passenger_count").select(
         "passenger_count", "trips", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"
     )
@@ -579,6 +605,7 @@ def tip_percentage(paid: DataFrame) -> DataFrame:
 
 
 def tip_cohorts(paid: DataFrame, low: float = 10, high: float = 25) -> DataFrame:
+    """Low tippers against high tippers on distance, fare, passengers and card share."""
     t = tip_pct()
     return compare_cohorts(
         paid,
@@ -593,25 +620,30 @@ def tip_cohorts(paid: DataFrame, low: float = 10, high: float = 25) -> DataFrame
 
 
 def fare_per_passenger_mile(paid: DataFrame) -> DataFrame:
+    """Mean fare per mile per passenger for each passenger count."""
     return paid.groupBy("passenger_count").agg(
         F.avg(fare_per_mile() / F.col("passenger_count")).alias("avg_fare_per_mile_per_passenger")
     )
 
 
 def fare_per_mile_by_hour(paid: DataFrame) -> DataFrame:
+    """Mean of per-trip fare per mile for each pickup hour."""
     return paid.groupBy(_i(_hour()).alias("pickup_hour")).agg(F.avg(fare_per_mile()).alias("avg_fare_per_mile"))
 
 
 def fare_per_mile_by_day(paid: DataFrame) -> DataFrame:
+    """Mean of per-trip fare per mile for Monday to Sunday; NULL for a day without trips."""
     means = paid.groupBy(_i(day_order(PICKUP)).alias("day_order")).agg(F.avg(fare_per_mile()).alias("avg_fare_per_mile"))
     return densify(means, "day_order", _days(paid.sparkSession)).select("pickup_day", "day_order", "avg_fare_per_mile")
 
 
 def vendor_hourly_fare(paid: DataFrame) -> DataFrame:
+    """Mean of per-trip fare per mile per vendor and pickup hour."""
     return paid.groupBy("vendorid", _i(_hour()).alias("pickup_hour")).agg(F.avg(fare_per_mile()).alias("avg_fare_per_mile"))
 
 
 def vendor_tier_fare(paid: DataFrame) -> DataFrame:
+    """Mean of per-trip fare per mile per vendor and distance tier."""
     tier = bin_values("trip_distance", [0, 2, 5, float("inf")], ["<=2 miles", "2-5 miles", ">5 miles"])
     return (
         paid.withColumn("distance_tier", tier)

@@ -28,6 +28,7 @@ COLUMNS = (
 
 
 def type_weather(raw: DataFrame) -> DataFrame:
+    """Missing-value tokens become NULL; measures become double, cloud cover int."""
     types = {c: "double" for c in DOUBLE_COLUMNS} | {c: "int" for c in INT_COLUMNS}
     as_text = raw.select(*[F.col(c).cast("string").alias(c) for c in COLUMNS])
     return clean_text_table(as_text, types)
@@ -39,18 +40,22 @@ def load_weather(spark: SparkSession, path: str) -> DataFrame:
 
 
 def rain_tomorrow_days(weather: DataFrame) -> DataFrame:
+    """Rows whose RainTomorrow is exactly 'Yes'."""
     return weather.agg(F.count_if(F.col("RainTomorrow") == "Yes").alias("rain_tomorrow_days"))
 
 
 def dry_day_sunshine(weather: DataFrame) -> DataFrame:
+    """Mean sunshine over rows with no rainfall."""
     return weather.agg(F.avg(F.when(F.col("Rainfall") == 0, F.col("Sunshine"))).alias("avg_sunshine"))
 
 
 def max_temp_3pm(weather: DataFrame) -> DataFrame:
+    """The highest 3 pm temperature."""
     return weather.agg(F.max("Temp3pm").alias("max_temp3pm"))
 
 
 def humidity_before_rain(weather: DataFrame) -> DataFrame:
+    """Mean 3 pm humidity on days followed by rain."""
     return weather.agg(
         F.avg(F.when(F.col("RainTomorrow") == "Yes", F.col("Humidity3pm"))).alias("avg_humidity3pm")
     )
@@ -80,6 +85,7 @@ def location_rainfall(weather: DataFrame) -> DataFrame:
 
 
 def weather_null_profile(weather: DataFrame) -> DataFrame:
+    """NULL count and percentage of every column after token handling, ranked."""
     return null_profile(weather).select("column_name", "null_count", "null_pct", F.col("rank").cast("int"))
 
 

@@ -25,6 +25,7 @@ RECOMMENDED_CONF = {
 
 
 def recommended_conf() -> dict[str, str]:
+    """A copy of the recommended session settings."""
     return dict(RECOMMENDED_CONF)
 
 

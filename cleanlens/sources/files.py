@@ -27,6 +27,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A named Parquet table from a folder of tables."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -132,6 +133,7 @@ def read_text_or_parquet(
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet dataset with its own schema."""
     return spark.read.parquet(path)
 
 

@@ -25,6 +25,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_star_table(spark: SparkSession, star_dir: str, name: str) -> DataFrame:
+    """One star table, without its batch column."""
     return spark.read.parquet(f"{star_dir.rstrip('/')}/{name}").drop(BATCH_COLUMN)
 
 
