@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -180,11 +181,20 @@ def read_monthly_files(
     groups: dict[tuple[str, bool], list[str]] = {}
     schemas: dict[tuple[str, bool], T.StructType] = {}
     skipped: list[str] = []
-    for path, is_file in _list_inputs(spark, folder, pattern):
+
+    def footer(path: str) -> T.StructType | Exception:
         try:
-            schema = spark.read.parquet(path).schema
+            return spark.read.parquet(path).schema
         except Exception as exc:  # unreadable footer or not Parquet at all
-            log.warning("skipping unreadable input %s: %s", path, exc)
+            return exc
+
+    inputs = _list_inputs(spark, folder, pattern)
+    # Footers are small reads; a few at a time keeps many-file folders quick.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        found = list(pool.map(footer, [path for path, _ in inputs]))
+    for (path, is_file), schema in zip(inputs, found):
+        if isinstance(schema, Exception):
+            log.warning("skipping unreadable input %s: %s", path, schema)
             skipped.append(path)
             continue
         key = (schema.json(), is_file)
