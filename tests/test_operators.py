@@ -60,6 +60,7 @@ def test_tsv_by_extension(spark, scratch_dir):
     from cleanlens.plans.orders import load_order_lines
 
     path = os.path.join(scratch_dir, "lines.tsv")
+    # A made-up order line for the test.
     with open(path, "w") as fh:
         fh.write("order_id\tquantity\titem_name\tchoice_description\titem_price\n")
         fh.write("1\t2\tChips\t[Fresh]\t$2.39 \n")

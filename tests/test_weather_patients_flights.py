@@ -64,6 +64,7 @@ def test_long_delay_share_example(spark):
 
 def test_patient_cleaning_edge_cases(spark):
     cols = ", ".join(f"{c} string" for c in patients.COLUMNS)
+    # A made-up patient record for the test, with variants of it.
     base = ["1", "64.0", "Male", "X", "2020-01-31", "Stage IV", " Yes ", "Current Smoker", "31.5",
             "200", "1.0", "0", "0", "0", "Chemo", "2020-03-01", "1"]
     dup = list(base)
@@ -84,6 +85,7 @@ def test_patient_cleaning_edge_cases(spark):
 
 def test_weather_from_csv(spark, scratch_dir):
     cols = list(weather.COLUMNS)
+    # A made-up observation for the test.
     row = ["2020-01-01", "Here", "NA", "25.1", "0", "NA", "8.5", "W", "40", "N", "S", "10", "12", "70", "55",
            "1010", "1008", "7", "NaN", "20.0", "24.4", "No", "Yes"]
     path = f"{scratch_dir}/weather.csv"
