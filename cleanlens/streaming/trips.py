@@ -98,8 +98,10 @@ def start_hourly_counts(
     """Running trip counts per (pickup date, pickup hour), late rows included.
 
     No watermark: a late row still counts in its own hour, so the state holds
-    one count per date and hour seen (about 8,800 keys a year). Each batch
-    writes the complete result, replacing the previous one.
+    one count per date and hour seen (about 8,800 keys a year). The query runs
+    in update mode: each batch writes only the hours whose totals changed, with
+    their new totals, into its own batch folder; ``read_hourly_counts`` takes
+    the latest total of every hour.
     """
     t = F.col("tpep_pickup_datetime")
     counts = (
@@ -109,10 +111,10 @@ def start_hourly_counts(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_dir)
+        _write_batch(batch, result_dir, batch_id)
 
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -120,6 +122,14 @@ def start_hourly_counts(
     return writer.start()
 
 
+def read_hourly_counts(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The current count of every (pickup date, pickup hour): its total in the latest batch that changed it."""
+    changes = spark.read.parquet(result_dir)
+    return changes.groupBy("pickup_date", "pickup_hour").agg(
+        F.max_by("trips", BATCH_COLUMN).alias("trips")
+    )
+
+
 def start_incremental_clean(
     stream: DataFrame, clean_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:

@@ -92,7 +92,7 @@ def test_hourly_counts_match_batch(spark, raw, scratch_dir):
     run()  # a restart with nothing new counts nothing twice
     _stage(raw, scratch_dir, MONTHS[2:])
     run()  # the late file's rows land in their own hours
-    got = _multiset(spark.read.parquet(f"{scratch_dir}/hourly"))
+    got = _multiset(trips.read_hourly_counts(spark, f"{scratch_dir}/hourly"))
     t = F.col("tpep_pickup_datetime")
     want = _multiset(
         raw.filter(t.isNotNull()).groupBy(F.to_date(t).alias("d"), F.hour(t).alias("h")).count()
