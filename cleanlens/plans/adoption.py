@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanlens.functions.scalars import label_by_rules, normalise_text, truncate_text
-from cleanlens.operators.columns import standardise_columns
+from cleanlens.operators.columns import snake_name, standardise_columns
 from cleanlens.operators.profiling import null_profile
 from cleanlens.operators.star import assert_unique_ids, build_star
 from cleanlens.sources.files import read_csv_multiline, table_path, text_format_of
@@ -41,11 +41,37 @@ TYPED_COLUMNS = (
 )
 
 
+def _declared_types() -> dict[str, str]:
+    pairs = [field.strip().split(" ", 1) for field in SURVEY_SCHEMA.split(",")]
+    return {name: dtype for name, dtype in pairs}
+
+
 def load_survey(spark: SparkSession, path: str) -> DataFrame:
-    """The survey as read: a multi-line CSV with the declared schema, or Parquet."""
+    """The survey as read: a multi-line CSV with the declared schema, or Parquet.
+
+    For CSV the header record is read first; its names are standardised and
+    must not collide, and each column gets the declared type of its
+    standardised name (text for unknown columns), in the file's own order.
+    """
     if text_format_of(path) is None:
         return spark.read.parquet(path)
-    return read_csv_multiline(spark, path, SURVEY_SCHEMA)
+    header = (
+        spark.read.option("header", False)
+        .option("multiLine", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .csv(path)
+        .limit(1)
+        .first()
+    )
+    names = [str(h) for h in header]
+    standard = [snake_name(n) for n in names]
+    clashes = {n for n in standard if standard.count(n) > 1}
+    if clashes:
+        raise ValueError(f"survey columns collide after standardising: {sorted(clashes)}")
+    types = _declared_types()
+    schema = ", ".join(f"`{n}` {types.get(s, 'string')}" for n, s in zip(names, standard))
+    return read_csv_multiline(spark, path, schema)
 
 
 def _int(c: str):

@@ -78,3 +78,25 @@ def test_multiline_csv_with_declared_schema(spark, scratch_dir):
     assert rows[1].country is None and rows[1].number_of_employees_impacted is None
     clean = adoption.clean_survey(raw).orderBy("company_name").collect()
     assert clean[1].country == "Unknown" and clean[1].adoption_level == "Low"
+
+
+def test_csv_header_collisions_fail(spark, scratch_dir):
+    path = f"{scratch_dir}/clash.csv"
+    # Made-up survey rows for the test.
+    with open(path, "w") as fh:
+        fh.write("Company Name,Industry,industry ,Country\nAcme,Retail,Retail,India\n")
+    with pytest.raises(ValueError):
+        adoption.load_survey(spark, path)
+
+
+def test_csv_columns_in_another_order(spark, scratch_dir):
+    path = f"{scratch_dir}/reordered.csv"
+    # Made-up survey rows for the test.
+    with open(path, "w") as fh:
+        fh.write("Adoption Year,Company Name,Productivity Change (%),Industry,Country,GenAI Tool,"
+                 "Number of Employees Impacted,New Roles Created,Training Hours Provided,Employee Sentiment\n")
+        fh.write('2024,Acme,2.5,Retail,India,Gemini,6000,3,12,"fine, thanks"\n')
+    row = adoption.type_survey(adoption.load_survey(spark, path)).first()
+    assert (row.company_name, row.adoption_year, row.productivity_change_pct, row.employee_sentiment) == (
+        "Acme", 2024, 2.5, "fine, thanks")
+    assert adoption.clean_survey(adoption.load_survey(spark, path)).first().adoption_level == "High"
