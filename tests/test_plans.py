@@ -100,3 +100,9 @@ def test_window_check_catches_a_window_over_raw_rows(spark):
     tree, _ = _tree(json.loads(bad._jdf.queryExecution().sparkPlan().toJSON()))
     windows = _unpartitioned_windows(tree)
     assert windows and not all(_bounded(c) for c in windows[0][1])
+
+
+def test_trip_cleaning_is_one_scan_without_shuffles(spark):
+    for which in ("sf0.01", "odd"):
+        plan = plan_of(taxi.clean_job(spark, f"{data_root()}/{which}")).split("\n\n")[0]
+        assert plan.count("Scan parquet") == 1 and "Exchange" not in plan and "Join" not in plan, plan
