@@ -60,3 +60,18 @@ def test_trip_report_from_monthly_files(spark, scratch_dir):
     assert [r.path.rsplit("/", 1)[-1] for r in answers["skipped_files"].collect()] == ["2023-03.parquet"]
     months = {r.source_file for r in spark.read.parquet(f"{scratch_dir}/out/clean_trips").select("source_file").distinct().collect()}
     assert months == {"2023-01.parquet", "2023-02.parquet"}
+
+
+def test_command_line_taxi_and_patients(spark, scratch_dir):
+    tables = f"{data_root()}/sf0.01"
+    main([
+        "taxi", "--trips", f"{tables}/taxi_trips.parquet", "--zones", f"{tables}/taxi_zones.parquet",
+        "--out", f"{scratch_dir}/taxi",
+    ])
+    assert spark.read.parquet(f"{scratch_dir}/taxi/hourly_pickups").count() == 24
+    assert spark.read.parquet(f"{scratch_dir}/taxi/work/clean_trips").count() > 0
+    main([
+        "patients", "--input", f"{tables}/patient_records.parquet", "--out", f"{scratch_dir}/patients",
+        "--checkpoint-dir", f"{scratch_dir}/ckpt",
+    ])
+    assert spark.read.parquet(f"{scratch_dir}/patients/stage_iv_countries").count() == 3
