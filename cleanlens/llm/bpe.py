@@ -31,7 +31,7 @@ SEPARATORS = regex.compile("[\\x1c-\\x1f]")
 # How the vocabulary splits a chunk before merging.
 PIECE = regex.compile(f"'s|'t|'re|'ve|'m|'ll|'d|\\p{{L}}+|\\p{{N}}|[^{SPACES}\\p{{L}}\\p{{N}}]+")
 WORD_END = "</w>"
-MAX_REMEMBERED = 600_000  # chunks kept between batches; then the memory is emptied, which changes no result
+MAX_REMEMBERED = 500_000  # chunks kept between batches; then the memory is emptied, which changes no result
 
 
 def byte_symbols() -> list[str]:
@@ -133,10 +133,10 @@ class PairIndexEncoder:
             pieces[chunk] = [plain] if plain.isascii() and plain.isalpha() else PIECE.findall(plain)
         words = list(set(chain.from_iterable(pieces.values())))
         found = dict(zip(words, self.merge([w.encode("utf-8", "surrogatepass") for w in words])))
-        id_bytes, tokens = self.id_bytes, self.tokens
+        id_bytes, tokens = self.id_bytes.__getitem__, self.tokens.__getitem__
         for chunk, parts in pieces.items():
             ids = found[parts[0]] if len(parts) == 1 else list(chain.from_iterable([found[p] for p in parts]))
-            self.known[chunk] = b"".join([id_bytes[i] for i in ids]), " ".join([tokens[i] for i in ids])
+            self.known[chunk] = b"".join(map(id_bytes, ids)), " ".join(map(tokens, ids))
 
     def chunks(self, text: str) -> list[str]:
         return CHUNK.findall(text) if SEPARATORS.search(text) else text.split()
@@ -147,8 +147,11 @@ class PairIndexEncoder:
         for text in texts:
             parts = self.splitter.split(text) if text and "<|" in text and self.splitter else [text or ""]
             split.append([self.special[p] if k % 2 else self.chunks(p) for k, p in enumerate(parts)])
-        seen = {c for parts in split for p in parts if isinstance(p, list) for c in p}
-        new = {c for c in seen if c not in self.known}
+        seen: set[str] = set()
+        for part in chain.from_iterable(split):
+            if isinstance(part, list):
+                seen.update(part)
+        new = seen.difference(self.known)
         if len(self.known) + len(new) > MAX_REMEMBERED:
             self.known.clear()
             new = seen
@@ -161,9 +164,9 @@ class PairIndexEncoder:
                     ids.append(self.id_bytes[part])
                     tokens.append(self.tokens[part])
                 elif part:
-                    a, b = zip(*map(self.known.__getitem__, part))
-                    ids += a
-                    tokens += b
+                    found = [self.known[chunk] for chunk in part]
+                    ids += [i for i, _ in found]
+                    tokens += [t for _, t in found]
             out.append((b"".join(ids), " ".join(tokens)))
         return out
 

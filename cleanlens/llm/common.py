@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +17,7 @@ from cleanlens.session import new_work_dir
 # A word is a run of characters other than the space and the five ASCII control
 # characters that separate words and lines. In UTF-8 this is what bytes.split() gives.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+SLICE_BYTES = 2_000_000
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
@@ -41,6 +45,14 @@ def id_bucket(key: Column, buckets: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % buckets
 
 
+def text_slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where its texts exceed SLICE_BYTES, so that Python holds few split words at a time."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
+    for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
+        yield batch.slice(start, end - start)
+
+
 def map_texts(
     df: DataFrame, make: Callable[[], Callable[[list], dict]], fields: dict[str, str], text: str = "text"
 ) -> DataFrame:
@@ -58,7 +70,7 @@ def map_texts(
         from pyspark.sql.pandas.types import to_arrow_schema
 
         out, work = to_arrow_schema(schema), make()
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, text)):
             found = work(batch.column(text).to_pylist())
             arrays = [batch.column(name) for name in columns]
             arrays += [pa.array(found[name], out.field(name).type) for name in fields]
