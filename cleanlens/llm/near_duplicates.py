@@ -14,9 +14,10 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleanlens.llm.common import map_texts, read_table, staged
@@ -24,13 +25,14 @@ from cleanlens.llm.components import connected_components
 
 WORDS = 5  # words per shingle
 PERCENT = 80  # least Jaccard similarity of a link
-BINS, BAND = 128, 4  # at a similarity of 0.8 all 32 bands differ in fewer than one of ten million pairs
-FIRST_THROWS = 900  # shingles times rounds thrown at first; enough to fill all bins most of the time
+BINS, BAND = 256, 7  # at a similarity of 0.8 all 36 bands differ for one pair in five thousand
+FIRST_THROWS = 1_900  # shingles times rounds thrown at first; enough to fill all bins most of the time
 MAX_REMEMBERED = 1_000_000
+BLOCK = 200  # texts in one block when a group is compared in full
 
-BIN_STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
-BIN_BITS = np.uint64((BINS - 1) << 57)
-HASH_BITS = np.uint64((1 << 49) - 1)
+BIN_STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(56)
+BIN_BITS = np.uint64((BINS - 1) << 56)
+HASH_BITS = np.uint64((1 << 47) - 1)
 EMPTY = np.uint64((1 << 64) - 1)
 ROUND_STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -76,8 +78,8 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     while done < BINS and filled.max() == EMPTY:
         rounds = np.arange(done, min(BINS, done + max(1, FIRST_THROWS // len(shingles))), dtype=np.uint64)
         thrown = mix(shingles + (rounds[:, None] + np.uint64(1)) * ROUND_STEP)
-        # Seven bits for the bin, eight for the round, then the hash: sorted, each bin begins with its coordinate.
-        thrown = np.sort((thrown & BIN_BITS | thrown >> np.uint64(15) & HASH_BITS | rounds[:, None] << np.uint64(49)).ravel())
+        # Eight bits for the bin, nine for the round, then the hash: sorted, each bin begins with its coordinate.
+        thrown = np.sort((thrown & BIN_BITS | thrown & HASH_BITS | rounds[:, None] << np.uint64(47)).ravel())
         at = np.searchsorted(thrown, BIN_STARTS)
         found = thrown[np.minimum(at, len(thrown) - 1)]
         filled = np.minimum(filled, np.where(found & BIN_BITS == BIN_STARTS, found, EMPTY))
@@ -85,13 +87,13 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     empty = np.flatnonzero(filled == EMPTY)
     if len(empty):
         last = mix(shingles + (np.uint64(BINS + 1) + empty[:, None].astype(np.uint64)) * ROUND_STEP)
-        filled[empty] = BIN_STARTS[empty] | np.uint64(BINS << 49) | (last >> np.uint64(15) & HASH_BITS).min(1)
+        filled[empty] = BIN_STARTS[empty] | np.uint64(BINS << 47) | (last & HASH_BITS).min(1)
     return filled
 
 
 def band_keys(coordinates: np.ndarray) -> np.ndarray:
     """One key per band of neighbouring coordinates."""
-    bands = coordinates.reshape(-1, BAND)
+    bands = coordinates[: len(coordinates) // BAND * BAND].reshape(-1, BAND)
     key = np.arange(len(bands), dtype=np.uint64)
     for k in range(BAND):
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + bands[:, k])
@@ -137,6 +139,64 @@ def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     return pairs.join(other, "b").join(one, "a").mapInArrow(run, pairs.select("a", "b").schema)
 
 
+def compare_block(rows: pd.DataFrame, shingler: Shingler, percent: int) -> pd.DataFrame:
+    """Links that join different components among the texts of two blocks; a tree per joined group, not all pairs."""
+    sets = [shingler(t) for t in rows["text"]]
+    sizes = np.array([len(s) for s in sets])
+    shared, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), sizes)
+    number = np.cumsum(count > 1) - 1  # only shingles of several texts can be common
+    row, column = row[count[column] > 1], number[column[count[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        part = slice(*np.searchsorted(column, [start, start + 4096]))
+        table = np.zeros((len(sets), 4096), np.float32)
+        table[row[part], column[part] - start] = 1
+        common += table @ table.T
+    near = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    ids, group = rows["id"].to_numpy(), rows["component"].to_numpy().copy()
+    links = []
+    for i, j in zip(*np.nonzero(np.triu(near, 1))):
+        if group[i] != group[j]:
+            links.append((ids[i], ids[j]))
+            group[group == group[j]] = group[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
+def links_across(members: DataFrame, texts: DataFrame, settled: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between nodes that share a bucket but are still in different components.
+
+    Buckets that overlap form a group. Its nodes are dealt into blocks of bounded
+    size, large components into blocks of their own, and all blocks are compared
+    with each other, except those of one component. So the work grows with the
+    nodes left over, not with the square of a large component.
+    """
+    nodes = members.join(settled, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = nodes.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    nodes = staged(nodes.join(mixed.select("band"), "band", "left_semi").select("id", "head", "component"), "open")
+    groups = connected_components(nodes.select(F.col("head").alias("a"), F.col("id").alias("b")))
+    nodes = nodes.select("id", "component").distinct().join(groups.select("id", F.col("component").alias("group")), "id")
+    sizes = nodes.groupBy("group", "component").agg(F.count("*").alias("n"))
+    small = F.sum(F.when(F.col("n") < BLOCK, F.col("n"))).over(Window.partitionBy("group"))
+    sizes = sizes.withColumn("owner", F.when(F.col("n") >= BLOCK, F.col("component")))
+    sizes = sizes.withColumn("blocks", F.ceil(F.coalesce(F.when(F.col("n") >= BLOCK, F.col("n")), small) / BLOCK))
+    nodes = nodes.join(sizes.drop("n"), ["group", "component"])
+    nodes = nodes.withColumn("block", F.xxhash64("owner", F.pmod(F.xxhash64("id"), F.col("blocks"))))
+    nodes = staged(nodes.select("id", "component", "group", "block", "owner"), "blocks")
+    blocks = nodes.select("group", "block", "owner").distinct()
+    other = blocks.select("group", F.col("block").alias("with"), F.col("owner").alias("other"))
+    pairs = blocks.join(other, "group").where("block <= with and not coalesce(owner = other, false)").drop("owner", "other")
+    ends = pairs.select("group", "block", "with", F.explode(F.array_distinct(F.array("block", "with"))).alias("of"))
+    rows = ends.join(nodes.select("group", F.col("block").alias("of"), "id", "component"), ["group", "of"]).join(texts, "id")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        return compare_block(rows, Shingler(words), percent)
+
+    return rows.groupBy("group", "block", "with").applyInPandas(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Component of near duplicates of each row of ``docs`` (doc_id and text).
 
@@ -147,8 +207,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     Equal shingle sets are one node. In each bucket of a band all nodes are first
     compared with one of them, which settles most groups, whatever their size.
-    Only nodes of a bucket that are then still in different components are
-    compared with each other, so no link between components is missed.
+    Where a bucket then still holds several components, these are compared in
+    full, in blocks, so no link between components is missed.
     """
     sketches = staged(sketch_documents(docs, words), "sketches")
     filled = sketches.where("digest is not null and doc_id is not null")
@@ -171,17 +231,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     links = staged(confirm(stars, texts, words, percent), "links")
 
     settled = connected_components(links)
-    open_ = members.where("members > 2").select("band", "id", "size", F.col("head.id").alias("head"))
-    open_ = open_.join(settled, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    tops = settled.select(F.col("id").alias("head"), F.col("component").alias("head_component"))
-    open_ = open_.join(tops, "head", "left").withColumn("head_component", F.coalesce("head_component", "head"))
-    open_ = staged(open_.where("id != head"), "open")
-    outside = open_.where("component != head_component").select("band", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("component_a"))
-    across = outside.join(open_, "band").where("component != component_a and id != a").where(near(F.col("size"), F.col("size_a")))
-    across = across.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-    across = across.join(stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    more = confirm(across, texts, words, percent)
-
+    open_ = members.where("members > 2").select("band", "id", F.col("head.id").alias("head"))
+    more = staged(links_across(open_, texts, settled, words, percent), "links")
     grouped = connected_components(links.unionByName(more))
     nodes = nodes.withColumn("node", F.xxhash64("digest")).join(grouped.withColumnRenamed("id", "node"), "node", "left")
     nodes = nodes.where("copies > 1 or component is not null").withColumn("component", F.coalesce("component", "node"))
