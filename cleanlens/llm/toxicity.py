@@ -21,7 +21,7 @@ from cleanlens.llm.common import id_bucket, map_texts, read_table
 BUCKETS = 1 << 17
 GRAMS = (3, 4, 5)
 WINDOW = 2  # words averaged together
-MAX_PER_CLASS = 2_500  # labelled texts of each class the model is fitted on
+MAX_PER_CLASS = 1_500  # labelled texts of each class the model is fitted on
 MAX_REMEMBERED = 1_000_000
 THRESHOLD = 0.3
 FOLDS, HELD_OUT = 4, 2
