@@ -101,7 +101,9 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
         alike = (own_n == 0) | (F.abs(F.coalesce(F.try_divide(own_k, own_n), F.lit(0.0)) - pooled) <= SIMILAR * error)
         counts = counts.withColumn("k", F.when(alike, F.col("up_k")).otherwise(own_k))
         counts = counts.withColumn("n", F.when(alike, F.col("up_n")).otherwise(own_n)).drop("up_k", "up_n")
-    return counts.select("host", *levels, ((own_k + SMOOTHING * overall) / (own_n + SMOOTHING)).alias("purity"))
+    # Without any labelled page, on its own or merged, a template has no purity and is not rejected.
+    purity = F.when(own_n > 0, (own_k + SMOOTHING * overall) / (own_n + SMOOTHING))
+    return counts.select("host", *levels, purity.alias("purity"))
 
 
 def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
