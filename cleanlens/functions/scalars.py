@@ -24,10 +24,26 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A plain decimal number, with an optional sign and exponent.
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+INTEGER_TYPES = ("tinyint", "smallint", "int", "integer", "bigint", "long")
+
+
+def parse_number(c: Column | str, dtype: str = "double") -> Column:
+    """Number from text; anything but a plain decimal number gives NULL.
+
+    A cast alone also accepts ``NaN``, ``Infinity`` and ``5d``. Integers are read
+    through double, so '1.0' gives 1 and '1.9' truncates to 1.
+    """
+    text = col_of(c).cast("string")
+    value = F.when(text.rlike(_NUMBER), F.trim(text).try_cast("double"))
+    value = F.when(F.abs(value) < float("inf"), value)
+    return value if dtype == "double" else value.try_cast(dtype)
+
+
 def parse_currency(c: Column | str) -> Column:
     """Money written as text ('$8.75 ') to a double; other text becomes NULL."""
-    text = F.replace(col_of(c), F.lit("$"), F.lit(""))
-    return trim_space(text).try_cast("double")
+    return parse_number(trim_space(F.replace(col_of(c), F.lit("$"), F.lit(""))))
 
 
 def trim_space(c: Column | str) -> Column:
@@ -57,7 +73,7 @@ def parse_timestamp(c: Column | str) -> Column:
 
 def to_int_lenient(c: Column | str) -> Column:
     """Integer from numeric text: '1.0' gives 1, '1.9' truncates to 1, junk gives NULL."""
-    return col_of(c).try_cast("double").try_cast("int")
+    return parse_number(c, "int")
 
 
 def yes_no_flag(c: Column | str) -> Column:

@@ -8,6 +8,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cleanlens.functions.scalars import INTEGER_TYPES, parse_number
+
 from cleanlens.functions.scalars import col_of
 
 
@@ -80,14 +82,14 @@ def merge_case_variants(df: DataFrame, name: str) -> DataFrame:
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str], lenient_ints: bool = True) -> DataFrame:
-    """Cast columns with ``try_cast``; integer targets go through double so '1.0' gives 1."""
+    """Cast columns tolerantly; text that is not a plain number gives NULL, and '1.0' gives the integer 1."""
     out = {}
     for name, dtype in types.items():
         if name not in df.columns:
             continue
         c = F.col(name)
-        if lenient_ints and dtype in ("int", "bigint", "smallint", "tinyint", "long", "integer"):
-            out[name] = c.try_cast("double").try_cast(dtype)
+        if dtype in ("double", "float") or lenient_ints and dtype in INTEGER_TYPES:
+            out[name] = parse_number(c, dtype)
         else:
             out[name] = c.try_cast(dtype)
     return df.withColumns(out)

@@ -112,32 +112,24 @@ def describe_columns(
         percentiles.append(0.5)
         names.append("p50")
     probs = F.array(*[F.lit(float(p)) for p in percentiles])
-    exprs = []
-    for i, c in enumerate(cols):
-        x = _q(c).cast("double")
-        quantiles = F.percentile(x, probs) if accuracy is None else F.percentile_approx(x, probs, accuracy)
-        exprs += [
-            F.count(x).alias(f"__c{i}"),
-            F.avg(x).alias(f"__m{i}"),
-            F.stddev_samp(x).alias(f"__s{i}"),
-            F.min(x).alias(f"__lo{i}"),
-            F.max(x).alias(f"__hi{i}"),
-            quantiles.alias(f"__p{i}"),
-        ]
-    agg = df.agg(*exprs)
-    structs = []
-    for i, c in enumerate(cols):
-        fields = [
-            F.lit(c).alias("column_name"),
-            F.col(f"__c{i}").alias("count"),
-            F.col(f"__m{i}").alias("mean"),
-            F.col(f"__s{i}").alias("std"),
-            F.col(f"__lo{i}").alias("min"),
-        ]
-        fields += [F.col(f"__p{i}")[j].alias(n) for j, n in enumerate(names)]
-        fields.append(F.col(f"__hi{i}").alias("max"))
-        structs.append(F.struct(*fields))
-    return _rows_of(agg, structs)
+    entries = [F.struct(F.lit(i).alias("__i"), _q(c).cast("double").alias("__x")) for i, c in enumerate(cols)]
+    values = df.select(F.inline(F.array(*entries)))
+    x = F.col("__x")
+    measures = [F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max")]
+    if accuracy is None:
+        summary = values.groupBy("__i").agg(*measures)
+        # Rows are counted per value first, so a percentile meets each distinct value once.
+        counted = values.filter(x.isNotNull()).groupBy("__i", "__x").agg(F.count(F.lit(1)).alias("__n"))
+        quantiles = counted.groupBy("__i").agg(F.percentile(x, probs, F.col("__n")).alias("__p"))
+        summary = summary.join(quantiles, "__i", "left")
+    else:
+        summary = values.groupBy("__i").agg(*measures, F.percentile_approx(x, probs, accuracy).alias("__p"))
+    # An empty table still has a row per column.
+    listed = df.sparkSession.createDataFrame(list(enumerate(cols)), "__i int, column_name string")
+    out = listed.join(summary, "__i", "left").withColumn("count", F.coalesce("count", F.lit(0).cast("long")))
+    return out.select(
+        "column_name", "count", "mean", "std", "min", *[F.col("__p")[j].alias(n) for j, n in enumerate(names)], "max"
+    )
 
 
 def range_profile(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -178,10 +170,12 @@ def value_counts(df: DataFrame, col: str, dropna: bool = True, count_name: str =
 
 def box_stats(df: DataFrame, col: str, by: str, whisker: float = 1.5) -> DataFrame:
     """Per group: rows, exact quartiles, whiskers within ``whisker`` * IQR, outlier count."""
-    x = _q(col).cast("double")
-    quartiles = df.groupBy(_q(by)).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"),
+    # One row per group and value, so that a group with most of the rows is no burden to one task.
+    counted = df.groupBy(_q(by), _q(col).cast("double").alias("__x")).agg(F.count(F.lit(1)).alias("__n"))
+    x, n = F.col("__x"), F.col("__n")
+    quartiles = counted.groupBy(_q(by)).agg(
+        F.sum(n).alias("trips"),
+        F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), n).alias("__q"),
     ).select(
         by,
         "trips",
@@ -196,7 +190,7 @@ def box_stats(df: DataFrame, col: str, by: str, whisker: float = 1.5) -> DataFra
     )
     # NULL-safe: a NULL group is a group too.
     joined = (
-        df.select(_q(by), x.alias("__x"))
+        counted
         .join(fences, F.col(by).eqNullSafe(F.col("__key")), "inner")
         .drop("__key")
     )
@@ -206,7 +200,7 @@ def box_stats(df: DataFrame, col: str, by: str, whisker: float = 1.5) -> DataFra
     tails = joined.groupBy(by).agg(
         F.min(F.when(F.col("__x") >= F.col("__lo"), F.col("__x"))).alias("lower_whisker"),
         F.max(F.when(F.col("__x") <= F.col("__hi"), F.col("__x"))).alias("upper_whisker"),
-        F.count_if((F.col("__x") < F.col("__lo")) | (F.col("__x") > F.col("__hi"))).alias("outliers"),
+        F.coalesce(F.sum(F.when((x < F.col("__lo")) | (x > F.col("__hi")), n)), F.lit(0)).alias("outliers"),
     )
     tails = tails.withColumnRenamed(by, "__key")
     return quartiles.join(tails, F.col(by).eqNullSafe(F.col("__key")), "left").drop("__key")

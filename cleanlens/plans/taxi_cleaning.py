@@ -2,9 +2,9 @@
 
 Each statistic is taken on the table as it stands at its step: exact,
 interpolated medians and modes that ignore NULLs and pick the smallest value on
-ties. The statistics are gathered in three aggregate passes and applied as
-literals, so the final plan is a single scan with narrow projections, one join
-to a per-payment-type median table (one row per payment type) and filters:
+ties. The statistics of the whole table are applied as literals, and the medians
+per payment type are joined as a table with one row per type, so the final plan
+reads the trips once:
 
 1. trim names; drop ``unnamed*``, ``store_and_fwd_flag`` and ``pickup_hour``;
    merge case variants of the airport fee; lowercase all names;
@@ -158,9 +158,6 @@ def _first_pass_exprs() -> dict[str, Column]:
     }
 
 
-# Above this many payment types the per-type medians are joined back as a
-# table instead of being applied as a literal map.
-MAX_LITERAL_GROUPS = 10_000
 # Columns the step-8 rules read; when none of them needs a median fill the
 # rules do not depend on the second pass and its statistics can be taken
 # together with the mode of the positive payment types that survive them.
@@ -189,18 +186,6 @@ def clean_trips(raw: DataFrame, per: str | None = None) -> DataFrame:
     return _clean_per(df, [c for c in others if nulls[f"nulls_{c}"]], per)
 
 
-def _group_lookup(key: Column, key_type: str, groups: list[tuple]) -> Column:
-    """The median of the key's group from a literal map (the NULL key handled apart)."""
-    pairs, null_value = [], None
-    for k, v in groups:
-        if k is None:
-            null_value = v
-        else:
-            pairs += [F.lit(k).cast(key_type), F.lit(v).cast("double")]
-    found = F.try_element_at(F.create_map(*pairs), key) if pairs else F.lit(None).cast("double")
-    return F.when(key.isNull(), F.lit(null_value).cast("double")).otherwise(found)
-
-
 def _clean_whole(df: DataFrame, others: list[str], null_counts: dict[str, Column]) -> DataFrame:
     pay = F.col("payment_type")
     rolled = df.rollup("payment_type").agg(
@@ -208,19 +193,16 @@ def _clean_whole(df: DataFrame, others: list[str], null_counts: dict[str, Column
         F.median("congestion_surcharge").alias("__cs_group"),
         *[e.alias(k) for k, e in {**_first_pass_exprs(), **null_counts}.items()],
     )
-    rows = rolled.limit(MAX_LITERAL_GROUPS + 2).collect()
-    overall = [r.asDict() for r in rows if r["__overall"] == 1]
+    # A few rows: kept, so that the later passes do not take the medians again.
+    rolled = rolled.persist()
+    overall = rolled.filter("__overall = 1").first()
     # An empty input has no rollup rows at all: every statistic is NULL.
-    first = overall[0] if overall else {**{k: None for k in _first_pass_exprs()}, **{k: 0 for k in null_counts}}
+    first = overall.asDict() if overall else {**{k: None for k in _first_pass_exprs()}, **{k: 0 for k in null_counts}}
     needs_median = [c for c in others if first[f"nulls_{c}"]]
     df = _repair_counts(df, F.lit(first["pc_fill"]), F.lit(first["rc_mode"]))
-    if len(rows) > MAX_LITERAL_GROUPS + 1:
-        df = _fill_group_median(df, [])
-    else:
-        groups = [(r["payment_type"], r["__cs_group"]) for r in rows if r["__overall"] == 0]
-        key_type = df.schema["payment_type"].dataType.simpleString()
-        cs = F.coalesce(F.col("congestion_surcharge"), _group_lookup(pay, key_type, groups))
-        df = df.withColumn("congestion_surcharge", cs)
+    medians = rolled.filter("__overall = 0").select("payment_type", "__cs_group")
+    df = _join_stats(df, medians, ["payment_type"])
+    df = df.withColumn("congestion_surcharge", F.coalesce("congestion_surcharge", "__cs_group")).drop("__cs_group")
 
     pay_filled = F.coalesce(pay, F.lit(first["pay_mode"]))
     second_exprs = {"cs": F.median("congestion_surcharge"), **{c: F.median(c) for c in needs_median}}

@@ -33,16 +33,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep state write below it, never to a
-    machine-local temporary folder.
+    machine-local temporary folder. Where it is unset, a folder in the SQL
+    warehouse serves, which driver and executors share as well.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach before running jobs that keep state"
-        )
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cleanlens.functions.scalars import INTEGER_TYPES, parse_number
+
 log = logging.getLogger(__name__)
 
 # Text tokens that stand for a missing value in delimited files.
@@ -42,12 +44,20 @@ def text_format_of(path: str) -> str | None:
     return None
 
 
-def read_csv_strings(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Headed CSV with every column read as a string (no inference pass)."""
+def read_csv_strings(spark: SparkSession, path: str, sep: str = ",", multiline: bool = True) -> DataFrame:
+    """Headed CSV with every column read as a string (no inference pass).
+
+    Quoted fields may hold separators, doubled quotes and line breaks. A file that
+    may hold line breaks is read by one task; pass ``multiline=False`` for large
+    files without them, which are then split.
+    """
     return (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("inferSchema", False)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("multiLine", multiline)
         .csv(path)
     )
 
@@ -87,12 +97,8 @@ def type_text_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     out = {}
     for name, dtype in types.items():
         c = F.col(name)
-        if dtype in ("int", "integer", "bigint", "long", "smallint", "tinyint"):
-            out[name] = c.try_cast("double").try_cast(dtype)
-        elif dtype in ("double", "float"):
-            # 'NaN' text would parse to NaN, which sorts above every number and
-            # poisons max and avg; treat it as missing.
-            out[name] = F.nanvl(c.try_cast(dtype), F.lit(None).cast(dtype))
+        if dtype in (*INTEGER_TYPES, "double", "float"):
+            out[name] = parse_number(c, dtype)
         else:
             out[name] = c.try_cast(dtype)
     return df.withColumns(out)
@@ -166,14 +172,16 @@ def read_monthly_files(
     folder: str,
     pattern: str = "*.parquet",
     file_column: str = "source_file",
+    zero_filled: Iterable[str] = ("airport_fee",),
 ) -> MonthlyFiles:
     """Combine monthly Parquet files whose columns drift between files.
 
     Each match of ``pattern`` is a Parquet file or a folder written as one
     dataset. Inputs are grouped by schema and each group is read with one
     scan. Column names are matched case-blind; when several spellings of one
-    name occur across inputs, the spellings are merged and a missing value
-    becomes 0 (the inputs disagree on which spelling carries the charge).
+    name occur across inputs, the spellings are merged and keep their NULLs.
+    Only in the columns ``zero_filled`` names does a missing value then become 0
+    (there the inputs disagree on which spelling carries the charge).
     Numeric types are widened by ``unionByName``. An input whose footer
     cannot be read is reported in ``skipped`` and left out. The name of the
     file or folder each row came from is kept in ``file_column``.
@@ -228,7 +236,7 @@ def read_monthly_files(
     merged = {
         canonical[low]: F.coalesce(F.col(canonical[low]), F.lit(0))
         for low, names in spellings.items()
-        if len(names) > 1
+        if len(names) > 1 and low in zero_filled
     }
     if merged:
         combined = combined.withColumns(merged)

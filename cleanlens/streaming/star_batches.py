@@ -9,6 +9,10 @@ after a stop adds no duplicate facts or dimension rows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,23 +36,28 @@ def read_star_table(spark: SparkSession, star_dir: str, name: str) -> DataFrame:
 def merge_survey_batch(spark: SparkSession, raw_batch: DataFrame, star_dir: str, batch: str) -> None:
     """Clean one raw survey batch and merge it into the star tables below ``star_dir``.
 
-    New natural keys are found with an anti join against the dimension rows
-    written by other batches; the batch's facts replace its own fact folder.
+    New natural keys are found with an anti join on the key columns, NULL-safe,
+    against the dimension rows written by other batches, so ``check_star`` also
+    sees two keys of different batches that share an id. The batch's facts
+    replace its own fact folder.
     """
     root = star_dir.rstrip("/")
-    clean = clean_survey(raw_batch)
+    clean = clean_survey(raw_batch).persist(StorageLevel.MEMORY_AND_DISK)  # read by all four writes
     for name, (cols, id_col) in STAR_DIMENSIONS.items():
         path = f"{root}/{name}"
         keys = build_dimension(clean, cols, id_col)
         if _exists(spark, path):
             others = spark.read.parquet(path).filter(F.col(BATCH_COLUMN) != batch).drop(BATCH_COLUMN)
-            keys = keys.join(others.select(id_col), id_col, "left_anti")
+            known = others.select(*[F.col(c).alias(f"__{c}") for c in cols])
+            same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in cols])
+            keys = keys.join(known, same, "left_anti")
         keys.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch}")
     fact = clean.select(
         *[natural_key_id(cols).alias(id_col) for cols, id_col in STAR_DIMENSIONS.values()],
         *[F.col(m) for m in FACT_MEASURES],
     )
     fact.write.mode("overwrite").parquet(f"{root}/fact_adoption/{BATCH_COLUMN}={batch}")
+    clean.unpersist()
 
 
 def check_star(spark: SparkSession, star_dir: str) -> None:

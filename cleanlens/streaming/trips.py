@@ -22,13 +22,19 @@ from cleanlens.plans.taxi_cleaning import CLEAN_COLUMNS, clean_trips
 BATCH_COLUMN = "batch_id"
 
 
-def trip_stream(spark: SparkSession, source: str, schema: T.StructType | str, files_per_batch: int = 1) -> DataFrame:
-    """Trip files below ``source`` (a folder or glob) as a streaming DataFrame."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+def trip_stream(
+    spark: SparkSession, source: str, schema: T.StructType | str, files_per_batch: int | None = None, bytes_per_batch: int = 4 << 30
+) -> DataFrame:
+    """Trip files below ``source`` (a folder or glob) as a streaming DataFrame.
+
+    Batches are limited by bytes, or by a number of files if one is given.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    else:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source)
 
 
 def _lower_names(df: DataFrame) -> DataFrame:
@@ -131,29 +137,37 @@ def read_hourly_counts(spark: SparkSession, result_dir: str) -> DataFrame:
 
 
 def start_incremental_clean(
-    stream: DataFrame, clean_dir: str, checkpoint_dir: str, available_now: bool = True
+    stream: DataFrame, clean_dir: str, raw_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Clean each newly arriving monthly file on its own and add it to the cleaned table.
+    """Clean the months that new trip files belong to and put them into the cleaned table.
 
-    Statistics are taken within each source_file, so a batch may hold any
-    number of whole monthly files. Earlier months are never re-cleaned: every
-    month is written to its own ``source_file=...`` partition, replaced if the
-    same file is replayed.
+    Statistics are taken within each source_file. A month may arrive in several
+    files and batches: its raw rows are kept below ``raw_dir``, and each batch
+    cleans again only the months it touches, from all rows they have so far. Every
+    month is its own ``source_file=...`` partition, which is replaced as a whole,
+    so a replayed batch changes nothing.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The statistics passes and the write all read the batch once each.
-        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        spark = batch.sparkSession
+        _write_batch(batch, raw_dir, batch_id)
+        arrived = spark.read.schema(batch.schema).parquet(f"{raw_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        months = arrived.select(F.col("source_file").alias("__month")).distinct()
+        # Folders of later batches exist only if this batch is a replay; their rows come with their own batch.
+        kept = spark.read.schema(batch.schema.add(BATCH_COLUMN, "long")).parquet(raw_dir)
+        kept = kept.filter(F.col(BATCH_COLUMN) <= batch_id).drop(BATCH_COLUMN)
+        touched = kept.join(months, F.col("source_file").eqNullSafe(F.col("__month")), "left_semi")
+        touched = touched.persist(StorageLevel.MEMORY_AND_DISK)  # read by the statistics passes and the write
         try:
             (
-                clean_trips(kept, per="source_file")
+                clean_trips(touched, per="source_file")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("source_file")
                 .parquet(clean_dir)
             )
         finally:
-            kept.unpersist()
+            touched.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

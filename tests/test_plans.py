@@ -102,7 +102,10 @@ def test_window_check_catches_a_window_over_raw_rows(spark):
     assert windows and not all(_bounded(c) for c in windows[0][1])
 
 
-def test_trip_cleaning_is_one_scan_without_shuffles(spark):
+def test_trip_cleaning_reads_trips_once_without_shuffling_them(spark):
     for which in ("sf0.01", "odd"):
         plan = plan_of(taxi.clean_job(spark, f"{data_root()}/{which}")).split("\n\n")[0]
-        assert plan.count("Scan parquet") == 1 and "Exchange" not in plan and "Join" not in plan, plan
+        # The kept medians per payment type are the one table that is joined.
+        before, _, after = plan.partition("BroadcastExchange")
+        assert before.count("Scan parquet") == 1 and "Exchange" not in before and before.count("Join") == 1, plan
+        assert "InMemoryTableScan" in after, plan

@@ -104,7 +104,7 @@ def test_hourly_counts_match_batch(spark, raw, scratch_dir):
 def test_incremental_clean_cleans_each_month_alone(spark, raw, scratch_dir, per_batch):
     files = _stage(raw, scratch_dir)
     stream = trips.trip_stream(spark, files, raw.schema, files_per_batch=per_batch)
-    trips.run_to_end(trips.start_incremental_clean(stream, f"{scratch_dir}/clean", f"{scratch_dir}/ckpt"))
+    trips.run_to_end(trips.start_incremental_clean(stream, f"{scratch_dir}/clean", f"{scratch_dir}/raw", f"{scratch_dir}/ckpt"))
     table = trips.read_clean_table(spark, f"{scratch_dir}/clean")
     for m in MONTHS:
         want = _multiset(clean_trips(raw.filter(F.col("source_file") == m)))
@@ -127,3 +127,28 @@ def test_star_batches_equal_full_build_and_replay_safely(spark, scratch_dir):
     assert _multiset(star_batches.read_star_table(spark, root, "fact_adoption")) == _multiset(full["fact_adoption"])
     for name in ("dim_company", "dim_time", "dim_genai_tool"):
         assert _multiset(star_batches.read_star_table(spark, root, name)) == _multiset(full[name])
+
+
+def test_a_month_in_several_files_and_batches_is_cleaned_as_a_whole(spark, raw, scratch_dir):
+    month = raw.filter(F.col("source_file") == MONTHS[0])
+    parts = month.randomSplit([0.5, 0.3, 0.2], seed=1)
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{scratch_dir}/files/p{i}")
+        if i == 1:  # the stream stops here and goes on when the last part has arrived
+            _clean_all(spark, raw.schema, scratch_dir)
+    _clean_all(spark, raw.schema, scratch_dir)
+    assert _multiset(trips.read_clean_table(spark, f"{scratch_dir}/clean")) == _multiset(clean_trips(month))
+
+
+def _clean_all(spark, schema, root):
+    stream = trips.trip_stream(spark, f"{root}/files/*", schema, files_per_batch=1)
+    trips.run_to_end(trips.start_incremental_clean(stream, f"{root}/clean", f"{root}/raw", f"{root}/ckpt"))
+
+
+def test_two_keys_with_one_id_in_different_batches_are_reported(spark, scratch_dir, monkeypatch):
+    survey = spark.read.parquet(f"{data_root()}/odd/tool_adoption.parquet").filter("adoption_year is not null")
+    monkeypatch.setattr("cleanlens.operators.star.natural_key_id", lambda cols: F.lit(1).cast("long"))
+    for year in (2022, 2023):
+        star_batches.merge_survey_batch(spark, survey.filter(F.col("adoption_year") == year), f"{scratch_dir}/star", str(year))
+    with pytest.raises(ValueError, match="shared by several natural keys"):
+        star_batches.check_star(spark, f"{scratch_dir}/star")
