@@ -13,7 +13,7 @@ import random
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanlens.llm.common import read_table, staged
+from cleanlens.llm.common import growing, read_table, staged
 from cleanlens.llm.components import connected_components
 
 WIDTH = 10  # characters per shingle; shorter lines are never duplicates
@@ -50,10 +50,10 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     keys = F.array(*[F.xxhash64(F.lit(k), *[f"m{i}" for i in band]) for k, band in enumerate(BANDS)])
     banded = staged(line_signatures(lines), "signatures").select(F.explode(keys).alias("band"), "id")
     heads = banded.groupBy("band").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head != last")
-    pairs = banded.join(heads.select("band", "head"), "band").where("id != head").select("head", "id").distinct()
+    pairs = banded.join(growing(heads.select("band", "head")), "band").where("id != head").select("head", "id").distinct()
     pairs = staged(pairs, "pairs")
     ids = pairs.select(F.explode(F.array("head", "id")).alias("id")).distinct()
-    texts = staged(lines.join(ids, "id", "left_semi").dropDuplicates(["id"]), "lines")
+    texts = staged(lines.join(growing(ids), "id", "left_semi").dropDuplicates(["id"]), "lines")
     both = pairs.join(texts.withColumnRenamed("line", "other"), "id")
     both = both.join(texts.select(F.col("id").alias("head"), "line"), "head")
     sets = both.select("head", "id", shingle_hashes(F.col("line")).alias("x"), shingle_hashes(F.col("other")).alias("y"))
@@ -88,7 +88,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Data
     Texts that lose nothing stay as they are; a text that loses every line is empty.
     """
     dropped = repeated_lines(docs, similarity).select(F.col("doc_id").alias("__doc"), F.col("dropped").alias("__dropped"))
-    joined = docs.join(dropped, F.col("doc_id") == F.col("__doc"), "left")
+    joined = docs.join(growing(dropped), F.col("doc_id") == F.col("__doc"), "left")
     rest = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("__dropped", at))
     text = F.when(F.col("__dropped").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
     return joined.withColumn("text", text).select(*docs.columns)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cleanlens.llm.common import read_table, staged, word_count
+from cleanlens.llm.common import growing, read_table, staged, word_count
 
 WEIGHTS = (1, 2, 3)  # of the sources by name, repeating
 MOST_PASSES = 3  # a document is used so many times at most
@@ -78,7 +78,7 @@ def mix_documents(docs: DataFrame, share: float = 1.0, seed: int = 11) -> DataFr
     Rows that share an id are used equally often.
     """
     plan = mixing_plan(docs, share, seed).where("times > 0").groupBy(F.col("doc_id").alias("__doc")).agg(F.max("times").alias("__times"))
-    used = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("__doc")))
+    used = docs.join(growing(plan), F.col("doc_id").eqNullSafe(F.col("__doc")))
     return used.withColumn("__use", F.explode(F.sequence(F.lit(1), "__times"))).select(*docs.columns)
 
 

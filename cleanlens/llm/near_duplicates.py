@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cleanlens.llm.common import map_texts, read_table, staged
+from cleanlens.llm.common import growing, map_texts, read_table, staged
 from cleanlens.llm.components import connected_components
 
 WORDS = 5  # words per shingle
@@ -219,14 +219,14 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     banded = first.select(F.explode("bands").alias("band"), "id", F.col("n_shingles").alias("size"))
     heads = banded.groupBy("band").agg(F.min(F.struct("id", "size")).alias("head"), F.count("*").alias("members"))
     heads = heads.where("members > 1")
-    members = staged(banded.join(heads, "band"), "buckets")
+    members = staged(banded.join(growing(heads), "band"), "buckets")
 
     near = lambda x, y: F.least(x, y) * 100 >= F.greatest(x, y) * percent  # no link is possible between other sizes
     stars = members.where(F.col("id") != F.col("head.id")).where(near(F.col("size"), F.col("head.size")))
     stars = staged(stars.select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct(), "candidates")
     wanted = members.select("id").distinct()
     numbered = nodes.select(F.xxhash64("digest").alias("id"), F.col("id").alias("doc_id")).join(wanted, "id", "left_semi")
-    texts = docs.select("doc_id", "text").join(numbered, "doc_id")
+    texts = docs.select("doc_id", "text").join(growing(numbered), "doc_id")
     texts = staged(texts.select("id", "text"), "texts")
     links = staged(confirm(stars, texts, words, percent), "links")
 

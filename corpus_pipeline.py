@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanlens.llm.bpe import encode_documents, tokenizer_definition
-from cleanlens.llm.common import read_table, staged
+from cleanlens.llm.common import growing, read_table, staged
 from cleanlens.llm.lines import drop_repeated_lines
 from cleanlens.llm.mixing import mix_documents
 from cleanlens.llm.near_duplicates import near_duplicates
@@ -32,7 +32,7 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates, and all others."""
     dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(growing(dropped), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
