@@ -31,7 +31,7 @@ SEPARATORS = regex.compile("[\\x1c-\\x1f]")
 # How the vocabulary splits a chunk before merging.
 PIECE = regex.compile(f"'s|'t|'re|'ve|'m|'ll|'d|\\p{{L}}+|\\p{{N}}|[^{SPACES}\\p{{L}}\\p{{N}}]+")
 WORD_END = "</w>"
-MAX_REMEMBERED = 500_000  # chunks kept between batches; then the memory is emptied, which changes no result
+MAX_REMEMBERED = 300_000  # chunks kept between batches; then the memory is emptied, which changes no result
 
 
 def byte_symbols() -> list[str]:

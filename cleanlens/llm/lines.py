@@ -56,10 +56,13 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     texts = staged(lines.join(growing(ids), "id", "left_semi").dropDuplicates(["id"]), "lines")
     both = pairs.join(texts.withColumnRenamed("line", "other"), "id")
     both = both.join(texts.select(F.col("id").alias("head"), "line"), "head")
-    sets = both.select("head", "id", shingle_hashes(F.col("line")).alias("x"), shingle_hashes(F.col("other")).alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    sets = sets.select("head", "id", common.alias("common"), (F.size("x") + F.size("y")).alias("both"))
-    return sets.where(F.col("common") >= similarity * (F.col("both") - F.col("common"))).select(F.col("head").alias("a"), F.col("id").alias("b"))
+    sets = F.array(F.struct(shingle_hashes(F.col("line")).alias("x"), shingle_hashes(F.col("other")).alias("y")))
+    part = round(100 * similarity)
+
+    def close(s: Column) -> Column:  # common / (all - common) >= similarity, with each set made once
+        return F.size(F.array_intersect(s["x"], s["y"])) * (100 + part) >= (F.size(s["x"]) + F.size(s["y"])) * part
+
+    return both.where(F.exists(sets, close)).select(F.col("head").alias("a"), F.col("id").alias("b"))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -27,7 +27,7 @@ WORDS = 5  # words per shingle
 PERCENT = 80  # least Jaccard similarity of a link
 BINS, BAND = 256, 7  # at a similarity of 0.8 all 36 bands differ for one pair in five thousand
 FIRST_THROWS = 1_900  # shingles times rounds thrown at first; enough to fill all bins most of the time
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 400_000
 BLOCK = 200  # texts in one block when a group is compared in full
 
 BIN_STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(56)

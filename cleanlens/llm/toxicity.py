@@ -21,8 +21,8 @@ from cleanlens.llm.common import id_bucket, map_texts, read_table
 BUCKETS = 1 << 17
 GRAMS = (3, 4, 5)
 WINDOW = 2  # words averaged together
-MAX_PER_CLASS = 1_500  # labelled texts of each class the model is fitted on
-MAX_REMEMBERED = 1_000_000
+MAX_PER_CLASS = 1_000  # labelled texts of each class the model is fitted on
+MAX_REMEMBERED = 400_000
 THRESHOLD = 0.3
 FOLDS, HELD_OUT = 4, 2
 
