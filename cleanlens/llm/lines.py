@@ -27,9 +27,12 @@ BANDS = [(0, 1, 2), (3, 4, 5), (6, 7, 8), (9, 10, 11), (0, 3, 6), (1, 4, 9), (2,
 def shingle_hashes(line: Column) -> Column:
     """Distinct hashes of all shingles of a line."""
     # Two bytes per character make every shingle a fixed slice.
-    data = F.encode(line, "UTF-16BE")
-    starts = F.sequence(F.lit(1), F.octet_length(data) - 2 * WIDTH + 1, F.lit(2))
-    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.substring(data, at, F.lit(2 * WIDTH)))))
+    def slices(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.octet_length(data) - 2 * WIDTH + 1, F.lit(2))
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(data, at, F.lit(2 * WIDTH))))
+
+    # The outer transform encodes the line once, not once per shingle.
+    return F.array_distinct(F.flatten(F.transform(F.array(F.encode(line, "UTF-16BE")), slices)))
 
 
 def line_signatures(lines: DataFrame) -> DataFrame:
