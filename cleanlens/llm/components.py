@@ -19,9 +19,9 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     a NULL end are ignored; an empty table gives an empty result.
     """
     ends = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a is not null and b is not null")
+    ends = staged(ends.distinct(), "links")  # what finds the links may be costly: it runs once
     nodes = ends.select(F.explode(F.array("a", "b")).alias("id")).distinct().select("id", F.col("id").alias("node"))
-    ends = ends.where("a != b").distinct()
-    left, turn = staged(ends, "links"), 0
+    left, turn = ends.where("a != b"), 0
     nodes = staged(nodes, "nodes")
     while not left.isEmpty():
         turn += 1
