@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanlens.functions.scalars import label_by_rules, normalise_text, truncate_text
+from cleanlens.functions.scalars import label_by_rules, normalise_text, trim_space, truncate_text
 from cleanlens.operators.columns import snake_name, standardise_columns
 from cleanlens.operators.profiling import null_profile
 from cleanlens.operators.star import assert_unique_ids, build_star
@@ -138,6 +138,40 @@ def sentiment_text(typed: DataFrame) -> DataFrame:
     return typed.withColumn("employee_sentiment", normalise_text("employee_sentiment"))
 
 
+def tool_retention(typed: DataFrame) -> DataFrame:
+    """Per tool and year: companies using it, and how many stayed, joined or left since the year before.
+
+    Every use also counts as "used the year before" in the following year, so one
+    aggregation per company answers both questions and no join is needed.
+    """
+    company = F.lower(trim_space("company_name")).alias("company")
+    uses = typed.select("genai_tool", company, "adoption_year").dropna()
+    year = F.col("adoption_year")
+    seen = F.array(
+        F.struct(year.alias("adoption_year"), F.lit(1).alias("now"), F.lit(0).alias("before")),
+        F.struct((year + 1).alias("adoption_year"), F.lit(0).alias("now"), F.lit(1).alias("before")),
+    )
+    per_company = (
+        uses.select("genai_tool", "company", F.inline(seen))
+        .groupBy("genai_tool", "adoption_year", "company")
+        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    )
+    counts = per_company.groupBy("genai_tool", "adoption_year").agg(
+        F.sum("now").alias("companies"),
+        F.sum(F.col("now") * F.col("before")).alias("retained"),
+        F.sum("before").alias("__before"),
+    )
+    return counts.where("companies > 0").select(
+        "genai_tool",
+        "adoption_year",
+        "companies",
+        "retained",
+        (F.col("companies") - F.col("retained")).alias("gained"),
+        (F.col("__before") - F.col("retained")).alias("lost"),
+        F.try_divide(F.col("retained").cast("double"), "__before").alias("retention_rate"),
+    )
+
+
 def yearly_summary(typed: DataFrame) -> DataFrame:
     """Per year: distinct companies, mean training hours and the tool with the most rows.
 
@@ -265,6 +299,10 @@ def yearly_summary_job(spark, tables_dir):
     return yearly_summary(type_survey(_raw(spark, tables_dir)))
 
 
+def tool_retention_job(spark, tables_dir):
+    return tool_retention(type_survey(_raw(spark, tables_dir)))
+
+
 def clean_job(spark, tables_dir):
     return clean_survey(_raw(spark, tables_dir))
 
@@ -334,6 +372,19 @@ FROM (SELECT adoption_year, CAST(COUNT(DISTINCT company_name) AS BIGINT) AS numb
 LEFT JOIN tools tl ON tl.adoption_year IS NOT DISTINCT FROM s.adoption_year AND tl.rn = 1
 """
 
+ADOPTION_TOOL_RETENTION_SQL = _TYPED + """
+, u AS (SELECT DISTINCT genai_tool, adoption_year, lower(trim(company_name, E' \\t\\n\\r\\f\\v')) AS company FROM t
+        WHERE genai_tool IS NOT NULL AND adoption_year IS NOT NULL AND company_name IS NOT NULL),
+years AS (SELECT genai_tool, adoption_year, CAST(COUNT(*) AS BIGINT) AS companies FROM u GROUP BY 1, 2),
+stayed AS (SELECT a.genai_tool, a.adoption_year, CAST(COUNT(*) AS BIGINT) AS n
+           FROM u a JOIN u b ON a.genai_tool = b.genai_tool AND a.company = b.company AND b.adoption_year = a.adoption_year - 1
+           GROUP BY 1, 2)
+SELECT y.genai_tool, y.adoption_year, y.companies, COALESCE(s.n, 0) AS retained, y.companies - COALESCE(s.n, 0) AS gained,
+       COALESCE(p.companies, 0) - COALESCE(s.n, 0) AS lost, COALESCE(s.n, 0) / p.companies AS retention_rate
+FROM years y LEFT JOIN stayed s ON s.genai_tool = y.genai_tool AND s.adoption_year = y.adoption_year
+LEFT JOIN years p ON p.genai_tool = y.genai_tool AND p.adoption_year = y.adoption_year - 1
+"""
+
 ADOPTION_CLEAN_SQL = _TYPED + f"""
 SELECT COALESCE(company_name, 'Unknown') AS company_name, COALESCE(industry, 'Unknown') AS industry,
        COALESCE(country, 'Unknown') AS country, COALESCE(genai_tool, 'Unknown') AS genai_tool,

@@ -114,6 +114,20 @@ def route_delays(flights: DataFrame) -> DataFrame:
     )
 
 
+def monthly_punctuality(flights: DataFrame, late_minutes: float = 15) -> DataFrame:
+    """On-time share per airline and month among flights with a recorded arrival delay.
+
+    Early arrivals are on time; flights without a date form a group with a NULL month.
+    """
+    month = F.trunc("FL_DATE", "month").alias("month")
+    on_time = F.count_if(F.col("ARR_DELAY") <= late_minutes)
+    return flights.where(F.col("ARR_DELAY").isNotNull()).groupBy("AIRLINE", month).agg(
+        F.count(F.lit(1)).alias("flights_with_arr_delay"),
+        on_time.alias("on_time"),
+        (on_time / F.count(F.lit(1))).alias("on_time_share"),
+    )
+
+
 def flights_report(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """Loads and types once (checkpointed to the shared folder), then answers five questions."""
     from cleanlens.session import shared_dir
@@ -165,6 +179,10 @@ def route_delays_job(spark, tables_dir):
     return route_delays(_flights(spark, tables_dir))
 
 
+def monthly_punctuality_job(spark, tables_dir):
+    return monthly_punctuality(_flights(spark, tables_dir))
+
+
 def delay_describe_job(spark, tables_dir):
     return delay_describe(_flights(spark, tables_dir))
 
@@ -218,3 +236,9 @@ SELECT ORIGIN, DEST, CAST(COUNT(*) AS BIGINT) AS flights, AVG(ARR_DELAY) AS avg_
        count_if(DEP_TIME IS NULL) / COUNT(*) AS cancelled_share
 FROM f GROUP BY ORIGIN, DEST
 """
+
+MONTHLY_PUNCTUALITY_SQL = _WITH + """
+SELECT AIRLINE, CAST(date_trunc('month', FL_DATE) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS flights_with_arr_delay,
+       CAST(count_if(ARR_DELAY <= 15) AS BIGINT) AS on_time, count_if(ARR_DELAY <= 15) / COUNT(*) AS on_time_share
+FROM f WHERE ARR_DELAY IS NOT NULL GROUP BY 1, 2
+"""

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cleanlens.functions.scalars import parse_currency
+from cleanlens.functions.scalars import parse_currency, trim_space
 from cleanlens.operators.ranking import top_k
 from cleanlens.sources.files import read_text_or_parquet, table_path
 
@@ -91,6 +92,30 @@ def top_items(lines: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "item_name", "revenue")
 
 
+def bought_together(lines: DataFrame, min_percent: int = 1) -> DataFrame:
+    """Association rules: which single item comes with which others in at least ``min_percent`` % of the orders.
+
+    Returns antecedent (sorted), consequent, orders, support, confidence and lift
+    for each item of each frequent set. Names are compared in lower case without
+    outer white space; orders without a named item don't count.
+    """
+    item = F.lower(trim_space("item_name"))
+    named = lines.select("order_id", item.alias("item")).where("item != ''")
+    baskets = named.groupBy("order_id").agg(F.collect_set("item").alias("items"))
+    total = baskets.count()
+    least = max(1, -(-total * min_percent // 100))
+    # Half an order below the least count: rounding can't shift the limit.
+    model = FPGrowth(minSupport=(least - 0.5) / max(total, 1), minConfidence=0.0).fit(baskets)
+    return model.associationRules.select(
+        F.sort_array("antecedent").alias("antecedent"),
+        F.col("consequent")[0].alias("consequent"),
+        F.round(F.col("support") * total).cast("bigint").alias("orders"),
+        "support",
+        "confidence",
+        "lift",
+    )
+
+
 def avg_basket(lines: DataFrame) -> DataFrame:
     """Mean over orders of the summed quantity, and the number of orders."""
     per_order = lines.groupBy("order_id").agg(F.sum("quantity").alias("__items"))
@@ -133,6 +158,10 @@ def load_job(spark, tables_dir):
     return _lines(spark, tables_dir)
 
 
+def bought_together_job(spark, tables_dir):
+    return bought_together(_lines(spark, tables_dir))
+
+
 def total_revenue_job(spark, tables_dir):
     return total_revenue(_lines(spark, tables_dir))
 

@@ -24,6 +24,7 @@ from cleanlens.functions.scalars import (
     DAY_NAMES,
     bin_values,
     day_order,
+    minutes_between,
     map_codes,
     round_half_even,
     row_sum,
@@ -463,6 +464,37 @@ def trip_duration_distribution(clean: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def cabs_in_use(clean: DataFrame) -> DataFrame:
+    """Per clock hour: the most cabs occupied at one instant, and the occupied time in hours.
+
+    A trip occupies its cab up to, but not at, its dropoff. Trips are cut at full
+    hours; entries and exits are summed per instant before they are put in order,
+    so an hour sorts one row per distinct instant, however many trips it has.
+    """
+    def hour_of(ts: str) -> str:
+        return f"({ts} - make_dt_interval(0, 0, minute({ts}), extract(SECOND FROM {ts})))"
+
+    pickup, dropoff = PICKUP, "tpep_dropoff_datetime"
+    hours = F.expr(f"explode(sequence({hour_of(pickup)}, {hour_of(dropoff)}, INTERVAL 1 HOUR))").alias("hour_start")
+    parts = clean.where(F.col(dropoff) > F.col(pickup)).select(pickup, dropoff, hours)
+    parts = parts.select(
+        "hour_start",
+        F.greatest(pickup, "hour_start").alias("enter"),
+        F.least(F.col(dropoff), F.expr("hour_start + INTERVAL 1 HOUR")).alias("leave"),
+    ).where("leave > enter")
+    minutes = minutes_between("enter", "leave")
+    moves = F.array(
+        F.struct(F.col("enter").alias("at"), F.lit(1).alias("cabs"), minutes.alias("minutes")),
+        F.struct(F.col("leave").alias("at"), F.lit(-1).alias("cabs"), F.lit(0.0).alias("minutes")),
+    )
+    instants = parts.select("hour_start", F.inline(moves)).groupBy("hour_start", "at")
+    instants = instants.agg(F.sum("cabs").alias("cabs"), F.sum("minutes").alias("minutes"))
+    so_far = Window.partitionBy("hour_start").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    return instants.withColumn("cabs", F.sum("cabs").over(so_far)).groupBy("hour_start").agg(
+        F.max("cabs").alias("peak_cabs"), (F.sum("minutes") / 60).alias("cab_hours")
+    )
+
+
 # ------------------------------------------------------------- paid trips
 
 
@@ -619,6 +651,22 @@ def tip_cohorts(paid: DataFrame, low: float = 10, high: float = 25) -> DataFrame
     )
 
 
+def tip_by_payment_and_borough(paid: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and mean tip percentage per payment type and pickup borough.
+
+    Trips are summed up per zone before the zone table is joined. A trip whose
+    zone is unknown or has no borough belongs to the group with a NULL borough.
+    """
+    per_zone = paid.groupBy("payment_type", "pulocationid").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(tip_pct()).alias("__tips")
+    )
+    lookup = _borough_lookup(zones)
+    named = per_zone.join(lookup, per_zone["pulocationid"] == lookup["__loc"], "left")
+    return named.groupBy("payment_type", F.col("__borough").alias("borough")).agg(
+        F.sum("trips").alias("trips"), (F.sum("__tips") / F.sum("trips")).alias("avg_tip_pct")
+    )
+
+
 def fare_per_passenger_mile(paid: DataFrame) -> DataFrame:
     """Mean fare per mile per passenger for each passenger count."""
     return paid.groupBy("passenger_count").agg(
@@ -880,6 +928,14 @@ def trip_duration_distribution_job(spark, d):
     return trip_duration_distribution(_clean(spark, d), _zones(spark, d))
 
 
+def cabs_in_use_job(spark, d):
+    return cabs_in_use(_clean(spark, d))
+
+
+def tip_by_payment_and_borough_job(spark, d):
+    return tip_by_payment_and_borough(_paid(spark, d), _zones(spark, d))
+
+
 def payment_mix_job(spark, d):
     return payment_mix(_clean(spark, d))
 

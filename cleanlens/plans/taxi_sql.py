@@ -382,3 +382,21 @@ SELECT COALESCE(b.borough, 'Unknown') AS pickup_borough,
 FROM clean LEFT JOIN b ON clean.pulocationid = b.loc
 GROUP BY 1, 2
 """
+
+TAXI_TIP_BY_PAYMENT_AND_BOROUGH_SQL = _PAID + f"""b AS (SELECT CAST(LocationID AS INTEGER) AS loc, MIN(borough) AS borough FROM taxi_zones GROUP BY 1)
+SELECT payment_type, b.borough, CAST(COUNT(*) AS BIGINT) AS trips, AVG({_TIP_PCT}) AS avg_tip_pct
+FROM paid LEFT JOIN b ON paid.pulocationid = b.loc
+GROUP BY 1, 2
+"""
+
+# The peak is the largest number of trips that overlap the start of any trip of the hour.
+TAXI_CABS_IN_USE_SQL = _CLEAN + """h AS (
+  SELECT unnest(generate_series(date_trunc('hour', tpep_pickup_datetime), tpep_dropoff_datetime, INTERVAL 1 HOUR)) AS hour_start,
+         tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d FROM clean),
+parts AS (SELECT hour_start, greatest(p, hour_start) AS s, least(d, hour_start + INTERVAL 1 HOUR) AS e FROM h WHERE d > hour_start),
+starts AS (SELECT DISTINCT hour_start, s FROM parts),
+cabs AS (SELECT a.hour_start, a.s, COUNT(*) AS n FROM starts a JOIN parts o ON o.hour_start = a.hour_start AND o.s <= a.s AND o.e > a.s GROUP BY 1, 2)
+SELECT hour_start, CAST(MAX(n) AS BIGINT) AS peak_cabs,
+       (SELECT SUM(epoch_us(e) - epoch_us(s)) / 3600000000.0 FROM parts WHERE parts.hour_start = cabs.hour_start) AS cab_hours
+FROM cabs GROUP BY hour_start
+"""

@@ -13,6 +13,7 @@ CASES = [
     (adoption.sentiment_text_job, adoption.ADOPTION_SENTIMENT_TEXT_SQL),
     (adoption.yearly_summary_job, adoption.ADOPTION_YEARLY_SUMMARY_SQL),
     (adoption.clean_job, adoption.ADOPTION_CLEAN_SQL),
+    (adoption.tool_retention_job, adoption.ADOPTION_TOOL_RETENTION_SQL),
 ]
 
 

@@ -40,3 +40,16 @@ def test_price_parsing_and_exact_names(spark):
     bev = orders.beverage_revenue(lines).collect()
     assert [(r.item_name, r.revenue, r.rank) for r in bev] == [("Izze", 6.78, 1)]
     assert orders.total_revenue(lines).first().total_revenue == pytest.approx(6.78 + 3.39 + 1.0)
+
+
+def test_items_bought_together(spark):
+    baskets = [["Tea", " cake", "TEA"], ["tea", "cake", "jam"], ["tea"], [None, " "], ["jam"]]
+    rows = [(k, item) for k, basket in enumerate(baskets) for item in basket]
+    lines = spark.createDataFrame(rows, "order_id bigint, item_name string")
+    found = {(tuple(r.antecedent), r.consequent): tuple(r)[2:] for r in orders.bought_together(lines, 50).collect()}
+    assert found == {
+        (("tea",), "cake"): (2, 0.5, pytest.approx(2 / 3), pytest.approx(4 / 3)),
+        (("cake",), "tea"): (2, 0.5, 1.0, pytest.approx(4 / 3)),
+    }
+    assert (("cake", "jam"), "tea") in {(tuple(r.antecedent), r.consequent) for r in orders.bought_together(lines).collect()}
+    assert orders.bought_together(lines.limit(0)).count() == 0

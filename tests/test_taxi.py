@@ -66,6 +66,9 @@ ADDED = [
     ("flights", "route_delays_job", "ROUTE_DELAYS_SQL"),
     ("patients", "survival_by_stage_and_treatment_job", "SURVIVAL_BY_STAGE_AND_TREATMENT_SQL"),
     ("taxi", "trip_duration_distribution_job", "TAXI_TRIP_DURATION_DISTRIBUTION_SQL"),
+    ("taxi", "tip_by_payment_and_borough_job", "TAXI_TIP_BY_PAYMENT_AND_BOROUGH_SQL"),
+    ("taxi", "cabs_in_use_job", "TAXI_CABS_IN_USE_SQL"),
+    ("flights", "monthly_punctuality_job", "MONTHLY_PUNCTUALITY_SQL"),
 ]
 
 
