@@ -7,6 +7,8 @@ case; text values keep their case and spaces, so variants count separately.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from cleanlens.functions.scalars import label_by_rules, normalise_text, trim_spa
 from cleanlens.operators.columns import snake_name, standardise_columns
 from cleanlens.operators.profiling import null_profile
 from cleanlens.operators.star import assert_unique_ids, build_star
-from cleanlens.sources.files import read_csv_multiline, table_path, text_format_of
+from cleanlens.session import new_work_dir
+from cleanlens.sources.files import read_csv_multiline, table_path, text_format_of, write_parquet
 
 # Declared schema of the survey file (a multi-line CSV cannot be split, so an
 # inference pass would read it twice on one task).
@@ -252,10 +255,11 @@ def write_star(parts: dict[str, DataFrame], out_dir: str) -> None:
 
 
 def adoption_report(spark: SparkSession, path: str, out_dir: str) -> dict[str, DataFrame]:
-    """Overview, summaries, cleaning and the star build from one load of the survey."""
+    """Overview, summaries, typed and cleaned rows, sentiment text and the star build from one load of the survey."""
     raw = load_survey(spark, path)
     typed = type_survey(raw)
-    parts = star_schema(clean_survey(raw))
+    clean = clean_survey(raw)
+    parts = star_schema(clean)
     write_star(parts, out_dir)
     return {
         "overview": overview(raw),
@@ -263,6 +267,9 @@ def adoption_report(spark: SparkSession, path: str, out_dir: str) -> dict[str, D
         "levels": levels(typed),
         "country_industry": country_industry(typed),
         "yearly_summary": yearly_summary(typed),
+        "typed": typed,
+        "sentiment_text": sentiment_text(typed),
+        "clean": clean,
         **{name: spark.read.parquet(f"{out_dir.rstrip('/')}/{name}") for name in parts},
     }
 
@@ -271,6 +278,20 @@ def _raw(spark, tables_dir):
     return load_survey(spark, table_path(tables_dir, "tool_adoption"))
 
 
+def report_job(spark, tables_dir):
+    """Writes every answer of the study as a table below the shared work folder; returns their row counts."""
+    out_dir = new_work_dir(spark, "adoption-report")
+    answers = adoption_report(spark, table_path(tables_dir, "tool_adoption"), out_dir)
+    counts = []
+    for key, answer in answers.items():
+        name = key if key in (*STAR_DIMENSIONS, "fact_adoption") else f"adoption_{key}"
+        if name != key:  # the star tables are written already
+            write_parquet(answer, f"{out_dir}/{name}")
+        written = spark.read.schema(answer.schema).parquet(f"{out_dir}/{name}")
+        counts.append(written.agg(F.lit(name).alias("answer"), F.count(F.lit(1)).alias("rows")))
+    return reduce(DataFrame.unionAll, counts)
+
+
 def overview_job(spark, tables_dir):
     return overview(_raw(spark, tables_dir))
 

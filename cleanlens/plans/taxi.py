@@ -742,6 +742,15 @@ def trip_report(
     zones = read_zones(spark, zones_path)
     return {
         "skipped_files": spark.createDataFrame([(p,) for p in skipped], "path string"),
+        "overview": overview(raw),
+        "null_profile": raw_null_profile(raw),
+        "negative_counts": raw_negative_counts(raw),
+        "negative_fare_audit": negative_fare_audit(raw),
+        "describe_measures": describe_measures(clean),
+        "passenger_count_distribution": passenger_count_distribution(clean),
+        "ratecode_distribution": ratecode_distribution(clean),
+        "scatter_points": scatter_points(paid),
+        "trips_with_zones": trips_with_zones(clean, zones),
         "hourly_pickups": hourly_pickups(clean),
         "weekday_pickups": weekday_pickups(clean),
         "monthly_pickups": monthly_pickups(clean),

@@ -101,3 +101,11 @@ def test_csv_columns_in_another_order(spark, scratch_dir):
     assert (row.company_name, row.adoption_year, row.productivity_change_pct, row.employee_sentiment) == (
         "Acme", 2024, 2.5, "fine, thanks")
     assert adoption.clean_survey(adoption.load_survey(spark, path)).first().adoption_level == "High"
+
+
+def test_report_writes_and_counts_every_answer(spark, odd):
+    rows = {r.answer: r.rows for r in adoption.report_job(spark, odd).collect()}
+    survey = spark.read.parquet(f"{odd}/tool_adoption.parquet").count()
+    assert len(rows) == 12 and rows["adoption_overview"] == 1
+    assert {rows[k] for k in ("fact_adoption", "adoption_clean", "adoption_typed", "adoption_sentiment_text")} == {survey}
+    assert rows["dim_time"] == adoption.clean_job(spark, odd).select("adoption_year").distinct().count()
