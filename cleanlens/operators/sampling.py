@@ -6,8 +6,7 @@ group of identical rows or the table to one task:
 
 * identical rows are first collapsed into one row with a multiplicity
   (a map-side combined aggregate), so a hot group of copies costs one row;
-* a stratum is ranked in one window partition only while it is small; a
-  large (hot) stratum is cut into hash buckets, the per-bucket counts (an
+* every stratum is cut into hash buckets, the per-bucket counts (an
   aggregated table) decide which buckets are taken whole, and only the one
   boundary bucket per stratum is ranked row by row.
 """
@@ -44,15 +43,13 @@ def stratified_sample(
     fraction: float = 0.05,
     seed: int = 42,
     bucket_bits: int = 12,
-    max_direct_rows: int = 1_000_000,
 ) -> DataFrame:
     """Exactly round-half-even(n * fraction) rows from each stratum of n rows.
 
     ``strata`` are column names (derive expressions with ``withColumn`` first).
     Output rows keep the input columns; repeated input rows may each be drawn.
-    Strata of at most ``max_direct_rows`` rows are ranked in one window
-    partition each; larger (hot) strata are split into 2**bucket_bits hash
-    buckets first, so no task holds more than a bucket of one stratum.
+    Strata are split into 2**bucket_bits hash buckets, so no task ranks more
+    than one bucket of a stratum.
     """
     cols = list(df.columns)
     strata = list(strata)
@@ -72,24 +69,19 @@ def stratified_sample(
         before = F.sum(_COPIES).over(w) - F.col(_COPIES)
         return F.greatest(F.lit(0), F.least(F.col(_COPIES), need - before))
 
-    small = sized.filter(F.col("__n") <= max_direct_rows)
-    small = small.withColumn("__take", take_in(strata, F.col("__quota")))
-
-    big = sized.filter(F.col("__n") > max_direct_rows).withColumn(_BUCKET, F.shiftright(_KEY, 64 - bucket_bits))
-    per_bucket = big.groupBy(*strata, _BUCKET).agg(F.sum(_COPIES).alias("bucket_rows"), F.max("__quota").alias("__quota"))
+    sized = sized.withColumn(_BUCKET, F.shiftright(_KEY, 64 - bucket_bits))
+    per_bucket = sized.groupBy(*strata, _BUCKET).agg(F.sum(_COPIES).alias("bucket_rows"), F.max("__quota").alias("__quota"))
     running = Window.partitionBy(*strata).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     plan = (
         per_bucket.withColumn("before", F.sum("bucket_rows").over(running) - F.col("bucket_rows"))
         .filter(F.col("before") < F.col("__quota"))
         .select(*strata, _BUCKET, (F.col("__quota") - F.col("before")).alias("need"), "bucket_rows")
     )
-    chosen = _join_null_safe(big.drop("__quota"), plan, [*strata, _BUCKET])
+    chosen = _join_null_safe(sized.drop("__quota"), plan, [*strata, _BUCKET])
     whole = F.col("bucket_rows") <= F.col("need")
-    big = chosen.withColumn("__take", F.when(whole, F.col(_COPIES)).otherwise(take_in([*strata, _BUCKET], F.col("need"))))
-
-    picked = small.select(*[F.col(f"`{c}`") for c in cols], "__take").unionByName(
-        big.select(*[F.col(f"`{c}`") for c in cols], "__take")
-    ).filter(F.col("__take") > 0)
+    taken = chosen.filter(whole).withColumn("__take", F.col(_COPIES))
+    boundary = chosen.filter(~whole).withColumn("__take", take_in([*strata, _BUCKET], F.col("need")))
+    picked = taken.unionByName(boundary).filter(F.col("__take") > 0)
     return picked.select(
         *[F.col(f"`{c}`") for c in cols],
         F.explode(F.array_repeat(F.lit(True), F.col("__take").cast("int"))).alias("__one"),

@@ -42,7 +42,7 @@ def test_sample_does_not_depend_on_partitioning(spark):
 
 def test_bucketed_strata_keep_exact_quotas(spark):
     raw = spark.read.parquet(f"{data_root()}/odd/taxi_trips.parquet").filter("tpep_pickup_datetime IS NOT NULL")
-    drawn = stratified_sample(raw, ["source_file"], fraction=0.1, bucket_bits=4, max_direct_rows=100)
+    drawn = stratified_sample(raw, ["source_file"], fraction=0.1, bucket_bits=4)
     want = {r.source_file: round(r["count"] * 0.1) for r in raw.groupBy("source_file").count().collect()}
     got = {r.source_file: r["count"] for r in drawn.groupBy("source_file").count().collect()}
     assert got == want
@@ -57,8 +57,8 @@ def test_quota_rounding_and_hot_copies(spark):
     for name, n in (("s10", 10), ("s11", 11), ("s30", 30), ("s50", 50)):
         rows += [(name, i) for i in range(n)]
     df = spark.createDataFrame(rows, "g string, v int")
-    for limit in (1_000_000, 40):  # ranked directly, and the hot stratum through hash buckets
-        out = stratified_sample(df, ["g"], fraction=0.05, bucket_bits=3, max_direct_rows=limit)
+    for bits in (12, 3):  # mostly one row per bucket, and several
+        out = stratified_sample(df, ["g"], fraction=0.05, bucket_bits=bits)
         counts = {r.g: r["count"] for r in out.groupBy("g").count().collect()}
         assert counts == {"hot": 5, "s11": 1, "s30": 2, "s50": 2}
         assert out.filter("g = 'hot' AND v = 0").count() <= 5
@@ -125,7 +125,7 @@ def test_sample_rows_with_a_huge_copy_group(spark):
 
 def test_null_stratum_is_sampled(spark):
     df = spark.createDataFrame([(None, i) for i in range(40)] + [("a", i) for i in range(20)], "g string, v int")
-    for limit in (1_000_000, 10):
-        out = stratified_sample(df, ["g"], fraction=0.1, bucket_bits=2, max_direct_rows=limit)
+    for bits in (12, 2):
+        out = stratified_sample(df, ["g"], fraction=0.1, bucket_bits=bits)
         counts = {r.g: r["count"] for r in out.groupBy("g").count().collect()}
         assert counts == {None: 4, "a": 2}
