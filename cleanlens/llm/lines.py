@@ -2,8 +2,8 @@
 
 Every line is a set of character shingles. Its signature holds the minima of the
 shingle hashes under several orders, made by one exclusive-or each. Bands of the
-signature give candidate pairs, the Jaccard similarity of their full shingle sets
-confirms them, and distributed union-find keeps one line per component.
+signature give buckets of candidates, the Jaccard similarity of their full shingle
+sets confirms them, and distributed union-find keeps one line per component.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from cleanlens.llm.components import connected_components
 
 WIDTH = 10  # characters per shingle; shorter lines are never duplicates
 SIMILARITY = 0.8
+BLOCK = 100  # lines in one block when a bucket is compared in full
 ORDERS = [random.Random(k).getrandbits(64) - (1 << 63) for k in range(12)]
 # Each band compares three minima. The bands overlap: two lines of similarity 0.8
 # meet in at least one of them with a probability of 97 %.
@@ -47,25 +48,70 @@ def line_signatures(lines: DataFrame) -> DataFrame:
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) between ids of distinct lines whose shingle sets are similar enough.
 
-    In each bucket of a band all lines are compared with the one of lowest id, so
-    the work stays in proportion to the rows, whatever the size of a bucket.
+    In each bucket of a band all lines are first compared with the one of lowest
+    id, which settles most buckets, whatever their size. Lines of a bucket that are
+    then still in different components are compared with each other.
     """
     keys = F.array(*[F.xxhash64(F.lit(k), *[f"m{i}" for i in band]) for k, band in enumerate(BANDS)])
     banded = staged(line_signatures(lines), "signatures").select(F.explode(keys).alias("band"), "id")
     heads = banded.groupBy("band").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head != last")
-    pairs = banded.join(growing(heads.select("band", "head")), "band").where("id != head").select("head", "id").distinct()
-    pairs = staged(pairs, "pairs")
+    members = staged(banded.join(growing(heads.select("band", "head")), "band").where("id != head"), "buckets")
+    pairs = staged(members.select("head", "id").distinct(), "pairs")
     ids = pairs.select(F.explode(F.array("head", "id")).alias("id")).distinct()
     texts = staged(lines.join(growing(ids), "id", "left_semi").dropDuplicates(["id"]), "lines")
     both = pairs.join(texts.withColumnRenamed("line", "other"), "id")
     both = both.join(texts.select(F.col("id").alias("head"), "line"), "head")
     sets = F.array(F.struct(shingle_hashes(F.col("line")).alias("x"), shingle_hashes(F.col("other")).alias("y")))
-    part = round(100 * similarity)
+    links = both.where(F.exists(sets, lambda s: close(s["x"], s["y"], similarity)))
+    links = staged(links.select(F.col("head").alias("a"), F.col("id").alias("b")), "links")
+    return links.unionByName(links_across(members, texts, connected_components(links), similarity))
 
-    def close(s: Column) -> Column:  # common / (all - common) >= similarity, with each set made once
-        return F.size(F.array_intersect(s["x"], s["y"])) * (100 + part) >= (F.size(s["x"]) + F.size(s["y"])) * part
 
-    return both.where(F.exists(sets, close)).select(F.col("head").alias("a"), F.col("id").alias("b"))
+def close(x: Column, y: Column, similarity: float) -> Column:
+    """Whether common / (all - common) >= similarity for two sets of hashes; sizes too far apart settle it early."""
+    part, sizes = round(100 * similarity), F.size(x) + F.size(y)
+    possible = F.least(F.size(x), F.size(y)) * 100 >= F.greatest(F.size(x), F.size(y)) * part
+    return possible & (F.size(F.array_intersect(x, y)) * (100 + part) >= sizes * part)
+
+
+def links_across(members: DataFrame, texts: DataFrame, settled: DataFrame, similarity: float) -> DataFrame:
+    """Links between lines that share a bucket (band, id) but are still in different components.
+
+    The lines of such a bucket are dealt into blocks of bounded size, large
+    components into blocks of their own, and all blocks are compared with each
+    other, except those of one component. So the work grows with the lines left
+    over, not with the square of a large component.
+    """
+    nodes = members.join(growing(settled), "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    mixed = nodes.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    nodes = staged(nodes.join(growing(mixed.select("band")), "band", "left_semi"), "open")
+    sizes = nodes.groupBy("band", "component").agg(F.count("*").alias("n"))
+    sizes = sizes.withColumn("owner", F.when(F.col("n") >= BLOCK, F.col("component")).otherwise(0))  # 0: small components together
+    counts = sizes.groupBy("band", "owner").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
+    dealt = nodes.join(growing(sizes.drop("n")), ["band", "component"]).join(growing(counts), ["band", "owner"])
+    dealt = dealt.withColumn("block", F.xxhash64("owner", F.pmod(F.xxhash64("id"), F.col("blocks"))))
+    dealt = dealt.join(growing(texts), "id").groupBy("band", "owner", "block")
+    blocks = staged(dealt.agg(F.collect_list(F.struct("id", "component", "line")).alias("lines")), "blocks")
+
+    ends = blocks.select("band", "owner", "block")
+    other = ends.select("band", F.col("owner").alias("other"), F.col("block").alias("with"))
+    pairs = ends.join(growing(other), "band").where("block <= with and (owner = 0 or owner != other)").select("band", "block", "with")
+    pairs = pairs.join(growing(blocks.drop("owner")), ["band", "block"])
+    pairs = pairs.join(growing(blocks.select("band", F.col("block").alias("with"), F.col("lines").alias("others"))), ["band", "with"])
+
+    def shingled(line: Column) -> Column:
+        return F.struct(line["id"].alias("id"), line["component"].alias("component"), shingle_hashes(line["line"]).alias("set"))
+
+    def links_of(x: Column, others: Column) -> Column:
+        near = F.filter(others, lambda y: (x["component"] != y["component"]) & close(x["set"], y["set"], similarity))
+        return F.transform(near, lambda y: F.struct(x["id"].alias("a"), y["id"].alias("b")))
+
+    # Arrays of one element bind what they hold, so each set of a block is made once.
+    def links_between(sides: Column) -> Column:
+        return F.flatten(F.transform(sides["lines"], lambda x: links_of(x, sides["others"])))
+
+    sides = F.struct(F.transform("lines", shingled).alias("lines"), F.transform("others", shingled).alias("others"))
+    return pairs.select(F.inline(F.flatten(F.transform(F.array(sides), links_between))))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

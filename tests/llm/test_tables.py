@@ -63,6 +63,20 @@ def test_similar_lines_keep_their_first_copy(spark):
     assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_similar_lines_meet_in_a_bucket_whose_lowest_line_is_like_none_of_them(spark, monkeypatch):
+    monkeypatch.setattr(lines, "BLOCK", 4)
+    rng = np.random.default_rng(8)
+    make = lambda n: "".join(rng.choice(list("abcdefghij klmnop"), n))
+    one, two = make(150), make(150)
+    # Invented lines: 12 variants of one, 5 of another, and a stranger with the lowest id.
+    variants = [(k, one + make(4)) for k in range(10, 22)] + [(k, two + make(4)) for k in range(30, 35)]
+    table = spark.createDataFrame([(1, make(150)), *variants], "id long, line string")
+    same = table.select("id", *[lines.F.lit(0).alias(f"m{k}") for k in range(len(lines.ORDERS))])
+    monkeypatch.setattr(lines, "line_signatures", lambda _: same)
+    found = {r["id"]: r["component"] for r in connected_components(lines.similar_lines(table)).collect()}
+    assert found == {k: 10 for k in range(10, 22)} | {k: 30 for k in range(30, 35)}
+
+
 def plain_targets(sizes):
     weights = {s: (1, 2, 3)[k % 3] for k, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
     target, left, open_ = {}, float(sum(sizes.values())), set(sizes)
