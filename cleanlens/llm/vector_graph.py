@@ -9,7 +9,7 @@ NEAR, FAR = 14, 4  # pruned neighbours, and links to random members that keep th
 CANDIDATES = 40
 ALPHA = 1.2
 BEAM, STEPS = 24, 60
-AUDITED, RECALL = 100, 0.95
+AUDITED, AUDITED_LINKS, RECALL = 100, 200, 0.95  # queries audited at a time, and links an audit needs
 BLOCK = 512
 
 
@@ -125,16 +125,23 @@ def all_pairs_in_blocks(x: np.ndarray, queries: np.ndarray, least: float) -> np.
 def neighbours_in_range(vectors: np.ndarray, least: float, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Ordered pairs (i, j), i != j, of unit vectors with a dot product of at least ``least``.
 
-    The graph search is audited on a sample of queries against all vectors. If it
-    finds too few of their neighbours it runs again with a wider beam, and in the
-    end all vectors are compared in blocks. Every pair is verified in double precision.
+    The graph search is audited on a sample of queries against all vectors, which
+    grows until it holds enough links; where links are so rare that it takes in every
+    vector, it is the answer. If the search finds too few of the links it runs again
+    with a wider beam, and in the end all vectors are compared in blocks. Every pair
+    is verified in double precision.
     """
     n, rng = len(vectors), np.random.default_rng(seed)
     x, queries = vectors.astype(np.float32), np.arange(n)
     slack = least - 1e-5
-    sample = rng.permutation(n)[:AUDITED]
-    true = all_pairs_in_blocks(x, sample, slack)
-    if n > BEAM:
+    sample, audited, true = rng.permutation(n), 0, np.zeros(0, np.int64)
+    while audited < n and len(true) < AUDITED_LINKS:
+        more = all_pairs_in_blocks(x, sample[audited : audited + AUDITED], slack)
+        true = np.concatenate([true, more[more // n != more % n]])  # every search finds the query itself
+        audited += AUDITED
+    if audited >= n:
+        found = true
+    else:
         lists, medoids = build_graph(x, rng)
         for beam in (BEAM, 4 * BEAM):
             found = range_search(x, lists, medoids, queries, slack, min(beam, n))
@@ -143,8 +150,6 @@ def neighbours_in_range(vectors: np.ndarray, least: float, seed: int = 5) -> tup
                 break
         else:
             found = all_pairs_in_blocks(x, queries, slack)
-    else:
-        found = all_pairs_in_blocks(x, queries, slack)
     i, j = found // n, found % n
     sure = [np.einsum("id,id->i", vectors[a], vectors[b]) >= least for a, b in zip(*(np.array_split(c, len(i) // 200_000 + 1) for c in (i, j)))]
     keep = np.concatenate(sure) & (i != j)

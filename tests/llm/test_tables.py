@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cleanlens.llm import embeddings, lines, mixing, near_duplicates, urls
+from cleanlens.llm import embeddings, lines, mixing, near_duplicates, urls, vector_graph
 from cleanlens.llm.components import connected_components
 from cleanlens.llm.vector_graph import neighbours_in_range
 
@@ -142,6 +142,15 @@ def test_vector_search_recall(spark):
     assert near[i, j].all() and len(i) >= 0.95 * (near.sum() - len(x))
 
 
+@pytest.mark.parametrize("copies", [10, 900])
+def test_vector_search_notices_that_it_finds_only_the_queries(monkeypatch, copies):
+    monkeypatch.setattr(vector_graph, "range_search", lambda x, lists, medoids, queries, *_: queries * len(x) + queries)
+    base = np.random.default_rng(7).normal(size=(1_000, 32))
+    x = np.concatenate([base, base[:copies]])
+    i, j = neighbours_in_range(x / np.linalg.norm(x, axis=1, keepdims=True), 0.98)
+    assert sorted(zip(i, j)) == sorted([(k, 1_000 + k) for k in range(copies)] + [(1_000 + k, k) for k in range(copies)])
+
+
 def test_vectors_that_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     rows = [
