@@ -38,8 +38,14 @@ def fit_centres(vectors: DataFrame, count: int) -> np.ndarray:
     return centres
 
 
-def place_vectors(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add ``regions``: the two nearest centres, or one region where the size of a vector is another."""
+def place_vectors(vectors: DataFrame, centres: np.ndarray, least: float) -> DataFrame:
+    """Add ``regions``: that of the nearest centre, then all in which a similar vector can be at home.
+
+    Unit vectors with a cosine of ``least`` are at most ``reach`` apart. So a vector
+    joins each region whose border with its own is within that distance. Where the
+    size of a vector is another than that of the centres there is one region.
+    """
+    reach = np.sqrt(max(0.0, 2 - 2 * least))
 
     def nearest(batches):
         for batch in batches:
@@ -47,8 +53,13 @@ def place_vectors(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
             for vector in batch["embedding"]:
                 if len(centres) < 2 or len(vector) != centres.shape[1]:
                     found.append([0])
-                else:
-                    found.append(np.argsort(-(centres @ np.asarray(vector, float)), kind="stable")[:2].tolist())
+                    continue
+                x = np.asarray(vector, float)
+                x = x / np.abs(x).max()
+                scores = centres @ (x / np.linalg.norm(x))
+                own = int(scores.argmax())
+                border = reach * np.linalg.norm(centres - centres[own], axis=1) + 1e-9
+                found.append([own, *(int(c) for c in np.flatnonzero(scores[own] - scores <= border) if c != own)])
             yield batch.assign(regions=found)
 
     return vectors.mapInPandas(nearest, f"{vectors._jdf.schema().toDDL()}, regions array<int>")
@@ -113,7 +124,7 @@ def similar_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> DataFram
     largest = usable.groupBy("label", "length").count().agg(F.max("count")).first()[0] or 0
     count = min(MAX_CENTRES, -(-largest // REGION))
     centres = fit_centres(usable, count) if count > 1 else np.zeros((0, 0))
-    placed = place_vectors(usable, centres).withColumn("region", F.explode("regions"))
+    placed = place_vectors(usable, centres, least).withColumn("region", F.explode("regions"))
     placed = staged(placed, "regions")
 
     keys = ["label", "length", "region"]

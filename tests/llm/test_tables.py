@@ -151,6 +151,16 @@ def test_vector_search_notices_that_it_finds_only_the_queries(monkeypatch, copie
     assert sorted(zip(i, j)) == sorted([(k, 1_000 + k) for k in range(copies)] + [(1_000 + k, k) for k in range(copies)])
 
 
+def test_vectors_link_across_all_regions(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "REGION", 60)
+    x = np.random.default_rng(9).normal(size=(600, 3))
+    table = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    want = (x @ x.T >= 0.98).sum(1) - 1
+    found = {r["vec_id"]: r["n_links"] for r in embeddings.similar_vectors(table).collect()}
+    assert found == dict(enumerate(want.tolist()))
+
+
 def test_vectors_that_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     rows = [
