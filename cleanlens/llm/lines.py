@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cleanlens.llm.common import growing, read_table, staged
 from cleanlens.llm.components import connected_components
 
-WIDTH = 10  # characters per shingle; shorter lines are never duplicates
+WIDTH = 10  # characters per shingle; shorter lines only repeat as exact copies
 SIMILARITY = 0.8
 BLOCK = 100  # lines in one block when a bucket is compared in full
 ORDERS = [random.Random(k).getrandbits(64) - (1 << 63) for k in range(12)]
@@ -114,16 +114,39 @@ def links_across(members: DataFrame, texts: DataFrame, settled: DataFrame, simil
     return pairs.select(F.inline(F.flatten(F.transform(F.array(sides), links_between))))
 
 
+def one_character_apart(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links (a, b) between short lines that are equal once each loses at most one character.
+
+    A character changed inside a line changes WIDTH shingles, one changed at its end
+    only one. This treats both alike where the first is too much for the shingle sets
+    and the second is not: at a similarity of 0.8 in lines of 18 to 98 characters.
+    """
+    part, data = round(100 * similarity), F.encode("line", "UTF-16BE")
+    size = F.octet_length("data") / 2 - WIDTH + 1  # shingles; a line with one character more may be the other end
+    short = lines.select("id", data.alias("data")).where((size - 1) * 100 >= (size + 1) * part)
+    short = short.where((size - 1 - WIDTH) * 100 < (size - 1 + WIDTH) * part).dropDuplicates(["id"])
+    # Without the character at 0, which there is none, a line stays whole.
+    starts = F.sequence(F.lit(0), F.octet_length("data"), F.lit(2))
+    places = short.select("id", "data", F.explode(starts).alias("at"))
+    before = F.substring("data", F.lit(1), F.greatest(F.col("at") - 2, F.lit(0)))
+    rest = F.concat(before, F.substring("data", F.col("at") + 1, F.octet_length("data")))
+    keyed = staged(places.select(F.xxhash64(rest).alias("key"), "id"), "shortened")
+    heads = keyed.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head != last")
+    links = keyed.join(growing(heads.select("key", "head")), "key").where("id != head")
+    return links.select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+
+
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Positions of the lines to drop: doc_id and ``dropped``, the line numbers from 0.
 
     Of each group of equal or similar lines the first one stays, by doc_id and
-    then line number. Rows that share an id count as one document. Lines shorter
-    than a shingle, NULL texts and documents without an id are left alone.
+    then line number. Rows that share an id count as one document. Blank lines,
+    NULL texts and documents without an id are left alone.
     """
     split = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    split = split.where(F.octet_length(F.encode("line", "UTF-16BE")) >= 2 * WIDTH).withColumn("id", F.xxhash64("line"))
-    groups = connected_components(similar_lines(split.select("id", "line"), similarity))
+    split = split.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line"))
+    lines = split.select("id", "line").where(F.octet_length(F.encode("line", "UTF-16BE")) >= 2 * WIDTH)
+    groups = connected_components(similar_lines(lines, similarity).unionByName(one_character_apart(lines, similarity)))
     places = staged(split.select("doc_id", "at", "id"), "places")
     firsts = places.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))
     firsts = firsts.join(groups, "id", "left").where("n > 1 or component is not null")

@@ -59,10 +59,19 @@ def test_similar_lines_keep_their_first_copy(spark):
     texts = [f"{line}\nfirst own line of text", f"second own text here\n{line[:-1]}!\n\nshort", None, "", "short", f"{line}\n{line}"]
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, line long")
     kept = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(docs).collect()}
-    assert kept == {0: texts[0], 1: "second own text here\n\nshort", 2: None, 3: "", 4: "short", 5: ""}
+    assert kept == {0: texts[0], 1: "second own text here\n\nshort", 2: None, 3: "", 4: "", 5: ""}
     assert lines.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_with_one_other_character_inside_are_similar(spark):
+    # Invented lines with a character changed, missing or added in the middle or at either end.
+    texts = ["a line of few words", "a line if few words", "a lineof few words", "a line of few wordss", "b line of few words"]
+    texts += ["a lime if few words!!", "b lime or few words", "too short", "too shirt", "too short", " ", " "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(docs).collect()}
+    assert kept == dict(enumerate(texts)) | dict.fromkeys([1, 2, 3, 4, 9], "")
+
+
 def test_similar_lines_meet_in_a_bucket_whose_lowest_line_is_like_none_of_them(spark, monkeypatch):
     monkeypatch.setattr(lines, "BLOCK", 4)
     rng = np.random.default_rng(8)
