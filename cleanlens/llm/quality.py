@@ -1,9 +1,9 @@
 """Quality rules: per-text checks, then lines that too many documents of one host share.
 
 Normalised lines are hashed, and for each host the distinct texts that hold a
-line are counted. Lines above the limit are boilerplate. They are taken out of
-the word count of each document, and documents left with too little of their
-own are rejected. Exact copies of a text count once, so a document is not
+line are counted. Lines above the limit are boilerplate, however large the host
+is. They are taken out of the text and the word count of each document, and
+documents left with too little of their own are rejected. Exact copies of a text count once, so a document is not
 rejected for having copies: finding those is another operator's task.
 """
 
@@ -14,13 +14,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanlens.llm.common import map_texts, read_table, staged
+from cleanlens.llm.common import growing, map_texts, read_table, staged
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 BLANKS = b" \t\n\r\x0b\x0c"
-LINE_TEXTS, LINE_SHARE = 20, 0.01  # a line is boilerplate above both: distinct texts, and share of the host's texts
+LINE_TEXTS = 20  # a line in more distinct texts of one host is boilerplate
 OWN_SHARE = 0.3  # least share of a document's words outside boilerplate
 DIGITS = bytes.maketrans(b"0123456789", b"0000000000")
 
@@ -43,8 +43,8 @@ def repeated_words(ids: np.ndarray) -> int:
 
 
 def measure(texts: list[str | None]) -> dict[str, list]:
-    """Word, symbol and repetition counts of each text, its hash and its normalised lines."""
-    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "text_hash", "lines")
+    """Word, symbol and repetition counts of each text, and its normalised lines with their places from 0."""
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines")
     out: dict[str, list] = {name: [] for name in names}
     index: dict[bytes, int] = {}
     for text in texts:
@@ -52,52 +52,54 @@ def measure(texts: list[str | None]) -> dict[str, list]:
         words = data.split()
         ids = np.fromiter((index.setdefault(w, len(index)) for w in words), np.int64, len(words))
         seen, lines, again = set(), {}, 0
-        for line in data.split(b"\n"):
+        for at, line in enumerate(data.split(b"\n")):
             parts = line.split()
             if parts:
                 again += line in seen
                 seen.add(line)
                 key = xxhash.xxh64_intdigest(b" ".join(parts).lower().translate(DIGITS)) - (1 << 63)
-                lines[key] = lines.get(key, 0) + len(parts)
+                found = lines.setdefault(key, {"line": key, "words": 0, "places": []})
+                found["words"] += len(parts)
+                found["places"].append(at)
         out["n_words"].append(len(words))
         out["word_chars"].append(len(text or "") - (len(data) - len(data.translate(None, BLANKS))))
         out["n_symbols"].append(len(data) - len(data.translate(None, SYMBOLS)))
         out["n_dup_lines"].append(again)
         out["n_repeat_words"].append(repeated_words(ids))
-        out["text_hash"].append(xxhash.xxh64_intdigest(data) - (1 << 63))
-        out["lines"].append([{"line": k, "words": n} for k, n in lines.items()])
+        out["lines"].append(list(lines.values()))
     return out
 
 
-def judge_quality(
-    docs: DataFrame, host: str = "source", line_texts: int = LINE_TEXTS, line_share: float = LINE_SHARE, own_share: float = OWN_SHARE
-) -> DataFrame:
+def judge_quality(docs: DataFrame, host: str = "source", line_texts: int = LINE_TEXTS, own_share: float = OWN_SHARE) -> DataFrame:
     """Judge each row of ``docs`` (doc_id, text and the ``host`` column).
 
     Returns doc_id, the counts, ``n_boilerplate`` (words in boilerplate lines),
-    ``base_failed`` and ``kept``. NULL texts count as empty and fail. A NULL host
-    is a host of its own. Repeated rows are judged one by one, with one result each.
+    ``base_failed``, ``kept`` and ``own_text``, the text without boilerplate lines.
+    NULL texts count as empty and fail. A NULL host is a host of its own. Repeated
+    rows are judged one by one, with one result each.
     """
-    fields = {name: "long" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "text_hash")}
-    rows = docs.select("doc_id", F.xxhash64(host, F.col(host).isNull()).alias("host"), "text")
-    measured = map_texts(rows, lambda: measure, fields | {"lines": "array<struct<line: long, words: long>>"})
-    measured = staged(measured.withColumn("row", F.monotonically_increasing_id()), "quality")
-
-    lines = measured.select("row", "host", "text_hash", F.inline("lines"))
-    texts = measured.select("host", "text_hash").distinct().groupBy("host").agg(F.count("*").alias("texts"))
-    shared = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").agg(F.count("*").alias("n"))
-    shared = shared.where(F.col("n") > line_texts).join(texts, "host").where(F.col("n") > line_share * F.col("texts"))
-    # Few lines can each be in a given share of a host's texts, so this table stays small.
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    rows = docs.select("doc_id", F.xxhash64(host, F.col(host).isNull()).alias("host"), F.xxhash64("text").alias("text_hash"), "text")
+    fields = dict.fromkeys(counts, "long") | {"lines": "array<struct<line: long, words: long, places: array<int>>>"}
+    # All that is found depends on the host and the text alone, so texts are not written with it.
+    measured = map_texts(rows.drop("doc_id"), lambda: measure, fields)
+    measured = staged(measured.dropDuplicates(["host", "text_hash"]), "quality")
+
+    lines = measured.select("host", "text_hash", F.inline("lines"))
+    shared = lines.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > line_texts)
     shared = staged(shared.select("host", "line"), "boilerplate")
+    boilerplate = lines.join(growing(shared), ["host", "line"]).groupBy("host", "text_hash")
+    boilerplate = boilerplate.agg(F.sum("words").alias("n_boilerplate"), F.flatten(F.collect_list("places")).alias("places"))
+    judged = measured.drop("lines").join(growing(boilerplate), ["host", "text_hash"], "left").fillna(0, ["n_boilerplate"])
 
-    boilerplate = lines.join(shared, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("n_boilerplate"))
-    judged = measured.drop("lines").join(boilerplate, "row", "left").fillna(0, ["n_boilerplate"])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     own = F.col("n_words") - F.col("n_boilerplate")
     judged = judged.withColumn("base_failed", failed)
     judged = judged.withColumn("kept", ~F.col("base_failed") & (own >= own_share * F.col("n_words")))
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_boilerplate"]
-    return judged.select("doc_id", *names)
+    rest = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("places", at))
+    own_text = F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
+    judged = rows.join(growing(staged(judged, "verdicts")), ["host", "text_hash"])
+    return judged.select("doc_id", *counts, "base_failed", "kept", "n_boilerplate", own_text.alias("own_text"))
 
 
 def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,6 +94,15 @@ def test_documents_made_of_shared_lines_are_rejected_and_copies_are_not(spark):
     assert not any(kept[i] for i in range(40)) and all(kept[i] for i in range(40, 80))
 
 
+def test_shared_lines_are_boilerplate_in_a_host_of_any_size(spark):
+    letters = lambda k: "".join(chr(97 + int(d)) for d in str(k))
+    own = [" ".join(letters(100 * k + i) for i in range(60)) for k in range(100, 3_100)]
+    texts = [f"{text}\nRead  more here\nend {letters(k)}" if k < 25 else text for k, text in enumerate(own)]
+    found = {r["doc_id"]: r for r in quality.judge_quality(table(spark, texts)).collect()}
+    assert all(found[k]["own_text"] == (f"{own[k]}\nend {letters(k)}" if k < 25 else own[k]) for k in range(3_000))
+    assert all(found[k]["n_boilerplate"] == (3 if k < 25 else 0) for k in range(3_000))
+
+
 def test_secret_patterns_and_guess_costs(spark):
     # All credentials here are invented.
     ranks = {"dragon": 5, "summer": 9, "monkey": 12}
