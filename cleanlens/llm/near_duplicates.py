@@ -25,7 +25,7 @@ from cleanlens.llm.components import connected_components
 
 WORDS = 5  # words per shingle
 PERCENT = 80  # least Jaccard similarity of a link
-BINS, BAND = 256, 7  # at a similarity of 0.8 all 36 bands differ for one pair in five thousand
+BINS, BAND = 256, 5  # at a similarity of 0.8 all 51 bands differ for two pairs in a billion
 FIRST_THROWS = 1_900  # shingles times rounds thrown at first; enough to fill all bins most of the time
 MAX_REMEMBERED = 400_000
 BLOCK = 200  # texts in one block when a group is compared in full

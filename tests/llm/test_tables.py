@@ -54,6 +54,12 @@ def test_near_duplicates_equal_all_pairs(spark, varied_texts):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_sketches_that_differ_in_every_sixth_coordinate_share_a_band():
+    one = np.arange(near_duplicates.BINS, dtype=np.uint64)
+    other = np.where(one % 6 == 5, one + np.uint64(1_000), one)
+    assert set(near_duplicates.band_keys(one)) & set(near_duplicates.band_keys(other))
+
+
 def test_similar_lines_keep_their_first_copy(spark):
     line = "A sentence of some length that many pages repeat word by word, again and again."
     texts = [f"{line}\nfirst own line of text", f"second own text here\n{line[:-1]}!\n\nshort", None, "", "short", f"{line}\n{line}"]
