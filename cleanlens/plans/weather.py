@@ -7,9 +7,10 @@ and types the measures; repeated rows are kept and counted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cleanlens.functions.scalars import parse_date
 from cleanlens.operators.profiling import null_profile
 from cleanlens.sources.files import MISSING_TOKENS, clean_text_table, read_text_or_parquet, table_path
 
@@ -84,6 +85,23 @@ def location_rainfall(weather: DataFrame) -> DataFrame:
     )
 
 
+def rain_spells(weather: DataFrame) -> DataFrame:
+    """The longest unbroken run of wet and of dry days at each location, the earliest on ties.
+
+    A day is wet if any of its rows reports rain, else dry if any reports none. Days
+    without such a report end a run, as do days without a row.
+    """
+    days = weather.select("Location", parse_date("Date").alias("day"), "RainToday").where("day is not null and RainToday in ('Yes', 'No')")
+    # 'Yes' is the larger text. From here on there is one row per location and day.
+    days = days.groupBy("Location", "day").agg(F.max("RainToday").alias("rain"))
+    days = days.withColumn("kind", F.when(F.col("rain") == "Yes", "wet").otherwise("dry"))
+    place = F.row_number().over(Window.partitionBy("Location", "kind").orderBy("day"))
+    runs = days.withColumn("run", F.date_sub("day", place))  # equal for days in a row
+    runs = runs.groupBy("Location", "kind", "run").agg(F.count("*").cast("int").alias("days"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    longest = F.max_by(F.struct("days", "first_day", "last_day"), F.struct("days", -F.unix_date("first_day"))).alias("longest")
+    return runs.groupBy("Location", "kind").agg(longest).select("Location", "kind", "longest.*")
+
+
 def weather_null_profile(weather: DataFrame) -> DataFrame:
     """NULL count and percentage of every column after token handling, ranked."""
     return null_profile(weather).select("column_name", "null_count", "null_pct", F.col("rank").cast("int"))
@@ -129,6 +147,10 @@ def cloudy_wind_job(spark, tables_dir):
     return cloudy_wind(_weather(spark, tables_dir))
 
 
+def rain_spells_job(spark, tables_dir):
+    return rain_spells(_weather(spark, tables_dir))
+
+
 def location_rainfall_job(spark, tables_dir):
     return location_rainfall(_weather(spark, tables_dir))
 
@@ -182,3 +204,20 @@ SELECT Location, CAST(COUNT(*) AS BIGINT) AS days, CAST(count_if(RainToday = 'Ye
        AVG(Rainfall) AS avg_rainfall, SUM(Rainfall) AS total_rainfall
 FROM w GROUP BY Location
 """
+
+RAIN_SPELLS_SQL = """
+WITH days AS (
+  SELECT Location, TRY_CAST(Date AS DATE) AS day, CASE WHEN max(RainToday) = 'Yes' THEN 'wet' ELSE 'dry' END AS kind
+  FROM weather_days
+  WHERE regexp_full_match(Date, '\\d{4}-\\d{2}-\\d{2}') AND TRY_CAST(Date AS DATE) IS NOT NULL AND RainToday IN ('Yes', 'No')
+  GROUP BY ALL),
+firsts AS (
+  SELECT a.* FROM days a LEFT JOIN days b ON a.Location = b.Location AND a.kind = b.kind AND b.day = a.day - 1 WHERE b.day IS NULL),
+lasts AS (
+  SELECT a.* FROM days a LEFT JOIN days b ON a.Location = b.Location AND a.kind = b.kind AND b.day = a.day + 1 WHERE b.day IS NULL),
+runs AS (
+  SELECT f.Location, f.kind, f.day AS first_day, min(l.day) AS last_day
+  FROM firsts f JOIN lasts l ON f.Location = l.Location AND f.kind = l.kind AND l.day >= f.day GROUP BY ALL)
+SELECT Location, kind, CAST(last_day - first_day + 1 AS INTEGER) AS days, first_day, last_day
+FROM runs QUALIFY row_number() OVER (PARTITION BY Location, kind ORDER BY last_day - first_day DESC, first_day) = 1
+"""
