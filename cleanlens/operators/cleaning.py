@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cleanlens.functions.scalars import yes_no_flag
+from cleanlens.functions.scalars import parse_number, yes_no_flag
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def replace_invalid_code(df: DataFrame, col: str, invalid: int = 0) -> DataFrame
 def coerce_int_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Parse as a number (junk becomes NULL), fill with the mode, round half-even, cast to int."""
     cols = [c for c in cols if c in df.columns]
-    parsed = df.withColumns({c: F.col(c).try_cast("double") for c in cols})
+    parsed = df.withColumns({c: parse_number(c) for c in cols})
     needs = [f.name for f in parsed.schema.fields if f.name in cols and f.nullable]
     modes = scalars(parsed, {c: mode_expr(c) for c in needs}) if needs else {}
     out = {}

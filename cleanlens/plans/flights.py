@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanlens.functions.scalars import hours_to_hhmm, parse_date
+from cleanlens.functions.scalars import hours_to_hhmm, parse_date, parse_number, ratio
 from cleanlens.operators.profiling import describe_columns
 from cleanlens.sources.files import read_text_or_parquet, table_path
 
@@ -22,7 +22,7 @@ def clean_flights(raw: DataFrame) -> DataFrame:
     """Date parsed as M/d/yyyy and the six measures as doubles; junk becomes NULL."""
     typed = {"FL_DATE": parse_date(F.col("FL_DATE").cast("string"), "M/d/yyyy")}
     for c in MEASURES:
-        typed[c] = F.nanvl(F.col(c).try_cast("double"), F.lit(None).cast("double"))
+        typed[c] = parse_number(c)
     return raw.select(*[(typed[c] if c in typed else F.col(c)).alias(c) for c in COLUMNS])
 
 
@@ -128,6 +128,55 @@ def monthly_punctuality(flights: DataFrame, late_minutes: float = 15) -> DataFra
     )
 
 
+def timetable(flights: DataFrame) -> DataFrame:
+    """Planned and actual minutes of each distinct flight, counted on one clock that all airports share.
+
+    The clock times wrap at midnight, so a flight arrives when the clock first shows its
+    arrival time after it left. Flights that lack a date, time or delay are left out.
+    """
+    given = flights.select("FL_DATE", *COLUMNS[1:]).dropna(subset=["FL_DATE", "DEP_TIME", "DEP_DELAY", "ARR_TIME", "ARR_DELAY"]).distinct()
+    minutes = {
+        "clock": F.round(F.col("DEP_TIME") * 60 - F.col("DEP_DELAY")), "late": F.round("DEP_DELAY"),
+        "shown": F.round(F.col("ARR_TIME") * 60), "later": F.round("ARR_DELAY"),
+    }
+    given = given.select("ORIGIN", "DEST", F.unix_date("FL_DATE").alias("day"), *[m.cast("long").alias(name) for name, m in minutes.items()])
+    day = F.lit(24 * 60)
+    given = given.withColumn("leaves", F.col("day") * day + F.pmod("clock", day)).withColumn("left", F.col("leaves") + F.col("late"))
+    given = given.withColumn("arrived", F.col("left") + F.pmod(F.col("shown") - F.col("left"), day))
+    return given.select("ORIGIN", "DEST", "leaves", "left", (F.col("arrived") - F.col("later")).alias("arrives"), "arrived")
+
+
+def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 180) -> DataFrame:
+    """Per airport: pairs of flights that connect by plan, and those lost because the first came in late.
+
+    A second flight connects if it leaves ``shortest`` to ``longest`` minutes after the
+    first arrives and doesn't go back to where the first came from. Both sides are counted
+    per minute first and meet in slices of time, so a busy airport is split and
+    its pairs of flights are never listed. Pairs back to the origin are counted
+    in the same way and taken off.
+    """
+    table = timetable(flights)
+    airports = table.select(F.col("DEST").alias("airport")).distinct()
+
+    def pairs(*ends: str) -> DataFrame:
+        """Connecting and missed pairs by airport; flights back to the origin only, if the other end counts too."""
+        came = table.select(F.col("DEST").alias("airport"), F.col("ORIGIN").alias("other"), "arrives", "arrived")
+        goes = table.select(F.col("ORIGIN").alias("airport"), F.col("DEST").alias("other"), "leaves", "left")
+        came = came.groupBy("airport", *ends, "arrives", "arrived").agg(F.count("*").alias("came"))
+        goes = goes.groupBy("airport", *ends, "leaves", "left").agg(F.count("*").alias("goes"))
+        slice_of = lambda minute: F.floor(minute / longest)
+        slices = F.sequence(slice_of(F.col("arrives") + shortest), slice_of(F.col("arrives") + longest))
+        met = came.withColumn("slice", F.explode(slices)).join(goes.withColumn("slice", slice_of(F.col("leaves"))), ["airport", *ends, "slice"])
+        met = met.where((F.col("leaves") - F.col("arrives")).between(shortest, longest)).withColumn("n", F.col("came") * F.col("goes"))
+        missed = F.when(F.col("left") - F.col("arrived") < shortest, F.col("n")).otherwise(0)
+        return met.groupBy("airport").agg(F.sum("n").alias("connections"), F.sum(missed).alias("missed"))
+
+    back = pairs("other").select("airport", *[(-F.col(name)).alias(name) for name in ("connections", "missed")])
+    sums = pairs().unionByName(back).groupBy("airport").agg(F.sum("connections").alias("connections"), F.sum("missed").alias("missed"))
+    found = airports.join(sums, "airport", "left").fillna(0, ["connections", "missed"])
+    return found.withColumn("missed_share", ratio("missed", "connections"))
+
+
 def flights_report(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     """Loads and types once (checkpointed to the shared folder), then answers five questions."""
     from cleanlens.session import shared_dir
@@ -183,13 +232,17 @@ def monthly_punctuality_job(spark, tables_dir):
     return monthly_punctuality(_flights(spark, tables_dir))
 
 
+def missed_connections_job(spark, tables_dir):
+    return missed_connections(_flights(spark, tables_dir))
+
+
 def delay_describe_job(spark, tables_dir):
     return delay_describe(_flights(spark, tables_dir))
 
 
 # Reference SQL (DuckDB) over a view named flight_records.
 def _double(c: str) -> str:
-    return f"CASE WHEN isnan(TRY_CAST({c} AS DOUBLE)) THEN NULL ELSE TRY_CAST({c} AS DOUBLE) END"
+    return f"CASE WHEN isfinite(TRY_CAST({c} AS DOUBLE)) THEN TRY_CAST({c} AS DOUBLE) END"
 
 
 FLIGHTS_CLEAN_SQL = (
@@ -242,3 +295,12 @@ SELECT AIRLINE, CAST(date_trunc('month', FL_DATE) AS DATE) AS month, CAST(COUNT(
        CAST(count_if(ARR_DELAY <= 15) AS BIGINT) AS on_time, count_if(ARR_DELAY <= 15) / COUNT(*) AS on_time_share
 FROM f WHERE ARR_DELAY IS NOT NULL GROUP BY 1, 2
 """
+
+# Over a view named timetable, which holds the rows of the function of that name.
+MISSED_CONNECTIONS_SQL = """
+WITH pairs AS (
+  SELECT a.DEST AS airport, b."left" - a.arrived < 30 AS missed
+  FROM timetable a JOIN timetable b ON a.DEST = b.ORIGIN AND b.DEST <> a.ORIGIN AND b.leaves - a.arrives BETWEEN 30 AND 180)
+SELECT t.airport, count(p.missed) AS connections, count(nullif(p.missed, false)) AS missed, count(nullif(p.missed, false)) / nullif(count(p.missed), 0) AS missed_share
+FROM (SELECT DISTINCT DEST AS airport FROM timetable) t LEFT JOIN pairs p USING (airport) GROUP BY t.airport
+"""

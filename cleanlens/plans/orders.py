@@ -15,9 +15,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cleanlens.functions.scalars import parse_currency, trim_space
+from cleanlens.functions.scalars import parse_currency, parse_number, trim_space
 from cleanlens.operators.ranking import top_k
 from cleanlens.sources.files import read_text_or_parquet, table_path
+from cleanlens.sources.quoted import read_quoted_text
 
 # The six drinks whose revenue the beverage report lists.
 BEVERAGES = (
@@ -34,7 +35,7 @@ def _typed(raw: DataFrame, name: str, dtype: str):
     """Text columns (from TSV) are read leniently; typed columns are cast."""
     c = F.col(name)
     if dict(raw.dtypes)[name] == "string":
-        c = c.try_cast("double").try_cast(dtype)
+        c = parse_number(c, dtype)
     return c.cast(dtype).alias(name)
 
 
@@ -54,6 +55,11 @@ def load_order_lines(spark: SparkSession, path: str) -> DataFrame:
     return parse_order_lines(read_text_or_parquet(spark, path, sep="\t"))
 
 
+def ingest_order_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Order lines from tab-separated text of any size, whose quoted fields may hold tabs, quotes and line breaks."""
+    return parse_order_lines(read_quoted_text(spark, path, sep="\t"))
+
+
 def _revenue():
     return F.col("quantity") * F.col("item_price")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cleanlens.functions.scalars import days_between, parse_date, round_half_up, to_int_lenient, yes_no_flag
+from cleanlens.functions.scalars import days_between, parse_date, parse_number, round_half_up, to_int_lenient, yes_no_flag
 from cleanlens.operators.profiling import null_profile
 from cleanlens.operators.ranking import top_k
 from cleanlens.sources.files import read_text_or_parquet, table_path
@@ -34,7 +34,7 @@ def clean_patients(raw: DataFrame) -> DataFrame:
         if c in INT_COLUMNS:
             typed[c] = to_int_lenient(c)
         elif c in DOUBLE_COLUMNS:
-            typed[c] = F.nanvl(F.col(c).try_cast("double"), F.lit(None).cast("double"))
+            typed[c] = parse_number(c)
         elif c in DATE_COLUMNS:
             typed[c] = parse_date(c, "yyyy-MM-dd")
         elif c == "family_history":
@@ -185,7 +185,7 @@ def _clean_sql() -> str:
         if c in INT_COLUMNS:
             e = _int_sql(c)
         elif c in DOUBLE_COLUMNS:
-            e = f"CASE WHEN isnan(TRY_CAST({c} AS DOUBLE)) THEN NULL ELSE TRY_CAST({c} AS DOUBLE) END"
+            e = f"CASE WHEN isfinite(TRY_CAST({c} AS DOUBLE)) THEN TRY_CAST({c} AS DOUBLE) END"
         elif c in DATE_COLUMNS:
             e = (
                 f"CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') "

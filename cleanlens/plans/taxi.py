@@ -16,6 +16,7 @@ sides instead of scanning once per side.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,7 +44,8 @@ from cleanlens.operators.profiling import (
 from cleanlens.operators.ranking import share_of_total, top_k
 from cleanlens.operators.sampling import sample_rows, stratified_sample
 from cleanlens.plans.taxi_cleaning import clean_trips, paid_trips
-from cleanlens.sources.files import read_zones, table_path
+from cleanlens.session import new_work_dir
+from cleanlens.sources.files import MonthlyFiles, read_monthly_files, read_zones, table_path, write_csv, write_parquet
 
 PICKUP = "tpep_pickup_datetime"
 
@@ -130,6 +132,12 @@ def late_rows_by_file(raw: DataFrame) -> DataFrame:
     )
 
 
+def ingest_trip_files(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> MonthlyFiles:
+    """Monthly trip files as one table with lower-case names; unreadable files are reported by name and left out."""
+    found = read_monthly_files(spark, folder, pattern)
+    return found._replace(frame=found.frame.toDF(*[c.lower() for c in found.frame.columns]))
+
+
 def monthly_sample(raw: DataFrame, fraction: float = 0.05, seed: int = 42) -> DataFrame:
     """Exactly round-half-even(n * fraction) trips per (file, pickup date, pickup hour)."""
     cols = raw.columns
@@ -723,8 +731,6 @@ def trip_report(
     trips are written (overwriting) below ``out_dir`` and every analysis reads
     that materialised table instead of re-running the cleaning.
     """
-    from cleanlens.sources.files import read_monthly_files, write_csv, write_parquet
-
     root = out_dir.rstrip("/")
     skipped: list[str] = []
     if monthly_pattern:
@@ -786,6 +792,30 @@ def trip_report(
     }
 
 
+def report_job(spark, d):
+    """The whole study over all trips: writes every answer as a table below the shared work folder; returns their row counts."""
+    root = new_work_dir(spark, "trip-report")
+    answers = trip_report(spark, table_path(d, "taxi_trips"), table_path(d, "taxi_zones"), f"{root}/work")
+    clean = spark.read.parquet(f"{root}/work/clean_trips")
+    answers |= {
+        "clean": clean,
+        "paid_trips": paid_trips(clean),
+        "monthly_sample": monthly_sample(_raw(spark, d)),
+        "scaled_peak_hours": scaled_peak_hours(clean),
+    }
+    del answers["skipped_files"]
+
+    def written(name: str) -> tuple[str, int]:
+        path = f"{root}/taxi_{name}"
+        write_parquet(answers[name], path)
+        rows = spark.read.schema(answers[name].schema).parquet(path).count()
+        return f"taxi_{name}", rows
+
+    # Most answers are small jobs; a few at a time keep the cluster busy.
+    with ThreadPoolExecutor(4) as pool:
+        return spark.createDataFrame(list(pool.map(written, answers)), "answer string, rows bigint")
+
+
 # ------------------------------------------------------ (spark, dir) jobs
 
 

@@ -184,7 +184,8 @@ def read_monthly_files(
     (there the inputs disagree on which spelling carries the charge).
     Numeric types are widened by ``unionByName``. An input whose footer
     cannot be read is reported in ``skipped`` and left out. The name of the
-    file or folder each row came from is kept in ``file_column``.
+    file or folder each row came from is kept in ``file_column``, unless the
+    file has a column of that name itself.
     """
     groups: dict[tuple[str, bool], list[str]] = {}
     schemas: dict[tuple[str, bool], T.StructType] = {}
@@ -223,10 +224,10 @@ def read_monthly_files(
         # A file's own name, or the name of the dataset folder holding the part file.
         segment = -1 if is_file else -2
         name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), segment)
-        df = df.select(
-            *[F.col(f"`{f.name}`").alias(canonical[f.name.strip().lower()]) for f in df.schema.fields],
-            name.alias(file_column),
-        )
+        columns = [F.col(f"`{f.name}`").alias(canonical[f.name.strip().lower()]) for f in df.schema.fields]
+        if file_column.lower() not in (f.name.strip().lower() for f in df.schema.fields):
+            columns.append(name.alias(canonical.get(file_column.lower(), file_column)))
+        df = df.select(*columns)
         frames.append(df)
     if not frames:
         raise FileNotFoundError(f"no readable input matches {folder}/{pattern}")

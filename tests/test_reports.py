@@ -1,9 +1,12 @@
 import os
+from collections import Counter
+from glob import glob
 
 from pyspark.sql import functions as F
 
 from cleanlens.__main__ import main
 from cleanlens.plans import adoption, flights, orders, patients, taxi, weather
+from cleanlens.session import shared_dir
 from tests.conftest import data_root
 
 
@@ -75,3 +78,16 @@ def test_command_line_taxi_and_patients(spark, scratch_dir):
         "--checkpoint-dir", f"{scratch_dir}/ckpt",
     ])
     assert spark.read.parquet(f"{scratch_dir}/patients/stage_iv_countries").count() == 3
+
+
+def test_trip_report_answers_equal_their_own_jobs(spark):
+    tables = f"{data_root()}/sf0.01"
+    before = set(glob(f"{shared_dir(spark)}/cleanlens/trip-report-*"))
+    rows = {r.answer: r.rows for r in taxi.report_job(spark, tables).collect()}
+    (root,) = set(glob(f"{shared_dir(spark)}/cleanlens/trip-report-*")) - before
+    assert len(rows) == 44 and rows["taxi_hourly_pickups"] == 24
+    for name in ("scaled_peak_hours", "monthly_sample", "paid_trips", "zone_profile", "scatter_points", "tip_cohorts"):
+        alone = getattr(taxi, f"{name}_job")(spark, tables)
+        written = spark.read.parquet(f"{root}/taxi_{name}")
+        assert alone.columns == written.columns and rows[f"taxi_{name}"] == written.count()
+        assert Counter(map(repr, alone.collect())) == Counter(map(repr, written.collect()))
