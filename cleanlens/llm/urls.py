@@ -2,20 +2,20 @@
 
 The paths of each host form a tree. Segments that vary from page to page become
 a wildcard, and branches whose labelled pages are blocked about as often as those
-of their parent are merged with it. A template is rejected if its labelled
+above them are merged with these. A template is rejected if its labelled
 pages, smoothed towards the overall share, are mostly blocked.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanlens.llm.common import read_table, staged
 
-DEPTH = 3  # path segments that a template tells apart
 FEW_VALUES, VARIETY = 10, 0.2  # a segment varies above both: values, and values per page
 SIMILAR = 2.0  # standard errors between branches that count as alike
 SMOOTHING = 5.0  # labelled pages that the overall share counts for
@@ -65,45 +65,64 @@ def apply_rules(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return pages.withColumn("found", found).select("*", "found.*").drop("found")
 
 
-def path_templates(pages: DataFrame) -> DataFrame:
-    """Add t1, t2, ... to pages with host and path: path segments, with ``*`` where they vary.
+def branch(node: Column, segment: Column) -> Column:
+    """Id of the branch that a segment opens below a node of the tree."""
+    return F.xxhash64(node, segment)
 
-    Each level of the tree is decided below the templates of the level above. Only
-    one row per branch is joined back.
+
+def path_templates(paths: DataFrame) -> DataFrame:
+    """Place of each distinct path in its host's tree: ``nodes``, the branches from the host down to its template.
+
+    ``paths`` has host, path and pages, the number of pages there. A level is decided
+    below the branches of the level above, for as long as a branch holds enough
+    different paths for a segment to vary; what is left of the others is taken as it is.
+    Only one row per branch is joined back.
     """
     segments = F.split(F.regexp_replace("path", "^/", ""), "/")
-    for level in range(1, DEPTH + 1):
-        above = ["host", *[f"t{k}" for k in range(1, level)]]
-        pages = pages.withColumn("segment", F.coalesce(F.get(segments, F.lit(level - 1)), F.lit("")))
-        values = pages.groupBy(*above, "segment").agg(F.count("*").alias("pages"))
-        branches = values.groupBy(*above).agg(F.count("*").alias("values"), F.sum("pages").alias("pages"))
-        varied = branches.where((F.col("values") > FEW_VALUES) & (F.col("values") > VARIETY * F.col("pages")))
-        varied = staged(varied.select(*above, F.lit(True).alias("varied")), "templates")
-        pages = pages.join(varied, above, "left")
-        pages = pages.withColumn(f"t{level}", F.when(F.col("varied"), F.lit("*")).otherwise(F.col("segment"))).drop("varied", "segment")
-    return pages
-
-
-def template_verdicts(pages: DataFrame) -> DataFrame:
-    """Purity of each template: host, t1, t2, ..., purity; ``pages`` also has ``ruled``."""
-    levels = [f"t{k}" for k in range(1, DEPTH + 1)]
-    blocked, labelled = F.count_if(F.col("ruled") == "block"), F.count("ruled")
-    counts = staged(pages.groupBy("host", *levels).agg(blocked.alias("k"), labelled.alias("n")), "purity")
-    overall = counts.agg(F.try_divide(F.sum("k"), F.sum("n"))).first()[0] or 0.0
-    # From the leaves up: a branch joins its parent unless its blocked share clearly differs.
-    own_k, own_n = F.col("k"), F.col("n")
-    for depth in range(DEPTH - 1, -1, -1):
-        above = ["host", *levels[:depth]]
-        sums = counts.groupBy(*above).agg(F.sum("k").alias("up_k"), F.sum("n").alias("up_n"))
-        counts = counts.join(sums, above)
-        pooled = F.coalesce(F.try_divide("up_k", "up_n"), F.lit(0.0))
-        error = F.sqrt(pooled * (1 - pooled) * F.coalesce(F.try_divide(F.lit(1.0), own_n), F.lit(1.0)))
-        alike = (own_n == 0) | (F.abs(F.coalesce(F.try_divide(own_k, own_n), F.lit(0.0)) - pooled) <= SIMILAR * error)
-        counts = counts.withColumn("k", F.when(alike, F.col("up_k")).otherwise(own_k))
-        counts = counts.withColumn("n", F.when(alike, F.col("up_n")).otherwise(own_n)).drop("up_k", "up_n")
-    # Without any labelled page, on its own or merged, a template has no purity and is not rejected.
-    purity = F.when(own_n > 0, (own_k + SMOOTHING * overall) / (own_n + SMOOTHING))
-    return counts.select("host", *levels, purity.alias("purity"))
+    rows = paths.withColumn("rest", segments).withColumn("node", F.xxhash64("host")).withColumn("nodes", F.array("node"))
+    rows, done = staged(rows, "templates"), []
+    while True:
+        sizes = rows.groupBy("node").agg(F.count("*").alias("paths"))
+        rows = rows.join(sizes, "node")
+        below = F.aggregate("rest", F.col("nodes"), lambda nodes, segment: F.concat(nodes, F.array(branch(F.element_at(nodes, -1), segment))))
+        done.append(rows.where(F.col("paths") <= FEW_VALUES).withColumn("nodes", below).drop("node", "rest", "paths"))
+        rows = rows.where(F.col("paths") > FEW_VALUES).drop("paths")
+        done.append(rows.where("size(rest) = 0").drop("node", "rest"))
+        rows = staged(rows.where("size(rest) > 0").withColumn("segment", F.col("rest")[0]), "templates")
+        if rows.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        values = rows.groupBy("node", "segment").agg(F.sum("pages").alias("pages"))
+        values = values.groupBy("node").agg(F.count("*").alias("values"), F.sum("pages").alias("pages"))
+        varied = values.where((F.col("values") > FEW_VALUES) & (F.col("values") > VARIETY * F.col("pages")))
+        rows = rows.join(varied.select("node", F.lit(True).alias("varied")), "node", "left")
+        # No segment holds a slash, so none is taken for the wildcard.
+        segment = F.when(F.col("varied"), F.lit("/*")).otherwise(F.col("segment"))
+        rows = rows.withColumn("node", branch(F.col("node"), segment)).withColumn("nodes", F.concat("nodes", F.array("node")))
+        rows = staged(rows.withColumn("rest", F.slice("rest", F.lit(2), F.size("rest"))).drop("varied", "segment"), "templates")
+
+
+def template_verdicts(paths: DataFrame) -> DataFrame:
+    """Purity of each template: leaf, its last node, and purity; ``paths`` has nodes, k blocked and n labelled pages.
+
+    From the host down, a branch stays one with what lies above it unless its own
+    share of blocked pages clearly differs from the share there.
+    """
+    leaves = paths.groupBy(F.element_at("nodes", -1).alias("leaf")).agg(F.first("nodes").alias("nodes"), F.sum("k").alias("k"), F.sum("n").alias("n"))
+    leaves = staged(leaves, "purity")
+    overall = leaves.agg(F.try_divide(F.sum("k"), F.sum("n"))).first()[0] or 0.0
+    places = leaves.select("leaf", F.posexplode("nodes").alias("depth", "node"), "k", "n")
+    counts = places.groupBy("node").agg(F.sum("k").alias("k"), F.sum("n").alias("n"))
+    places = places.drop("k", "n").join(counts, "node").groupBy("leaf")
+    chains = places.agg(F.sort_array(F.collect_list(F.struct("depth", "k", "n"))).alias("chain"))
+
+    def merged(above: Column, own: Column) -> Column:
+        share = above["k"] / above["n"]
+        error = F.sqrt(share * (1 - share) / own["n"])
+        return F.when((own["n"] > 0) & (F.abs(own["k"] / own["n"] - share) > SIMILAR * error), own).otherwise(above)
+
+    # Without any labelled page on its host a template has no purity and is not rejected.
+    chains = chains.where(F.col("chain")[0]["n"] > 0).withColumn("last", F.aggregate("chain", F.col("chain")[0], merged))
+    return chains.select("leaf", ((F.col("last.k") + SMOOTHING * overall) / (F.col("last.n") + SMOOTHING)).alias("purity"))
 
 
 def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -111,13 +130,15 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     Returns page_id, host, path, rule, verdict (allow or block) and purity, the
     smoothed share of blocked pages of its template. URLs that are NULL or have no
-    ``://`` share one empty host. Repeated rows give repeated results.
+    ``://`` share one empty host. Repeated rows give repeated results, an empty table none.
     """
     host, path = host_and_path(F.col("url"))
     parsed = apply_rules(pages.select("page_id", host.alias("host"), path.alias("path")), rules)
-    judged = staged(path_templates(parsed), "pages")
-    keys = ["host", *[f"t{k}" for k in range(1, DEPTH + 1)]]
-    judged = judged.join(staged(template_verdicts(judged), "verdicts"), keys)
+    parsed = staged(parsed.withColumn("place", F.xxhash64("host", "path")), "pages")
+    counts = [F.count("*").alias("pages"), F.count_if(F.col("ruled") == "block").alias("k"), F.count("ruled").alias("n")]
+    paths = staged(path_templates(parsed.groupBy("place", "host", "path").agg(*counts)), "paths")
+    purities = paths.withColumn("leaf", F.element_at("nodes", -1)).join(template_verdicts(paths), "leaf").select("place", "purity")
+    judged = parsed.join(staged(purities, "verdicts"), "place", "left")
     learnt = F.when(F.col("purity") >= REJECTED, F.lit("block")).otherwise(F.lit("allow"))
     return judged.select("page_id", "host", "path", "rule", F.coalesce("ruled", learnt).alias("verdict"), "purity")
 
