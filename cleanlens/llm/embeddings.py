@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cleanlens.llm.common import bounded_sample, read_table, staged
 from cleanlens.llm.components import connected_components
-from cleanlens.llm.vector_graph import BLOCK, neighbours_in_range
+from cleanlens.llm.vector_graph import BLOCK, confirmed, neighbours_in_range
 
 LEAST_COSINE = 0.98
 REGION = 10_000  # vectors a region is meant to hold, and the most in one block
@@ -87,9 +87,7 @@ def search_block(rows: pd.DataFrame, least: float) -> pd.DataFrame:
         for start in range(0, len(a), BLOCK):
             row, other = np.nonzero(x[a[start : start + BLOCK]] @ x[b].T >= least - 1e-9)
             parts.append((a[start + row], b[other]))
-        i, j = (np.concatenate(p) for p in zip(*parts))
-        sure = np.einsum("id,id->i", x[i], x[j]) >= least if len(i) < 200_000 else np.ones(len(i), bool)
-        i, j = i[sure], j[sure]
+        i, j = confirmed(x, *(np.concatenate(p) for p in zip(*parts)), least)
     counts = np.bincount(i, minlength=len(x))
     regions = rows["regions"].to_numpy()
     own = np.array([r[0] for r in regions])

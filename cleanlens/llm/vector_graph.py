@@ -122,35 +122,38 @@ def all_pairs_in_blocks(x: np.ndarray, queries: np.ndarray, least: float) -> np.
     return np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
+def confirmed(vectors: np.ndarray, i: np.ndarray, j: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs (i, j) whose dot product is at least ``least`` in double precision, checked in slices."""
+    slices = zip(*(np.array_split(c, len(i) // 200_000 + 1) for c in (i, j)))
+    sure = np.concatenate([np.einsum("id,id->i", vectors[a], vectors[b]) >= least for a, b in slices])
+    return i[sure], j[sure]
+
+
 def neighbours_in_range(vectors: np.ndarray, least: float, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Ordered pairs (i, j), i != j, of unit vectors with a dot product of at least ``least``.
 
-    The graph search is audited on a sample of queries against all vectors, which
-    grows until it holds enough links; where links are so rare that it takes in every
-    vector, it is the answer. If the search finds too few of the links it runs again
-    with a wider beam, and in the end all vectors are compared in blocks. Every pair
-    is verified in double precision.
+    The pairs come from a search in the graph. It is audited on queries that are compared
+    with all vectors, more and more of them until they hold enough links. If the search
+    finds too few of these it runs again with a wider beam, and in the end all vectors are
+    compared in blocks. Links that only the audit saw are kept too, and every pair is
+    verified in double precision.
     """
     n, rng = len(vectors), np.random.default_rng(seed)
     x, queries = vectors.astype(np.float32), np.arange(n)
     slack = least - 1e-5
+    lists, medoids = build_graph(x, rng)
     sample, audited, true = rng.permutation(n), 0, np.zeros(0, np.int64)
     while audited < n and len(true) < AUDITED_LINKS:
         more = all_pairs_in_blocks(x, sample[audited : audited + AUDITED], slack)
         true = np.concatenate([true, more[more // n != more % n]])  # every search finds the query itself
         audited += AUDITED
-    if audited >= n:
-        found = true
+    for beam in (BEAM, 4 * BEAM):
+        found = range_search(x, lists, medoids, queries, slack, min(beam, n))
+        found = np.union1d(found, found % n * n + found // n)
+        if not len(true) or np.isin(true, found).mean() >= RECALL:
+            found = np.union1d(found, np.concatenate([true, true % n * n + true // n]))
+            break
     else:
-        lists, medoids = build_graph(x, rng)
-        for beam in (BEAM, 4 * BEAM):
-            found = range_search(x, lists, medoids, queries, slack, min(beam, n))
-            found = np.union1d(found, found % n * n + found // n)
-            if np.isin(true, found).mean() >= RECALL:
-                break
-        else:
-            found = all_pairs_in_blocks(x, queries, slack)
-    i, j = found // n, found % n
-    sure = [np.einsum("id,id->i", vectors[a], vectors[b]) >= least for a, b in zip(*(np.array_split(c, len(i) // 200_000 + 1) for c in (i, j)))]
-    keep = np.concatenate(sure) & (i != j)
-    return i[keep], j[keep]
+        found = all_pairs_in_blocks(x, queries, slack)
+    i, j = confirmed(vectors, found // n, found % n, least)
+    return i[i != j], j[i != j]

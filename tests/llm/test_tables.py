@@ -1,6 +1,7 @@
 """Operators that compare, group or mix the rows of a whole table."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cleanlens.llm import embeddings, lines, mixing, near_duplicates, urls, vector_graph
@@ -186,3 +187,10 @@ def test_vectors_that_link_with_nothing(spark):
     found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in embeddings.similar_vectors(table).collect()}
     assert found == {k: (0, k) for k in [*range(2, 11), None]} | {0: (1, 0), 1: (1, 0)}
     assert embeddings.similar_vectors(table.limit(0)).count() == 0
+
+
+def test_many_pairs_just_out_of_range_are_no_links():
+    # Two blocks of a region, 250,000 pairs, whose cosines are a little below the limit.
+    one, other = np.array([1.0, 0.0]), np.array([np.cos(np.arccos(0.98) + 1e-12), np.sin(np.arccos(0.98) + 1e-12)])
+    rows = [{"vec_id": k, "embedding": one if k < 500 else other, "asking": k < 500, "indexed": k >= 500, "regions": [0]} for k in range(1000)]
+    assert embeddings.search_block(pd.DataFrame(rows), 0.98).empty
