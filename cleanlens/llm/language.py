@@ -15,13 +15,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cleanlens.llm.common import bounded_sample, id_bucket, map_texts, read_table
+from cleanlens.llm.common import bounded_sample, id_bucket, map_texts, read_table, staged, text_slices
 
 ORDER = 4  # characters per n-gram; four 16-bit characters fill one 64-bit key
-MAX_GRAMS = 400_000  # commonest n-grams over all languages that the models keep
+MAX_GRAMS = 400_000  # n-grams that the models keep, the same number for each language
 CALIBRATION_TEXTS = 2_000
 REJECT_QUANTILE = 0.999
 FOLDS, HELD_OUT = 5, 0
@@ -65,14 +65,17 @@ def grams_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class KneserNey:
-    """Interpolated Kneser-Ney probabilities of one language, from the counts of its longest n-grams."""
+    """Interpolated Kneser-Ney probabilities of one language, from the counts of its longest n-grams.
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+    ``rare`` is how many of these occur once and twice, where ``counts`` doesn't hold them all.
+    """
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, rare: tuple[int, int] | None = None):
         self.levels = []  # per order, longest first: n-grams, their discounted share, contexts, weight left over
         for n in range(ORDER, 0, -1):
             order = np.argsort(grams)
             grams, counts = grams[order], counts[order].astype(float)
-            ones, twos = (counts == 1).sum(), (counts == 2).sum()
+            ones, twos = rare if rare and n == ORDER else ((counts == 1).sum(), (counts == 2).sum())
             cut = min(max(ones / max(ones + 2 * twos, 1), 0.1), 0.9)
             contexts, of = np.unique(grams >> np.uint64(16), return_inverse=True)
             total = np.bincount(of, counts)
@@ -104,9 +107,11 @@ class LanguageModels:
     limits: np.ndarray | None = None
 
     @classmethod
-    def from_counts(cls, languages: list[str], grams: np.ndarray, counts: np.ndarray) -> LanguageModels:
+    def from_counts(
+        cls, languages: list[str], grams: np.ndarray, counts: np.ndarray, rare: dict[str, tuple[int, int]] | None = None
+    ) -> LanguageModels:
         names, of = np.unique(np.array(languages, object).astype(str), return_inverse=True)
-        models = [KneserNey(grams[of == k], counts[of == k]) for k in range(len(names))]
+        models = [KneserNey(grams[of == k], counts[of == k], (rare or {}).get(name)) for k, name in enumerate(names)]
         known = np.unique(grams)
         costs = np.stack([-np.log(m.probability(known)) for m in models], 1).astype(np.float32)
         return cls(names.tolist(), models, known, costs)
@@ -149,7 +154,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
     """How often each packed n-gram occurs in the texts of each language; sums per batch, then over all."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, "text")):
             languages = np.array(batch.column("lang").to_pylist(), object)
             texts = batch.column("text").to_pylist()
             for name in sorted(set(languages)):
@@ -164,19 +169,38 @@ def count_grams(docs: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def commonest_grams(counts: DataFrame, most: int) -> tuple[DataFrame, dict[str, tuple[int, int]]]:
+    """The commonest n-grams of each language, and how many of all its n-grams occur once and twice.
+
+    ``counts`` has lang, gram and n. The languages share ``most`` n-grams equally, so a rare one
+    keeps as many as a common one. How many n-grams occur n times tells which n to keep;
+    of those at the limit a hash picks as many as there is room for.
+    """
+    levels = staged(counts.groupBy("lang", "n").agg(F.count("*").alias("grams")), "gram-levels")
+    rare = {}
+    for row in levels.groupBy("lang").agg(*[F.sum(F.when(F.col("n") == n, F.col("grams")).otherwise(0)).alias(f"n{n}") for n in (1, 2)]).collect():
+        rare[row["lang"]] = (row["n1"], row["n2"])
+    upto = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("n")))
+    room = (most // max(len(rare), 1) - (upto - F.col("grams"))) / F.col("grams")
+    levels = levels.select("lang", "n", room.alias("room")).where("room > 0")
+    place = F.pmod(F.xxhash64("gram"), F.lit(1_000_000)) / 1_000_000
+    return counts.join(levels, ["lang", "n"]).where(place < F.col("room")).select("lang", "gram", "n"), rare
+
+
 def fit_languages(docs: DataFrame, most: int = MAX_GRAMS) -> LanguageModels | None:
     """Count n-grams over all labelled texts and build the models.
 
     ``docs`` has doc_id, text and lang; rows with a NULL text or language are
-    not used. The models keep the ``most`` commonest n-grams, which bounds their
-    size whatever the corpus holds. Without any labelled text there is no model.
+    not used. The models keep about ``most`` n-grams, the commonest of each language,
+    which bounds their size whatever the corpus holds. Without any labelled text there is no model.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    top = count_grams(known).orderBy(F.desc("n"), "lang", "gram").limit(most).toPandas()
+    top, rare = commonest_grams(staged(count_grams(known), "grams"), most)
+    top = top.toPandas().sort_values(["lang", "gram"])
     if top.empty:
         return None
     grams = top["gram"].to_numpy(np.int64).view(np.uint64)
-    models = LanguageModels.from_counts(top["lang"].tolist(), grams, top["n"].to_numpy())
+    models = LanguageModels.from_counts(top["lang"].tolist(), grams, top["n"].to_numpy(), rare)
     sample = bounded_sample(known.select("doc_id", "text", "lang"), "doc_id", CALIBRATION_TEXTS).toPandas()
     sample = sample[sample["lang"].isin(models.languages)]
     if len(sample):

@@ -53,6 +53,18 @@ def test_toxicity_with_one_class_or_no_labels_flags_nothing():
         assert toxicity.train(texts, labels).probability(np.zeros(1))[0] < toxicity.THRESHOLD
 
 
+def test_a_rare_language_keeps_its_model_beside_a_common_one(spark):
+    # Made-up words; the common language has far more different n-grams than the models may keep.
+    rng = np.random.default_rng(9)
+    text = lambda letters: " ".join("".join(rng.choice(list(letters), 6)) for _ in range(60))
+    rows = [(k, text("abcdefghijklmnop"), "common") for k in range(400)] + [(k, text("jklmnopqrs"), "rare") for k in range(400, 404)]
+    models = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most=6_000)
+    assert 4_000 < len(models.grams) < 6_600
+    tried = [text("jklmnopqrs") for _ in range(50)] + [text("abcdefghijklmnop") for _ in range(50)]
+    found = language.identify_languages(table(spark, tried), models).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in found] == ["rare"] * 50 + ["common"] * 50
+
+
 def test_language_models_are_probabilities_and_tell_languages_apart(spark):
     texts = ["the weather is good and the sun is out there"] * 20 + ["das wetter ist schön und die sonne scheint"] * 20
     rows = [(i, t, "en" if i < 20 else "de", i) for i, t in enumerate(texts)] + [(98, None, "en", 0), (99, "the", None, 0)]
