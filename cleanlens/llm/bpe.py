@@ -31,7 +31,7 @@ SEPARATORS = regex.compile("[\\x1c-\\x1f]")
 # How the vocabulary splits a chunk before merging.
 PIECE = regex.compile(f"'s|'t|'re|'ve|'m|'ll|'d|\\p{{L}}+|\\p{{N}}|[^{SPACES}\\p{{L}}\\p{{N}}]+")
 WORD_END = "</w>"
-MAX_REMEMBERED = 300_000  # chunks kept between batches; then the memory is emptied, which changes no result
+MAX_REMEMBERED = 500_000  # chunks kept between batches; then the memory is emptied, which changes no result
 
 
 def byte_symbols() -> list[str]:
@@ -62,7 +62,8 @@ class PairIndexEncoder:
         self.last = np.array([vocab[s + WORD_END] for s in symbols], np.int64)
         self.id_bytes = {i: i.to_bytes(4, "little") for i in self.tokens}
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.known: dict[str, tuple[bytes, str]] = {}
+        self.known: dict[str, bytes] = {}  # ids of each chunk, and its tokens
+        self.known_tokens: dict[str, str] = {}
 
     def merge(self, words: list[bytes]) -> list[list[int]]:
         """Token ids of each word, given as UTF-8 bytes."""
@@ -136,12 +137,12 @@ class PairIndexEncoder:
         id_bytes, tokens = self.id_bytes.__getitem__, self.tokens.__getitem__
         for chunk, parts in pieces.items():
             ids = found[parts[0]] if len(parts) == 1 else list(chain.from_iterable([found[p] for p in parts]))
-            self.known[chunk] = b"".join(map(id_bytes, ids)), " ".join(map(tokens, ids))
+            self.known[chunk], self.known_tokens[chunk] = b"".join(map(id_bytes, ids)), " ".join(map(tokens, ids))
 
     def chunks(self, text: str) -> list[str]:
         return CHUNK.findall(text) if SEPARATORS.search(text) else text.split()
 
-    def encode(self, texts: list[str | None]) -> list[tuple[bytes, str]]:
+    def encode(self, texts: list[str | None], remembered: int = MAX_REMEMBERED) -> list[tuple[bytes, str]]:
         """Ids as little-endian 32-bit integers, and the decoded text, of each text."""
         split = []  # per text: lists of chunks, with the ids of special tokens between them
         for text in texts:
@@ -152,11 +153,12 @@ class PairIndexEncoder:
             if isinstance(part, list):
                 seen.update(part)
         new = seen.difference(self.known)
-        if len(self.known) + len(new) > MAX_REMEMBERED:
+        if len(self.known) + len(new) > remembered:
             self.known.clear()
+            self.known_tokens.clear()
             new = seen
         self.learn(new)
-        out = []
+        out, ids_of, tokens_of = [], self.known.__getitem__, self.known_tokens.__getitem__
         for parts in split:
             ids, tokens = [], []
             for part in parts:
@@ -164,9 +166,8 @@ class PairIndexEncoder:
                     ids.append(self.id_bytes[part])
                     tokens.append(self.tokens[part])
                 elif part:
-                    found = [self.known[chunk] for chunk in part]
-                    ids += [i for i, _ in found]
-                    tokens += [t for _, t in found]
+                    ids += map(ids_of, part)
+                    tokens += map(tokens_of, part)
             out.append((b"".join(ids), " ".join(tokens)))
         return out
 
@@ -183,14 +184,15 @@ def tokenizer_definition(folder: str | None = None) -> str:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, definition: str, digests: bool = False) -> DataFrame:
+def encode_documents(docs: DataFrame, definition: str, digests: bool = False, remembered: int = MAX_REMEMBERED) -> DataFrame:
     """Encode and decode the ``text`` of each row; the other columns pass through.
 
     Adds ``n_tokens`` and either ``ids`` (array of ids) and ``decoded`` or, with
     ``digests``, only their SHA-256. A NULL text counts as empty: no tokens and
     an empty decoded text. Each row is encoded on its own account, so repeated
     rows and repeated ids give repeated results. Input columns named like a new
-    one are replaced.
+    one are replaced. Each Python worker remembers up to ``remembered`` chunks, which
+    changes its memory and speed only.
     """
     added = {"n_tokens": "long"} | (
         {"ids_sha256": "string", "decoded_sha256": "string"} if digests else {"ids": "array<int>", "decoded": "string"}
@@ -200,7 +202,7 @@ def encode_documents(docs: DataFrame, definition: str, digests: bool = False) ->
         encoder = encoder_for(definition)
 
         def work(texts):
-            done = encoder.encode(texts)
+            done = encoder.encode(texts, remembered)
             out = {"n_tokens": [len(ids) // 4 for ids, _ in done]}
             if digests:
                 out["ids_sha256"] = [hashlib.sha256(ids).hexdigest() for ids, _ in done]

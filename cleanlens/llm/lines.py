@@ -18,7 +18,8 @@ from cleanlens.llm.components import connected_components
 
 WIDTH = 10  # characters per shingle; shorter lines only repeat as exact copies
 SIMILARITY = 0.8
-BLOCK = 100  # lines in one block when a bucket is compared in full
+HEADS, SETTLING = 6, 0.05  # heads that a bucket tries at most, for as long as they are similar to this share of its lines
+BLOCK = 100  # lines in one block when what is left of a bucket is compared in full
 ORDERS = [random.Random(k).getrandbits(64) - (1 << 63) for k in range(12)]
 # Each band compares three minima. The bands overlap: two lines of similarity 0.8
 # meet in at least one of them with a probability of 97 %.
@@ -46,25 +47,41 @@ def line_signatures(lines: DataFrame) -> DataFrame:
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links (a, b) between ids of distinct lines whose shingle sets are similar enough.
+    """Links (a, b) between ids of distinct lines; they connect all lines that similar shingle sets connect.
 
-    In each bucket of a band all lines are first compared with the one of lowest
-    id, which settles most buckets, whatever their size. Lines of a bucket that are
-    then still in different components are compared with each other.
+    In each bucket of a band all lines are first compared with one of them, the
+    head. Lines that this leaves in other components are compared with a new head from
+    among them, for as long as that settles many lines, whatever the size of their
+    group. Only what is still in different components then is compared line by line.
     """
     keys = F.array(*[F.xxhash64(F.lit(k), *[f"m{i}" for i in band]) for k, band in enumerate(BANDS)])
     banded = staged(line_signatures(lines), "signatures").select(F.explode(keys).alias("band"), "id")
-    heads = banded.groupBy("band").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head != last")
-    members = staged(banded.join(growing(heads.select("band", "head")), "band").where("id != head"), "buckets")
-    pairs = staged(members.select("head", "id").distinct(), "pairs")
-    ids = pairs.select(F.explode(F.array("head", "id")).alias("id")).distinct()
-    texts = staged(lines.join(growing(ids), "id", "left_semi").dropDuplicates(["id"]), "lines")
-    both = pairs.join(texts.withColumnRenamed("line", "other"), "id")
-    both = both.join(texts.select(F.col("id").alias("head"), "line"), "head")
+    shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("band")
+    members = staged(banded.join(growing(shared), "band", "left_semi"), "buckets")
+    texts = staged(lines.join(growing(members.select("id").distinct()), "id", "left_semi").dropDuplicates(["id"]), "lines")
+    links, open_lines = None, members
+    for turn in range(HEADS):
+        heads = open_lines.groupBy("band").agg(F.min_by("id", F.xxhash64(F.lit(turn), "id")).alias("head"))
+        open_lines = staged(open_lines.join(growing(heads), "band").where("id != head"), "open")
+        pairs = staged(open_lines.select("head", "id").distinct(), "pairs")
+        found = staged(similar_pairs(pairs, texts, similarity), "links")
+        links = found if links is None else links.unionByName(found)
+        settled = staged(connected_components(links), "settled")
+        if found.count() < SETTLING * pairs.count():
+            break
+        own = open_lines.join(growing(settled), "id", "left").withColumn("own", F.coalesce("component", "id")).drop("component")
+        other = settled.select(F.col("id").alias("head"), "component")
+        open_lines = own.join(growing(other), "head", "left").where(F.col("own") != F.coalesce("component", "head")).select("band", "id")
+    return links.unionByName(links_across(members, texts, settled, similarity))
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) of the pairs (head, id) whose lines are similar enough."""
+    both = pairs.join(growing(texts.withColumnRenamed("line", "other")), "id")
+    both = both.join(growing(texts.select(F.col("id").alias("head"), "line")), "head")
     sets = F.array(F.struct(shingle_hashes(F.col("line")).alias("x"), shingle_hashes(F.col("other")).alias("y")))
     links = both.where(F.exists(sets, lambda s: close(s["x"], s["y"], similarity)))
-    links = staged(links.select(F.col("head").alias("a"), F.col("id").alias("b")), "links")
-    return links.unionByName(links_across(members, texts, connected_components(links), similarity))
+    return links.select(F.col("head").alias("a"), F.col("id").alias("b"))
 
 
 def close(x: Column, y: Column, similarity: float) -> Column:
@@ -75,7 +92,7 @@ def close(x: Column, y: Column, similarity: float) -> Column:
 
 
 def links_across(members: DataFrame, texts: DataFrame, settled: DataFrame, similarity: float) -> DataFrame:
-    """Links between lines that share a bucket (band, id) but are still in different components.
+    """Links between components whose lines share a bucket (band, id), one for each two components that meet.
 
     The lines of such a bucket are dealt into blocks of bounded size, large
     components into blocks of their own, and all blocks are compared with each
@@ -90,8 +107,9 @@ def links_across(members: DataFrame, texts: DataFrame, settled: DataFrame, simil
     counts = sizes.groupBy("band", "owner").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
     dealt = nodes.join(growing(sizes.drop("n")), ["band", "component"]).join(growing(counts), ["band", "owner"])
     dealt = dealt.withColumn("block", F.xxhash64("owner", F.pmod(F.xxhash64("id"), F.col("blocks"))))
-    dealt = dealt.join(growing(texts), "id").groupBy("band", "owner", "block")
-    blocks = staged(dealt.agg(F.collect_list(F.struct("id", "component", "line")).alias("lines")), "blocks")
+    sets = texts.select("id", shingle_hashes(F.col("line")).alias("set"))
+    dealt = dealt.join(growing(sets), "id").groupBy("band", "owner", "block")
+    blocks = staged(dealt.agg(F.collect_list(F.struct("component", "set")).alias("lines")), "blocks")
 
     ends = blocks.select("band", "owner", "block")
     other = ends.select("band", F.col("owner").alias("other"), F.col("block").alias("with"))
@@ -99,19 +117,11 @@ def links_across(members: DataFrame, texts: DataFrame, settled: DataFrame, simil
     pairs = pairs.join(growing(blocks.drop("owner")), ["band", "block"])
     pairs = pairs.join(growing(blocks.select("band", F.col("block").alias("with"), F.col("lines").alias("others"))), ["band", "with"])
 
-    def shingled(line: Column) -> Column:
-        return F.struct(line["id"].alias("id"), line["component"].alias("component"), shingle_hashes(line["line"]).alias("set"))
+    def links_of(x: Column) -> Column:
+        near = F.filter("others", lambda y: (x["component"] != y["component"]) & close(x["set"], y["set"], similarity))
+        return F.transform(near, lambda y: F.struct(x["component"].alias("a"), y["component"].alias("b")))
 
-    def links_of(x: Column, others: Column) -> Column:
-        near = F.filter(others, lambda y: (x["component"] != y["component"]) & close(x["set"], y["set"], similarity))
-        return F.transform(near, lambda y: F.struct(x["id"].alias("a"), y["id"].alias("b")))
-
-    # Arrays of one element bind what they hold, so each set of a block is made once.
-    def links_between(sides: Column) -> Column:
-        return F.flatten(F.transform(sides["lines"], lambda x: links_of(x, sides["others"])))
-
-    sides = F.struct(F.transform("lines", shingled).alias("lines"), F.transform("others", shingled).alias("others"))
-    return pairs.select(F.inline(F.flatten(F.transform(F.array(sides), links_between))))
+    return pairs.select(F.inline(F.array_distinct(F.flatten(F.transform("lines", links_of))))).distinct()
 
 
 def one_character_apart(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

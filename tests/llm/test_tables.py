@@ -194,3 +194,23 @@ def test_many_pairs_just_out_of_range_are_no_links():
     one, other = np.array([1.0, 0.0]), np.array([np.cos(np.arccos(0.98) + 1e-12), np.sin(np.arccos(0.98) + 1e-12)])
     rows = [{"vec_id": k, "embedding": one if k < 500 else other, "asking": k < 500, "indexed": k >= 500, "regions": [0]} for k in range(1000)]
     assert embeddings.search_block(pd.DataFrame(rows), 0.98).empty
+
+
+def test_lines_equal_a_comparison_of_all_pairs(spark):
+    """At least 90 % of the links of a plain comparison, and no other, in groups that no single line is similar to."""
+    rng = np.random.default_rng(12)
+    letters = list("abcdefghijklmnopqrstuvwxyz      ")
+    made = []
+    for size in [1] * 60 + [2] * 40 + [30, 120]:
+        base = "".join(rng.choice(letters, 150))
+        for _ in range(size):
+            at = int(rng.integers(0, 140))
+            made.append(base[:at] + "".join(rng.choice(letters, 3)) + base[at + 3 :])
+            base = made[-1] if size < 100 and rng.random() < 0.3 else base  # chains drift away from their first line
+    lines_table = spark.createDataFrame(list(enumerate(made)), "id long, line string")
+    sets = [{line[k : k + lines.WIDTH] for k in range(len(line) - lines.WIDTH + 1)} for line in made]
+    true = [(a, b) for a in range(len(made)) for b in range(a) if len(sets[a] & sets[b]) >= lines.SIMILARITY * len(sets[a] | sets[b])]
+    found = {r["id"]: r["component"] for r in connected_components(lines.similar_lines(lines_table)).collect()}
+    want = roots(len(made), true)
+    assert all(want[i] == want[component] for i, component in found.items())
+    assert np.mean([found.get(a, a) == found.get(b, b) for a, b in true]) >= 0.9
