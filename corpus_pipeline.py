@@ -16,6 +16,8 @@ from cleanlens.llm.mixing import mix_documents
 from cleanlens.llm.near_duplicates import near_duplicates
 from cleanlens.llm.toxicity import fit_toxicity, score_toxicity
 
+REMEMBERED = 300_000  # chunks per Python worker; the encoder shares its memory with what earlier stages left
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labels table, does not reject."""
@@ -42,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix, with the text they decode to."""
-    return encode_documents(docs.select("doc_id", "source", "text"), tokenizer_definition())
+    return encode_documents(docs.select("doc_id", "source", "text"), tokenizer_definition(), remembered=REMEMBERED)
 
 
 STAGES = [
