@@ -18,7 +18,7 @@ from cleanlens.llm.components import connected_components
 
 WIDTH = 10  # characters per shingle; shorter lines only repeat as exact copies
 SIMILARITY = 0.8
-HEADS, SETTLING = 6, 0.05  # heads that a bucket tries at most, for as long as they are similar to this share of its lines
+HEADS, SETTLING = 2, 0.05  # heads that a bucket tries at most, for as long as they are similar to this share of its lines
 BLOCK = 100  # lines in one block when what is left of a bucket is compared in full
 ORDERS = [random.Random(k).getrandbits(64) - (1 << 63) for k in range(12)]
 # Each band compares three minima. The bands overlap: two lines of similarity 0.8
