@@ -107,9 +107,8 @@ def links_across(members: DataFrame, texts: DataFrame, settled: DataFrame, simil
     counts = sizes.groupBy("band", "owner").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
     dealt = nodes.join(growing(sizes.drop("n")), ["band", "component"]).join(growing(counts), ["band", "owner"])
     dealt = dealt.withColumn("block", F.xxhash64("owner", F.pmod(F.xxhash64("id"), F.col("blocks"))))
-    sets = texts.select("id", shingle_hashes(F.col("line")).alias("set"))
-    dealt = dealt.join(growing(sets), "id").groupBy("band", "owner", "block")
-    blocks = staged(dealt.agg(F.collect_list(F.struct("component", "set")).alias("lines")), "blocks")
+    dealt = dealt.join(growing(texts), "id").groupBy("band", "owner", "block")
+    blocks = staged(dealt.agg(F.collect_list(F.struct("component", "line")).alias("lines")), "blocks")
 
     ends = blocks.select("band", "owner", "block")
     other = ends.select("band", F.col("owner").alias("other"), F.col("block").alias("with"))
@@ -117,11 +116,20 @@ def links_across(members: DataFrame, texts: DataFrame, settled: DataFrame, simil
     pairs = pairs.join(growing(blocks.drop("owner")), ["band", "block"])
     pairs = pairs.join(growing(blocks.select("band", F.col("block").alias("with"), F.col("lines").alias("others"))), ["band", "with"])
 
-    def links_of(x: Column) -> Column:
-        near = F.filter("others", lambda y: (x["component"] != y["component"]) & close(x["set"], y["set"], similarity))
+    # Shingle sets take several times the room of their lines, so they are made here and never stored.
+    def shingled(line: Column) -> Column:
+        return F.struct(line["component"].alias("component"), shingle_hashes(line["line"]).alias("set"))
+
+    def links_of(x: Column, others: Column) -> Column:
+        near = F.filter(others, lambda y: (x["component"] != y["component"]) & close(x["set"], y["set"], similarity))
         return F.transform(near, lambda y: F.struct(x["component"].alias("a"), y["component"].alias("b")))
 
-    return pairs.select(F.inline(F.array_distinct(F.flatten(F.transform("lines", links_of))))).distinct()
+    # An array of one element binds what it holds, so each set of a block is made once.
+    def links_between(sides: Column) -> Column:
+        return F.flatten(F.transform(sides["lines"], lambda x: links_of(x, sides["others"])))
+
+    sides = F.struct(F.transform("lines", shingled).alias("lines"), F.transform("others", shingled).alias("others"))
+    return pairs.select(F.inline(F.array_distinct(F.flatten(F.transform(F.array(sides), links_between))))).distinct()
 
 
 def one_character_apart(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
