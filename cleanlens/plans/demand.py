@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleanlens.functions.scalars import ratio
-from cleanlens.plans.taxi_cleaning import clean_trips
+from cleanlens.plans.taxi_cleaning import TAXI_CLEAN_SQL, clean_trips
 from cleanlens.sources.files import read_table, read_zones, table_path
 
 FIRST_DAY, DAYS = date(2023, 12, 4), 28
@@ -130,9 +130,54 @@ def repositioning_plan(clean: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def fleet_allocation(clean: DataFrame) -> DataFrame:
+    """Cabs that each zone must hold at the start of each date, so that every pickup finds one.
+
+    Cabs move only with passengers: a trip takes one at its pickup and leaves one at its
+    dropoff, each counted on the date of its own time; at the same instant dropoffs come
+    first. The cabs needed are the largest lead that pickups ever have over dropoffs.
+    Moves are summed per instant, then put in order within each hour and after that hour
+    by hour, so a busy zone never sorts its trips.
+    """
+    moves = F.array(
+        F.struct(F.col("pulocationid").alias("location_id"), F.col("tpep_pickup_datetime").alias("at"), F.lit(1).alias("out"), F.lit(0).alias("back")),
+        F.struct(F.col("dolocationid").alias("location_id"), F.col("tpep_dropoff_datetime").alias("at"), F.lit(0).alias("out"), F.lit(1).alias("back")),
+    )
+    instants = clean.select(F.inline(moves)).groupBy("location_id", "at").agg(F.sum("out").alias("out"), F.sum("back").alias("back"))
+    instants = instants.withColumn("date", F.to_date("at")).withColumn("hour", F.hour("at"))
+    lead = F.sum(F.col("out") - F.col("back"))
+    hours = instants.withColumn("lead", lead.over(Window.partitionBy("location_id", "date", "hour").orderBy("at")))
+    hours = hours.groupBy("location_id", "date", "hour").agg(F.sum("out").alias("out"), F.sum("back").alias("back"), F.max("lead").alias("lead"))
+    earlier = Window.partitionBy("location_id", "date").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.withColumn("lead", F.col("lead") + F.coalesce(lead.over(earlier), F.lit(0)))
+    days = hours.groupBy("date", "location_id").agg(
+        F.sum("out").alias("pickups"), F.sum("back").alias("dropoffs"), F.greatest(F.max("lead"), F.lit(0)).alias("cabs_at_start")
+    )
+    return days.withColumn("cabs_at_end", F.col("cabs_at_start") + F.col("dropoffs") - F.col("pickups"))
+
+
 def zone_demand_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zone_demand_forecast(clean_trips(read_table(spark, tables_dir, "taxi_trips")))
 
 
 def repositioning_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repositioning_plan(clean_trips(read_table(spark, tables_dir, "taxi_trips")), read_zones(spark, table_path(tables_dir, "taxi_zones")))
+
+
+def fleet_allocation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fleet_allocation(clean_trips(read_table(spark, tables_dir, "taxi_trips")))
+
+
+# Reference SQL (DuckDB) over a view named taxi_trips: one running sum over all single moves of a zone and date.
+FLEET_ALLOCATION_SQL = f"""
+WITH clean AS ({TAXI_CLEAN_SQL}),
+moves AS (
+  SELECT pulocationid AS location_id, tpep_pickup_datetime AS t, 1 AS step FROM clean
+  UNION ALL SELECT dolocationid, tpep_dropoff_datetime, -1 FROM clean),
+leads AS (
+  SELECT *, CAST(t AS DATE) AS date,
+         sum(step) OVER (PARTITION BY location_id, CAST(t AS DATE) ORDER BY t, step ROWS UNBOUNDED PRECEDING) AS lead FROM moves)
+SELECT date, location_id, count_if(step = 1) AS pickups, count_if(step = -1) AS dropoffs,
+       greatest(max(lead), 0) AS cabs_at_start, greatest(max(lead), 0) - sum(step) AS cabs_at_end
+FROM leads GROUP BY date, location_id
+"""

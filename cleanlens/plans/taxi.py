@@ -32,6 +32,7 @@ from cleanlens.functions.scalars import (
 )
 from cleanlens.operators.aggregates import compare_cohorts, correlation
 from cleanlens.operators.columns import hour_in_range
+from cleanlens.operators.drift import successive_drift
 from cleanlens.operators.joins import densify, domain_frame
 from cleanlens.operators.profiling import (
     box_stats,
@@ -43,6 +44,7 @@ from cleanlens.operators.profiling import (
 )
 from cleanlens.operators.ranking import share_of_total, top_k
 from cleanlens.operators.sampling import sample_rows, stratified_sample
+from cleanlens.operators.selection import selected_percentiles
 from cleanlens.plans.taxi_cleaning import clean_trips, paid_trips
 from cleanlens.session import new_work_dir
 from cleanlens.sources.files import MonthlyFiles, read_monthly_files, read_zones, table_path, write_csv, write_parquet
@@ -60,6 +62,11 @@ SURCHARGE_COLUMNS = (
     "airport_fee",
     "tolls_amount",
 )
+# Raw measures whose distribution tells whether a monthly file was delivered well.
+DRIFT_MEASURES = (
+    "passenger_count", "trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "improvement_surcharge", "total_amount", "congestion_surcharge", "Airport_fee",
+)
 NIGHT_FIRST_HOUR, NIGHT_LAST_HOUR = 23, 5
 
 
@@ -109,6 +116,11 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def file_drift(raw: DataFrame) -> DataFrame:
+    """Per monthly file and measure, how much missing values and the distribution changed since the file before."""
+    return successive_drift(raw, "source_file", DRIFT_MEASURES)
+
+
 def file_month_start(source_file: Column) -> Column:
     """First instant of the month named by 'YYYY-MM.parquet'."""
     return F.to_timestamp_ntz(F.concat(F.substring(source_file, 1, 7), F.lit("-01 00:00:00")))
@@ -592,18 +604,14 @@ def scatter_points(
     paid: DataFrame, x_column: str = "trip_distance", y_column: str = "fare_amount", n: int = 50_000, seed: int = 42
 ) -> DataFrame:
     """Up to n sampled (x, y) points with each axis's exact 99th percentile over all rows."""
-    # One scalar subquery over all rows, evaluated once.
-    p99 = paid.agg(
-        F.array(
-            F.percentile(F.col(x_column).cast("double"), 0.99),
-            F.percentile(F.col(y_column).cast("double"), 0.99),
-        )
-    ).scalar()
     # Rows with the same (x, y) are interchangeable in the output, so the
     # uniform draw runs over the two columns only.
     pairs = paid.select(F.col(x_column).cast("double").alias("x"), F.col(y_column).cast("double").alias("y"))
+    # One scalar subquery over all rows, evaluated once.
+    found = selected_percentiles(pairs, ["x", "y"], [0.99])
+    p99 = found.agg(F.struct(*[F.max(F.when(F.col("column_name") == c, F.get("percentiles", F.lit(0)))).alias(c) for c in ("x", "y")])).scalar()
     points = sample_rows(pairs, n=n, seed=seed)
-    return points.select("x", "y", p99[0].alias("x_p99"), p99[1].alias("y_p99"))
+    return points.select("x", "y", p99["x"].alias("x_p99"), p99["y"].alias("y_p99"))
 
 
 def slow_routes(paid: DataFrame, min_trips: int = 30, k: int = 20) -> DataFrame:
@@ -855,6 +863,10 @@ def duplicate_rows_job(spark, d):
     return duplicate_rows(_raw(spark, d))
 
 
+def file_drift_job(spark, d):
+    return file_drift(_raw(spark, d))
+
+
 def late_rows_by_file_job(spark, d):
     return late_rows_by_file(_raw(spark, d))
 

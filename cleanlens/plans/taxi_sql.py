@@ -400,3 +400,24 @@ SELECT hour_start, CAST(MAX(n) AS BIGINT) AS peak_cabs,
        (SELECT SUM(epoch_us(e) - epoch_us(s)) / 3600000000.0 FROM parts WHERE parts.hour_start = cabs.hour_start) AS cab_hours
 FROM cabs GROUP BY hour_start
 """
+
+# Both shares are looked up at every value that either file has.
+TAXI_FILE_DRIFT_SQL = """
+WITH v AS (
+  SELECT source_file, measure, value FROM taxi_trips UNPIVOT INCLUDE NULLS (value FOR measure IN (
+    passenger_count, trip_distance, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+    improvement_surcharge, total_amount, congestion_surcharge, Airport_fee))),
+x AS (SELECT source_file, measure, CASE WHEN isnan(value) THEN NULL ELSE value END AS value FROM v),
+s AS (SELECT source_file, measure, count(value) AS n, 1 - count(value) / count(*) AS missing FROM x GROUP BY ALL),
+p AS (SELECT *, lag(source_file) OVER w AS old_file, lag(n) OVER w AS old_n, lag(missing) OVER w AS old_missing
+      FROM s WINDOW w AS (PARTITION BY measure ORDER BY source_file)),
+g AS (SELECT source_file, measure, value, count(*) AS n FROM x WHERE value IS NOT NULL GROUP BY ALL),
+c AS (SELECT source_file, measure, value, sum(n) OVER (PARTITION BY source_file, measure ORDER BY value) AS upto FROM g),
+places AS (SELECT DISTINCT p.source_file, p.old_file, p.measure, p.n, p.old_n, c.value
+       FROM p JOIN c ON c.measure = p.measure AND c.source_file IN (p.source_file, p.old_file) WHERE p.n > 0 AND p.old_n > 0),
+d AS (SELECT q.source_file, q.measure, max(abs(coalesce(a.upto, 0) / q.n - coalesce(b.upto, 0) / q.old_n)) AS drift
+      FROM places q ASOF LEFT JOIN c a ON a.source_file = q.source_file AND a.measure = q.measure AND a.value <= q.value
+      ASOF LEFT JOIN c b ON b.source_file = q.old_file AND b.measure = q.measure AND b.value <= q.value GROUP BY ALL)
+SELECT p.source_file, p.measure, missing AS missing_share, missing - old_missing AS missing_change, d.drift
+FROM p LEFT JOIN d ON d.source_file = p.source_file AND d.measure = p.measure WHERE p.old_file IS NOT NULL
+"""
