@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cleanlens.operators.selection import selected_percentiles
+
 
 def aggregate(df: DataFrame, measures: Mapping[str, Column], where: Column | None = None) -> DataFrame:
     """One row of named measures over the (optionally filtered) table."""
@@ -74,13 +76,8 @@ def mode_value(df: DataFrame, col: str) -> DataFrame:
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """Linearly interpolated quantiles, one row per column."""
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    agg = df.agg(*[F.percentile(F.col(c).cast("double"), arr).alias(f"__q{i}") for i, c in enumerate(cols)])
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), *[F.col(f"__q{i}")[j].alias(f"q{j}") for j in range(len(probs))])
-        for i, c in enumerate(cols)
-    ]
-    return agg.select(F.inline(F.array(*structs)))
+    found = selected_percentiles(df, cols, probs)
+    return found.select("column_name", *[F.get("percentiles", F.lit(j)).alias(f"q{j}") for j in range(len(probs))])
 
 
 def approx_median(df: DataFrame, col: str, accuracy: int = 10000) -> DataFrame:

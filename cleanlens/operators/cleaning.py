@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cleanlens.functions.scalars import parse_number, yes_no_flag
+from cleanlens.operators.selection import selected_percentiles
+
+MAX_BROADCAST_GROUPS = 100_000
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:
@@ -60,8 +63,8 @@ def scalars(df: DataFrame, exprs: Mapping[str, Column]) -> dict:
 def impute_median(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Fill each listed (default: every numeric) column with its exact median."""
     cols = list(cols) if cols is not None else numeric_columns(df)
-    stats = scalars(df, {c: F.median(c) for c in cols})
-    return fill_with(df, stats)
+    found = selected_percentiles(df, cols, [0.5]).where("percentiles is not null").collect() if cols else []
+    return fill_with(df, {r["column_name"]: r["percentiles"][0] for r in found})
 
 
 def fill_with(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
@@ -91,13 +94,16 @@ def impute_group_median(
 
     A NULL key forms its own group. With ``drop_null_key_values`` rows whose key
     is NULL lose their value first and so take the overall median, as a group
-    transform that skips NULL keys would do.
+    transform that skips NULL keys would do. Up to MAX_BROADCAST_GROUPS medians are
+    sent to the rows, which then stay where they are; beyond that both are shuffled.
     """
     tmp = "__group_median"
     base = df
     if drop_null_key_values:
         base = base.withColumn(col, F.when(F.col(by).isNotNull(), F.col(col)))
-    medians = base.groupBy(F.col(by).alias("__key")).agg(F.median(col).alias(tmp))
+    medians = base.groupBy(F.col(by).alias("__key")).agg(F.median(col).alias(tmp)).persist()
+    if medians.count() <= MAX_BROADCAST_GROUPS:
+        medians = F.broadcast(medians)
     joined = base.join(medians, F.col(by).eqNullSafe(F.col("__key")), "left")
     filled = joined.withColumn(col, F.coalesce(F.col(col), F.col(tmp))).drop("__key", tmp)
     overall = scalars(filled, {"m": F.median(col)})["m"]

@@ -122,5 +122,10 @@ def sample_rows(df: DataFrame, n: int = 50_000, seed: int = 42) -> DataFrame:
     term = exp_draw(F.col("__j")) / (F.col(_COPIES) - F.col("__j") + 1)
     copies = spread.select(*qcols, F.sum(term).over(per_row).alias(_KEY))
     keyed = singles.unionByName(copies)
+    # Of N keys about N * (1 - exp(-t)) are below t. Twelve standard deviations above n there
+    # are n of them for certain, so the last task gets little more than n rows from all others.
+    rows = counted.agg(F.sum(_COPIES)).scalar()
+    share = F.lit(n + 12 * n**0.5 + 100) / rows
+    keyed = keyed.where((share >= 1) | (F.col(_KEY) <= -F.log1p(-share)))
     order = [F.col(_KEY), *[c.asc_nulls_first() for c in qcols]]
     return keyed.orderBy(*order).limit(n).select(*qcols)
