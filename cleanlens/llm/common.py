@@ -45,6 +45,17 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def without_lines(text: Column, places: Column) -> Column:
+    """The text without the lines at ``places``, numbered from 0; NULL places leave it as it is."""
+    # An array of one element binds the split text, so it is split once. array_except hashes the places.
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.transform(kept, lambda at: F.get(lines, at))
+
+    left = F.flatten(F.transform(F.array(F.split(text, "\n")), rest))
+    return F.when(places.isNull(), text).otherwise(F.array_join(left, "\n"))
+
+
 def id_bucket(key: Column, buckets: int) -> Column:
     """Stable fold of a row: crc32 of its id written as text, modulo the number of folds."""
     return F.crc32(key.cast("string").cast("binary")) % buckets

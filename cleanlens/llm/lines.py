@@ -13,7 +13,7 @@ import random
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanlens.llm.common import growing, read_table, staged
+from cleanlens.llm.common import growing, read_table, staged, without_lines
 from cleanlens.llm.components import connected_components
 
 WIDTH = 10  # characters per shingle; shorter lines only repeat as exact copies
@@ -182,9 +182,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> Data
     """
     dropped = repeated_lines(docs, similarity).select(F.col("doc_id").alias("__doc"), F.col("dropped").alias("__dropped"))
     joined = docs.join(growing(dropped), F.col("doc_id") == F.col("__doc"), "left")
-    rest = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("__dropped", at))
-    text = F.when(F.col("__dropped").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
-    return joined.withColumn("text", text).select(*docs.columns)
+    return joined.withColumn("text", without_lines(F.col("text"), F.col("__dropped"))).select(*docs.columns)
 
 
 def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:

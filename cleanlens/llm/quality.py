@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanlens.llm.common import growing, map_texts, read_table, staged
+from cleanlens.llm.common import growing, map_texts, read_table, staged, without_lines
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -96,10 +96,8 @@ def judge_quality(docs: DataFrame, host: str = "source", line_texts: int = LINE_
     own = F.col("n_words") - F.col("n_boilerplate")
     judged = judged.withColumn("base_failed", failed)
     judged = judged.withColumn("kept", ~F.col("base_failed") & (own >= own_share * F.col("n_words")))
-    rest = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("places", at))
-    own_text = F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(rest, "\n"))
     judged = rows.join(growing(staged(judged, "verdicts")), ["host", "text_hash"])
-    return judged.select("doc_id", *counts, "base_failed", "kept", "n_boilerplate", own_text.alias("own_text"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "n_boilerplate", without_lines(F.col("text"), F.col("places")).alias("own_text"))
 
 
 def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:

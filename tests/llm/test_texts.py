@@ -8,7 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from cleanlens.llm import bpe, language, quality, secrets, toxicity
+from cleanlens.llm.common import without_lines
 
 # Made up for these tests: no NULL, empty, odd or repeated text is real.
 ODD_TEXTS = [None, "", " \n\t", "a", "Word " * 5_000, "ΑΣ ΟΔΟΣ İ ß é", "x<|endoftext|>y", "\x1c\x85 　z", "same text", "same text"]
@@ -125,3 +128,11 @@ def test_secret_patterns_and_guess_costs(spark):
     spans = [[(s["kind"], s["start"], s["end"]) for s in r["secrets"]] for r in rows]
     assert spans[0] == [("assign", 0, 22)] and spans[1] == [("access", 2, 20), ("hex", 21, 37)]
     assert [k for k, *_ in spans[2]] == ["guess"] and spans[3] == spans[4] == []
+
+
+def test_lines_are_dropped_by_place_in_long_texts_too(spark):
+    long = "\n".join(f"line {i}" for i in range(200_000))
+    rows = [(long, list(range(199_999))), ("a\n\nb\na", [0]), ("a", [0]), ("a\nb", None), (None, [1])]
+    table = spark.createDataFrame(rows, "text string, places array<int>")
+    found = [r[0] for r in table.select(without_lines(F.col("text"), F.col("places"))).collect()]
+    assert found == ["line 199999", "\nb\na", "", "a\nb", None]
