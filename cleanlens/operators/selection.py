@@ -25,19 +25,21 @@ def selected_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[flo
     sketch = values.groupBy("i").agg(F.count("*").alias("n"), F.percentile_approx("value", F.array(*map(F.lit, edges)), ACCURACY).alias("edges"))
     # So few values that the margin is less than a few ranks are all kept.
     few, k = F.col("n") < 2 * ACCURACY, len(probs)
-    lows = F.when(~few, F.slice("edges", 1, k)).otherwise(F.array(F.lit(float("-inf"))))
-    highs = F.when(~few, F.slice("edges", k + 1, k)).otherwise(F.array(F.lit(float("nan"))))  # NaN is the largest value
-    ranges = sketch.select("i", "n", F.arrays_zip(lows.alias("low"), highs.alias("high")).alias("ranges"))
+    low = [F.when(few, float("-inf")).otherwise(F.get("edges", F.lit(j))).alias(f"low{j}") for j in range(k)]
+    high = [F.when(few, float("nan")).otherwise(F.get("edges", F.lit(k + j))).alias(f"high{j}") for j in range(k)]  # NaN is the largest value
+    ranges = sketch.select("i", "n", *low, *high)
 
     # There is one row of ranges for each column.
     near = values.join(F.broadcast(ranges.drop("n")), "i")
-    inside = F.exists("ranges", lambda r: (F.col("value") >= r["low"]) & (F.col("value") <= r["high"]))
-    next_low = F.array_min(F.transform("ranges", lambda r: F.when(r["low"] > F.col("value"), r["low"])))
+    inside, next_low = F.lit(False), F.lit(None).cast("double")
+    for j in range(k):
+        inside = inside | ((F.col("value") >= F.col(f"low{j}")) & (F.col("value") <= F.col(f"high{j}")))
+        next_low = F.least(next_low, F.when(F.col(f"low{j}") > F.col("value"), F.col(f"low{j}")))
     counted = near.select("i", inside.alias("inside"), F.when(inside, F.col("value")).otherwise(next_low).alias("value"))
     # Values outside are counted just below the next range; those above all ranges aren't needed.
     counted = counted.where("value is not null").groupBy("i", "value", "inside").agg(F.count("*").alias("count"))
     ranked = counted.withColumn("end", F.sum("count").over(Window.partitionBy("i").orderBy("value", "inside")))
-    ranked = ranked.join(F.broadcast(ranges.drop("ranges")), "i")
+    ranked = ranked.join(F.broadcast(ranges.select("i", "n")), "i")
 
     found = []
     for p in probs:
