@@ -56,8 +56,7 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """
     keys = F.array(*[F.xxhash64(F.lit(k), *[f"m{i}" for i in band]) for k, band in enumerate(BANDS)])
     banded = staged(line_signatures(lines), "signatures").select(F.explode(keys).alias("band"), "id")
-    shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("band")
-    members = staged(banded.join(growing(shared), "band", "left_semi"), "buckets")
+    members = staged(banded.join(growing(different_buckets(banded)), "band", "left_semi"), "buckets")
     texts = staged(lines.join(growing(members.select("id").distinct()), "id", "left_semi").dropDuplicates(["id"]), "lines")
     links, open_lines = None, members
     for turn in range(HEADS):
@@ -75,6 +74,13 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     return links.unionByName(links_across(members, texts, settled, similarity))
 
 
+def different_buckets(banded: DataFrame) -> DataFrame:
+    """Bands that several lines share, one for each set of lines: similar lines meet in many bands, often without any others."""
+    lines = [F.count("*").alias("n"), F.bit_xor("id").alias("x"), F.bit_xor(F.xxhash64("id")).alias("y")]
+    buckets = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high"), *lines).where("low != high")
+    return buckets.groupBy("low", "high", "n", "x", "y").agg(F.min("band").alias("band")).select("band")
+
+
 def similar_pairs(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) of the pairs (head, id) whose lines are similar enough."""
     both = pairs.join(growing(texts.withColumnRenamed("line", "other")), "id")
@@ -115,18 +121,23 @@ def links_across(members: DataFrame, texts: DataFrame, settled: DataFrame, simil
     pairs = ends.join(growing(other), "band").where("block <= with and (owner = 0 or owner != other)").select("band", "block", "with")
     pairs = pairs.join(growing(blocks.drop("owner")), ["band", "block"])
     pairs = pairs.join(growing(blocks.select("band", F.col("block").alias("with"), F.col("lines").alias("others"))), ["band", "with"])
+    pairs = pairs.withColumn("others", F.when(F.col("block") != F.col("with"), F.col("others")))  # a block alone has its sets made once
 
     # Shingle sets take several times the room of their lines, so they are made here and never stored.
     def shingled(line: Column) -> Column:
         return F.struct(line["component"].alias("component"), shingle_hashes(line["line"]).alias("set"))
 
-    def links_of(x: Column, others: Column) -> Column:
-        near = F.filter(others, lambda y: (x["component"] != y["component"]) & close(x["set"], y["set"], similarity))
+    def links_of(x: Column, sides: Column) -> Column:
+        # Within one block each two lines meet twice, so one of the two orders is enough.
+        def apart(y: Column) -> Column:
+            return (x["component"] < y["component"]) | (sides["others"].isNotNull() & (x["component"] != y["component"]))
+
+        near = F.filter(F.coalesce(sides["others"], sides["lines"]), lambda y: apart(y) & close(x["set"], y["set"], similarity))
         return F.transform(near, lambda y: F.struct(x["component"].alias("a"), y["component"].alias("b")))
 
     # An array of one element binds what it holds, so each set of a block is made once.
     def links_between(sides: Column) -> Column:
-        return F.flatten(F.transform(sides["lines"], lambda x: links_of(x, sides["others"])))
+        return F.flatten(F.transform(sides["lines"], lambda x: links_of(x, sides)))
 
     sides = F.struct(F.transform("lines", shingled).alias("lines"), F.transform("others", shingled).alias("others"))
     return pairs.select(F.inline(F.array_distinct(F.flatten(F.transform(F.array(sides), links_between))))).distinct()

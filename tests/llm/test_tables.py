@@ -79,6 +79,12 @@ def test_short_lines_with_one_other_character_inside_are_similar(spark):
     assert kept == dict(enumerate(texts)) | dict.fromkeys([1, 2, 3, 4, 9], "")
 
 
+def test_lines_that_meet_in_many_bands_are_compared_once(spark):
+    rows = [(band, line) for band in range(8) for line in (1, 2)] + [(8, 1), (8, 2), (8, 3), (9, 3)]
+    found = {r["band"] for r in lines.different_buckets(spark.createDataFrame(rows, "band long, id long")).collect()}
+    assert found == {0, 8}
+
+
 def test_similar_lines_meet_in_a_bucket_whose_lowest_line_is_like_none_of_them(spark, monkeypatch):
     monkeypatch.setattr(lines, "BLOCK", 4)
     rng = np.random.default_rng(8)
