@@ -21,6 +21,15 @@ from cleanlens.operators.selection import selected_percentiles
 MAX_BROADCAST_GROUPS = 100_000
 
 
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """A table of statistics, kept so that it is computed once, and broadcast if it has few rows.
+
+    Joined by a shuffle, all rows of a common group would be read by one task.
+    """
+    table = table.persist()
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_GROUPS else table
+
+
 def drop_duplicates(df: DataFrame) -> DataFrame:
     """Remove rows equal in every column (NULLs compare equal)."""
     return df.dropDuplicates()

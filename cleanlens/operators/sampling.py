@@ -4,11 +4,11 @@ Rows are ranked by a seeded 64-bit hash of their content, so a draw does not
 change with partitioning or reruns. Neither sampler sends a whole stratum, a
 group of identical rows or the table to one task:
 
-* identical rows are first collapsed into one row with a multiplicity
-  (a map-side combined aggregate), so a hot group of copies costs one row;
 * every stratum is cut into hash buckets, the per-bucket counts (an
   aggregated table) decide which buckets are taken whole, and only the one
-  boundary bucket per stratum is ranked row by row.
+  boundary bucket per stratum is shuffled and ranked row by row;
+* identical rows are collapsed into one row with a multiplicity before they are
+  ranked (a map-side combined aggregate), so a hot group of copies costs one row.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cleanlens.operators.cleaning import broadcast_if_few
+
 _KEY = "__sample_key"
 _COPIES = "__copies"
 _BUCKET = "__bucket"
@@ -53,39 +55,24 @@ def stratified_sample(
     """
     cols = list(df.columns)
     strata = list(strata)
-    distinct = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias(_COPIES))
-    distinct = distinct.withColumn(_KEY, _content_key(cols, seed))
-    # One row per stratum; adaptive execution broadcasts it when it is small.
-    sizes = distinct.groupBy(*strata).agg(F.sum(_COPIES).alias("__n")).withColumn(
-        "__quota", F.bround(F.col("__n") * F.lit(fraction)).cast("long")
-    )
-    sized = _join_null_safe(distinct, sizes.filter(F.col("__quota") > 0), strata)
-    content_order = [F.col(f"`{c}`").asc_nulls_first() for c in cols]
-
-    def take_in(partition_cols, need):
-        w = Window.partitionBy(*partition_cols).orderBy(_KEY, *content_order).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        before = F.sum(_COPIES).over(w) - F.col(_COPIES)
-        return F.greatest(F.lit(0), F.least(F.col(_COPIES), need - before))
-
-    sized = sized.withColumn(_BUCKET, F.shiftright(_KEY, 64 - bucket_bits))
-    per_bucket = sized.groupBy(*strata, _BUCKET).agg(F.sum(_COPIES).alias("bucket_rows"), F.max("__quota").alias("__quota"))
+    keyed = df.withColumn(_KEY, _content_key(cols, seed)).withColumn(_BUCKET, F.shiftright(_KEY, 64 - bucket_bits))
+    sizes = keyed.groupBy(*strata, _BUCKET).agg(F.count(F.lit(1)).alias("__rows"))
     running = Window.partitionBy(*strata).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    plan = (
-        per_bucket.withColumn("before", F.sum("bucket_rows").over(running) - F.col("bucket_rows"))
-        .filter(F.col("before") < F.col("__quota"))
-        .select(*strata, _BUCKET, (F.col("__quota") - F.col("before")).alias("need"), "bucket_rows")
-    )
-    chosen = _join_null_safe(sized.drop("__quota"), plan, [*strata, _BUCKET])
-    whole = F.col("bucket_rows") <= F.col("need")
-    taken = chosen.filter(whole).withColumn("__take", F.col(_COPIES))
-    boundary = chosen.filter(~whole).withColumn("__take", take_in([*strata, _BUCKET], F.col("need")))
-    picked = taken.unionByName(boundary).filter(F.col("__take") > 0)
-    return picked.select(
-        *[F.col(f"`{c}`") for c in cols],
-        F.explode(F.array_repeat(F.lit(True), F.col("__take").cast("int"))).alias("__one"),
-    ).drop("__one")
+    before = F.sum("__rows").over(running) - F.col("__rows")
+    quota = F.bround(F.sum("__rows").over(Window.partitionBy(*strata)) * F.lit(fraction)).cast("long")
+    sizes = sizes.select(*strata, F.col(_BUCKET).alias("__last"), "__rows", (quota - before).alias("__need"))
+    # One row per stratum: its boundary bucket and how many rows to take from it.
+    plan = sizes.filter((F.col("__need") > 0) & (F.col("__need") <= F.col("__rows"))).drop("__rows")
+    chosen = _join_null_safe(keyed, broadcast_if_few(plan), strata)
+    whole = chosen.filter(F.col(_BUCKET) < F.col("__last")).select(*[F.col(f"`{c}`") for c in cols])
+    boundary = chosen.filter(F.col(_BUCKET) == F.col("__last"))
+    boundary = boundary.groupBy(*[F.col(f"`{c}`") for c in cols], _KEY, "__need").agg(F.count(F.lit(1)).alias(_COPIES))
+    content_order = [F.col(f"`{c}`").asc_nulls_first() for c in cols]
+    ranks = Window.partitionBy(*strata).orderBy(_KEY, *content_order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left = F.col("__need") - F.sum(_COPIES).over(ranks) + F.col(_COPIES)
+    taken = boundary.withColumn("__take", F.least(F.col(_COPIES), left)).filter(F.col("__take") > 0)
+    copies = F.explode(F.array_repeat(F.lit(True), F.col("__take").cast("int"))).alias("__one")
+    return whole.unionByName(taken.select(*[F.col(f"`{c}`") for c in cols], copies).drop("__one"))
 
 
 def _unit(h):

@@ -104,10 +104,14 @@ def negative_fare_audit(raw: DataFrame) -> DataFrame:
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Per file: rows, distinct rows, extra copies and repeated groups.
 
-    Identical rows are collapsed first (map-side combined), so a large group
-    of copies becomes one row with its multiplicity.
+    Rows are told apart by 128 bits of hashes, which take far less room than the rows.
+    Copies are counted before they are shuffled, so a large group of them becomes one row.
     """
-    copies = raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias("__m"))
+    columns = [F.col(f"`{c}`") for c in raw.columns]
+    # A NULL leaves a hash as it is, so the places of the NULLs are hashed too.
+    content = [*columns, *[c.isNull() for c in columns]]
+    hashes = [F.xxhash64(F.lit(seed), *content).alias(f"__h{seed}") for seed in (1, 2)]
+    copies = raw.groupBy("source_file", *hashes).agg(F.count(F.lit(1)).alias("__m"))
     return copies.groupBy("source_file").agg(
         F.sum("__m").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
@@ -156,7 +160,8 @@ def monthly_sample(raw: DataFrame, fraction: float = 0.05, seed: int = 42) -> Da
     base = raw.filter(F.col(PICKUP).isNotNull()).withColumns(
         {"__date": F.to_date(PICKUP), "__hour": _hour()}
     )
-    drawn = stratified_sample(base, ["source_file", "__date", "__hour"], fraction=fraction, seed=seed)
+    # An hour has few trips, so 64 buckets leave few to rank and few counts to shuffle.
+    drawn = stratified_sample(base, ["source_file", "__date", "__hour"], fraction=fraction, seed=seed, bucket_bits=6)
     return drawn.select(*cols)
 
 

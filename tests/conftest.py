@@ -42,3 +42,9 @@ def odd():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="cleanlens-case-")
+
+
+def plan_nodes(node):
+    """The steps of a logical plan from the top, without those behind kept tables and subqueries."""
+    below = node.children()
+    return [node, *(n for i in range(below.size()) for n in plan_nodes(below.apply(i)))]

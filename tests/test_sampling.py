@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cleanlens.operators.sampling import sample_rows, stratified_sample
 from cleanlens.plans import taxi
-from tests.conftest import data_root
+from tests.conftest import data_root, plan_nodes
 
 
 def _multiset(df):
@@ -129,3 +130,27 @@ def test_null_stratum_is_sampled(spark):
         out = stratified_sample(df, ["g"], fraction=0.1, bucket_bits=bits)
         counts = {r.g: r["count"] for r in out.groupBy("g").count().collect()}
         assert counts == {None: 4, "a": 2}
+
+
+def test_only_the_boundary_bucket_of_a_stratum_is_shuffled(spark):
+    df = spark.range(0, 3000).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"))
+    drawn = stratified_sample(df, ["g"], fraction=0.1)
+    whole = drawn._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+    assert "Aggregate" not in whole.split("InMemoryRelation")[0]
+    assert drawn.count() == 300
+
+
+def test_repeated_trips_are_found_without_shuffling_whole_rows(spark):
+    rows = [("a", None, 1), ("a", 1, None), ("a", 1, None), ("b", 1, None)]
+    found = taxi.duplicate_rows(spark.createDataFrame(rows, "source_file string, x int, y int"))
+    keys = re.findall(r"hashpartitioning\(([^)]*)", found._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any(" x#" in k for k in keys)
+    assert {tuple(r) for r in found.collect()} == {("a", 3, 2, 1, 1), ("b", 1, 1, 0, 0)}
+
+
+def test_only_rows_that_can_be_drawn_are_expanded_into_their_copies(spark):
+    df = spark.range(0, 20_000).select((F.col("id") % 50).alias("a"))
+    drawn = sample_rows(df, n=20)
+    expanded = next(n for n in plan_nodes(drawn._jdf.queryExecution().optimizedPlan()) if n.nodeName() == "Generate")
+    assert any(n.nodeName() == "Filter" and "LOG1P" in n.simpleString(1000) for n in plan_nodes(expanded))
+    assert drawn.count() == 20
