@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cleanlens.operators.selection import selected_percentiles
+
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -99,11 +101,9 @@ def describe_columns(
     """count, mean, std (sample), min, percentiles, max per column.
 
     The median (``p50``) is always among the percentiles. Percentiles are
-    exact and interpolated by default. Exact percentiles keep
-    one buffer entry per distinct value, which suits codes, cents and
-    second-resolution durations; for a truly continuous column at scale pass
-    ``accuracy`` to use Spark's quantile sketch instead (an observed value
-    within rank n / accuracy). ``names`` overrides the percentile column names
+    exact and interpolated by default, found by selection, so that no task holds
+    all values of a column. ``accuracy`` uses Spark's quantile sketch instead (an
+    observed value within rank n / accuracy), which reads the rows once. ``names`` overrides the percentile column names
     (default ``p25`` style).
     """
     percentiles = list(percentiles)
@@ -111,22 +111,22 @@ def describe_columns(
     if 0.5 not in percentiles:  # the median is always reported
         percentiles.append(0.5)
         names.append("p50")
-    probs = F.array(*[F.lit(float(p)) for p in percentiles])
     entries = [F.struct(F.lit(i).alias("__i"), _q(c).cast("double").alias("__x")) for i, c in enumerate(cols)]
     values = df.select(F.inline(F.array(*entries)))
     x = F.col("__x")
+    listed = df.sparkSession.createDataFrame(list(enumerate(cols)), "__i int, column_name string")
     measures = [F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max")]
     if accuracy is None:
-        summary = values.groupBy("__i").agg(*measures)
-        # Rows are counted per value first, so a percentile meets each distinct value once.
-        counted = values.filter(x.isNotNull()).groupBy("__i", "__x").agg(F.count(F.lit(1)).alias("__n"))
-        quantiles = counted.groupBy("__i").agg(F.percentile(x, probs, F.col("__n")).alias("__p"))
-        summary = summary.join(quantiles, "__i", "left")
+        # Both tables have one row per column.
+        quantiles = selected_percentiles(df, cols, percentiles).select("column_name", F.col("percentiles").alias("__p"))
+        summary = values.groupBy("__i").agg(*measures).join(F.broadcast(listed), "__i").drop("__i")
+        summary = summary.join(F.broadcast(quantiles), "column_name", "left")
     else:
+        probs = F.array(*[F.lit(float(p)) for p in percentiles])
         summary = values.groupBy("__i").agg(*measures, F.percentile_approx(x, probs, accuracy).alias("__p"))
+        summary = summary.join(F.broadcast(listed), "__i").drop("__i")
     # An empty table still has a row per column.
-    listed = df.sparkSession.createDataFrame(list(enumerate(cols)), "__i int, column_name string")
-    out = listed.join(summary, "__i", "left").withColumn("count", F.coalesce("count", F.lit(0).cast("long")))
+    out = listed.join(summary, "column_name", "left").withColumn("count", F.coalesce("count", F.lit(0).cast("long")))
     return out.select(
         "column_name", "count", "mean", "std", "min", *[F.col("__p")[j].alias(n) for j, n in enumerate(names)], "max"
     )

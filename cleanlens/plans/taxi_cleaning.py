@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cleanlens.functions.scalars import minutes_between
-from cleanlens.operators.cleaning import mode_expr, scalars
+from cleanlens.operators.cleaning import broadcast_if_few, mode_expr, scalars
 from cleanlens.operators.columns import any_rule, drop_columns, merge_case_variants
 
 MONEY_COLUMNS = (
@@ -95,7 +95,7 @@ def _join_stats(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
     for k in keys:
         c = F.col(k).eqNullSafe(F.col(f"__k_{k}"))
         cond = c if cond is None else cond & c
-    return df.join(renamed, cond, "left").drop(*[f"__k_{k}" for k in keys])
+    return df.join(broadcast_if_few(renamed), cond, "left").drop(*[f"__k_{k}" for k in keys])
 
 
 def _repair_counts(df: DataFrame, pc_fill: Column, rc_mode: Column) -> DataFrame:

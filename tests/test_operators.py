@@ -219,6 +219,12 @@ def test_describe_always_reports_the_median(spark):
     assert R.describe_columns(df, ["x"], accuracy=100).first().p50 in (2.0, 3.0)
 
 
+def test_no_task_holds_all_values_of_a_described_column(spark):
+    found = R.describe_columns(spark.range(1, 5).toDF("x"), ["x"])
+    assert " percentile(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.first().p50 == 2.5
+
+
 def test_box_stats_keeps_a_null_group(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 2.0), (None, 100.0), (1, 5.0)], "g int, v double")
     got = {r.g: r for r in R.box_stats(df, "v", "g").collect()}

@@ -1,7 +1,8 @@
 import pytest
 
 from cleanlens.plans import taxi, taxi_cleaning, taxi_sql
-from tests.conftest import data_root
+from cleanlens.plans.taxi_cleaning import clean_trips
+from tests.conftest import data_root, plan_nodes
 from tests.oracle import assert_matches
 
 CASES = [
@@ -86,3 +87,10 @@ def test_added_queries_match_sql(spark, module, job, sql, which):
     code, sqlmod = mods[module]
     tables = f"{data_root()}/{which}"
     assert_matches(getattr(code, job)(spark, tables), tables, getattr(sqlmod, sql), rel=1e-7)
+
+
+def test_statistics_of_common_groups_are_joined_without_a_shuffle_of_the_trips(spark):
+    raw = spark.read.parquet(f"{data_root()}/sf0.001/taxi_trips.parquet")
+    for clean in (clean_trips(raw), clean_trips(raw, per="source_file")):
+        joins = [n.simpleString(1000) for n in plan_nodes(clean._jdf.queryExecution().optimizedPlan()) if n.nodeName() == "Join"]
+        assert joins and all("strategy=broadcast" in j for j in joins)
