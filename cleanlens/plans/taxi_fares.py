@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cleanlens.operators.cleaning import broadcast_if_few
 from cleanlens.plans.taxi_cleaning import clean_trips, paid_trips
 from cleanlens.sources.files import read_table
 
@@ -44,11 +45,10 @@ def fare_anomalies(paid: DataFrame, times: float = 3.0) -> DataFrame:
     Repeated trips count as often as they stand there. A trip without another of its rate
     code and zone is fitted exactly.
     """
-    # One row per rate code and zone; Spark broadcasts it if its measured size allows.
-    models = fare_models(paid)
+    models = fare_models(paid).persist()  # one row per rate code and zone, used twice
     overall = models.select("rate", "trips", "squares").distinct().agg(F.sqrt(F.try_divide(F.sum("squares"), F.sum("trips"))).alias("typical"))
     models = models.withColumnRenamed(ZONE, "zone").drop(RATE, "trips", "squares").crossJoin(F.broadcast(overall))
-    trips = paid.select(*COLUMNS).join(models, F.col(RATE).eqNullSafe(F.col("rate")) & F.col(ZONE).eqNullSafe(F.col("zone")))
+    trips = paid.select(*COLUMNS).join(broadcast_if_few(models), F.col(RATE).eqNullSafe(F.col("rate")) & F.col(ZONE).eqNullSafe(F.col("zone")))
     expected = F.col("mean_y") + F.col("by_x") * (F.col(X) - F.col("mean_x")) + F.col("by_z") * (F.col(Z) - F.col("mean_z"))
     trips = trips.withColumn("expected_fare", expected)
     return trips.where(F.abs(F.col(Y) - F.col("expected_fare")) > times * F.col("typical")).select(*COLUMNS, "expected_fare")
