@@ -32,22 +32,26 @@ def daily_series(weather: DataFrame) -> DataFrame:
     values of the row that were filled in. Rows without a valid date are left out.
     """
     dated = weather.withColumn("day", parse_date("Date")).where("day is not null")
-    reported = dated.groupBy("Location", "day").agg(*[F.avg(m).alias(m) for m in (*STEADY, "Rainfall")])
-    spans = dated.groupBy("Location").agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
-    series = spans.select("Location", F.explode("days").alias("day")).join(reported, ["Location", "day"], "left")
+    # Reports without a location say nothing about each other.
+    known = [F.avg(F.when(F.col("Location").isNotNull(), F.col(m))).alias(m) for m in (*STEADY, "Rainfall")]
+    reported = dated.groupBy("Location", "day").agg(*known)
 
+    # Only reports are sorted; the missing days up to the next report are added afterwards.
     # The records after a day are those before it in falling order, so both directions keep running values.
-    nearest = {}
-    for side, order in {"before": F.col("day"), "after": F.col("day").desc()}.items():
-        so_far = Window.partitionBy("Location").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        for m in STEADY:
-            record = F.when(F.col(m).isNotNull(), F.struct("day", F.col(m).alias("value")))
-            nearest[f"{side}_{m}"] = F.last(record, ignorenulls=True).over(so_far)
-    series = series.withColumns(nearest)
-    full = [F.coalesce(m, on_the_line(F.col(f"before_{m}"), F.col(f"after_{m}"), F.col("day"))).alias(m) for m in STEADY]
-    gaps = [F.col(m).isNull() & (F.col(f"before_{m}").isNotNull() | F.col(f"after_{m}").isNotNull()) for m in STEADY]
+    rising, falling = (Window.partitionBy("Location").orderBy(order) for order in (F.col("day"), F.col("day").desc()))
+    sides = {"before": rising.rowsBetween(Window.unboundedPreceding, 0), "after": falling.rowsBetween(Window.unboundedPreceding, -1)}
+    nearest = {"next": F.lead("day").over(rising)}
+    for m in STEADY:
+        record = F.when(F.col(m).isNotNull(), F.struct("day", F.col(m).alias("value")))
+        nearest |= {f"{side}_{m}": F.last(record, ignorenulls=True).over(window) for side, window in sides.items()}
+    days = F.sequence("day", F.coalesce(F.date_sub("next", 1), "day"))
+    series = reported.withColumns(nearest).withColumn("at", F.explode(days))
+
+    own = {m: F.when(F.col("at") == F.col("day"), F.col(m)) for m in (*STEADY, "Rainfall")}
+    full = [F.coalesce(own[m], on_the_line(F.col(f"before_{m}"), F.col(f"after_{m}"), F.col("at"))).alias(m) for m in STEADY]
+    gaps = [own[m].isNull() & (F.col(f"before_{m}").isNotNull() | F.col(f"after_{m}").isNotNull()) for m in STEADY]
     filled = sum((gap.cast("int") for gap in gaps), F.lit(0))
-    return series.select("Location", F.col("day").alias("Date"), *full, "Rainfall", filled.alias("filled"))
+    return series.select("Location", F.col("at").alias("Date"), *full, own["Rainfall"].alias("Rainfall"), filled.alias("filled"))
 
 
 def daily_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:

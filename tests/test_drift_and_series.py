@@ -76,3 +76,13 @@ def test_percentiles_equal_a_full_sort(spark):
         assert found[name]["n"] == len(values)
         assert found[name]["percentiles"] == pytest.approx(np.quantile(values, probs).tolist(), rel=1e-12)
     assert found["none"]["n"] == 0 and found["none"]["percentiles"] is None
+
+
+def test_missing_days_are_added_after_the_reports_are_sorted(spark):
+    empty = dict.fromkeys((*weather_series.STEADY, "Rainfall"))
+    reports = [{**empty, "Date": f"2020-01-0{d}", "Location": "x", "MinTemp": t} for d, t in ((1, 1.0), (3, None), (5, 5.0))]
+    columns = ["Date string", "Location string", *[f"{m} double" for m in empty]]
+    series = weather_series.daily_series(spark.createDataFrame(reports, ", ".join(columns)))
+    plan = series._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Window")
+    assert [r["MinTemp"] for r in series.orderBy("Date").collect()] == [1.0, 2.0, 3.0, 4.0, 5.0]
