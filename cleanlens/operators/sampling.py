@@ -98,21 +98,28 @@ def sample_rows(df: DataFrame, n: int = 50_000, seed: int = 42) -> DataFrame:
     def exp_draw(j):
         return -F.log1p(-_unit(F.xxhash64(F.lit(seed), *qcols, j)))
 
+    # Of N keys about N * (1 - exp(-t)) are below t. Twelve standard deviations above n there
+    # are n of them for certain, so rows whose smallest key is above t are never expanded.
+    rows = counted.agg(F.sum(_COPIES)).scalar()
+    share = F.lit(n + 12 * n**0.5 + 100) / rows
+
+    def low(key):
+        return (share >= 1) | (key <= -F.log1p(-share))
+
+    counted = counted.filter(low(exp_draw(F.lit(1)) / F.col(_COPIES)))
+    expected = F.when(share < 1, F.col(_COPIES) * share).otherwise(F.col(_COPIES))
+    most = F.least(F.col(_COPIES), F.lit(n), F.ceil(expected + 12 * F.sqrt(expected) + 12))
     singles = counted.filter(F.col(_COPIES) == 1).select(*qcols, exp_draw(F.lit(1)).alias(_KEY))
     spread = counted.filter(F.col(_COPIES) > 1).select(
         *qcols,
         F.col(_COPIES),
-        F.explode(F.sequence(F.lit(1), F.least(F.col(_COPIES), F.lit(n)).cast("int"))).alias("__j"),
+        F.explode(F.sequence(F.lit(1), most.cast("int"))).alias("__j"),
     )
     # S_j = sum_{i<=j} E_i / (m - i + 1) orders the copies' uniform keys.
     per_row = Window.partitionBy(*qcols).orderBy("__j").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     term = exp_draw(F.col("__j")) / (F.col(_COPIES) - F.col("__j") + 1)
     copies = spread.select(*qcols, F.sum(term).over(per_row).alias(_KEY))
     keyed = singles.unionByName(copies)
-    # Of N keys about N * (1 - exp(-t)) are below t. Twelve standard deviations above n there
-    # are n of them for certain, so the last task gets little more than n rows from all others.
-    rows = counted.agg(F.sum(_COPIES)).scalar()
-    share = F.lit(n + 12 * n**0.5 + 100) / rows
-    keyed = keyed.where((share >= 1) | (F.col(_KEY) <= -F.log1p(-share)))
+    keyed = keyed.where(low(F.col(_KEY)))  # the last task gets little more than n rows from all others
     order = [F.col(_KEY), *[c.asc_nulls_first() for c in qcols]]
     return keyed.orderBy(*order).limit(n).select(*qcols)
