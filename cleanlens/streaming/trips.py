@@ -136,6 +136,16 @@ def read_hourly_counts(spark: SparkSession, result_dir: str) -> DataFrame:
     )
 
 
+def same_months(trips: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Trips of the months that ``arrived`` has trips of.
+
+    A batch has few months, so they are sent to the trips. Joined by a shuffle, all
+    trips of a month would be read by one task.
+    """
+    months = arrived.select(F.col("source_file").alias("__month")).distinct()
+    return trips.join(F.broadcast(months), F.col("source_file").eqNullSafe(F.col("__month")), "left_semi")
+
+
 def start_incremental_clean(
     stream: DataFrame, clean_dir: str, raw_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -152,12 +162,10 @@ def start_incremental_clean(
         spark = batch.sparkSession
         _write_batch(batch, raw_dir, batch_id)
         arrived = spark.read.schema(batch.schema).parquet(f"{raw_dir.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
-        months = arrived.select(F.col("source_file").alias("__month")).distinct()
         # Folders of later batches exist only if this batch is a replay; their rows come with their own batch.
         kept = spark.read.schema(batch.schema.add(BATCH_COLUMN, "long")).parquet(raw_dir)
         kept = kept.filter(F.col(BATCH_COLUMN) <= batch_id).drop(BATCH_COLUMN)
-        touched = kept.join(months, F.col("source_file").eqNullSafe(F.col("__month")), "left_semi")
-        touched = touched.persist(StorageLevel.MEMORY_AND_DISK)  # read by the statistics passes and the write
+        touched = same_months(kept, arrived).persist(StorageLevel.MEMORY_AND_DISK)  # read by the statistics passes and the write
         try:
             (
                 clean_trips(touched, per="source_file")

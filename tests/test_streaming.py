@@ -140,6 +140,17 @@ def test_a_month_in_several_files_and_batches_is_cleaned_as_a_whole(spark, raw,
     assert _multiset(trips.read_clean_table(spark, f"{scratch_dir}/clean")) == _multiset(clean_trips(month))
 
 
+def test_trips_of_a_month_are_not_gathered_in_one_task(spark, raw):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the new files were large
+    try:
+        found = trips.same_months(raw, raw.filter(F.col("source_file") == MONTHS[1]))
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert _multiset(found) == _multiset(raw.filter(F.col("source_file") == MONTHS[1]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def _clean_all(spark, schema, root):
     stream = trips.trip_stream(spark, f"{root}/files/*", schema, files_per_batch=1)
     trips.run_to_end(trips.start_incremental_clean(stream, f"{root}/clean", f"{root}/raw", f"{root}/ckpt"))
