@@ -733,6 +733,7 @@ def trip_report(
     sample_fraction: float | None = None,
     seed: int = 42,
     monthly_pattern: str | None = None,
+    clean_path: str | None = None,
 ) -> dict[str, DataFrame]:
     """Sampling (optional), cleaning and the trip questions, in that order.
 
@@ -741,8 +742,8 @@ def trip_report(
     left out and listed in the ``skipped_files`` answer. With ``sample_fraction``
     the exact per-(file, date, hour) sample is written as Parquet and as headed
     CSV below ``out_dir`` and becomes the input of the cleaning. The cleaned
-    trips are written (overwriting) below ``out_dir`` and every analysis reads
-    that materialised table instead of re-running the cleaning.
+    trips are written (overwriting) to ``clean_path``, by default ``clean_trips`` below
+    ``out_dir``, and every analysis reads that table instead of re-running the cleaning.
     """
     root = out_dir.rstrip("/")
     skipped: list[str] = []
@@ -754,7 +755,7 @@ def trip_report(
         write_parquet(monthly_sample(raw, fraction=sample_fraction, seed=seed), f"{root}/sample_parquet")
         raw = spark.read.parquet(f"{root}/sample_parquet")
         write_csv(raw, f"{root}/sample_csv")
-    clean_path = f"{root}/clean_trips"
+    clean_path = clean_path or f"{root}/clean_trips"
     write_parquet(clean_trips(raw), clean_path)
     clean = spark.read.parquet(clean_path)
     paid = paid_trips(clean)
@@ -808,8 +809,9 @@ def trip_report(
 def report_job(spark, d):
     """The whole study over all trips: writes every answer as a table below the shared work folder; returns their row counts."""
     root = new_work_dir(spark, "trip-report")
-    answers = trip_report(spark, table_path(d, "taxi_trips"), table_path(d, "taxi_zones"), f"{root}/work")
-    clean = spark.read.parquet(f"{root}/work/clean_trips")
+    clean_path = f"{root}/taxi_clean"  # the cleaned trips are an answer too, so they are written only once
+    answers = trip_report(spark, table_path(d, "taxi_trips"), table_path(d, "taxi_zones"), root, clean_path=clean_path)
+    clean = spark.read.parquet(clean_path)
     answers |= {
         "clean": clean,
         "paid_trips": paid_trips(clean),
@@ -820,7 +822,8 @@ def report_job(spark, d):
 
     def written(name: str) -> tuple[str, int]:
         path = f"{root}/taxi_{name}"
-        write_parquet(answers[name], path)
+        if path != clean_path:
+            write_parquet(answers[name], path)
         rows = spark.read.schema(answers[name].schema).parquet(path).count()
         return f"taxi_{name}", rows
 

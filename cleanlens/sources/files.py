@@ -257,8 +257,8 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the rows of ``df`` as Parquet."""
-    df.write.mode("overwrite").parquet(path)
+    """Overwrite ``path`` with the rows of ``df`` as Parquet, compressed by zstd, which takes less room than the default."""
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:

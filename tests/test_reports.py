@@ -86,6 +86,7 @@ def test_trip_report_answers_equal_their_own_jobs(spark):
     rows = {r.answer: r.rows for r in taxi.report_job(spark, tables).collect()}
     (root,) = set(glob(f"{shared_dir(spark)}/cleanlens/trip-report-*")) - before
     assert len(rows) == 44 and rows["taxi_hourly_pickups"] == 24
+    assert {path.rsplit("/", 1)[-1] for path in glob(f"{root}/*")} == set(rows)  # the cleaned trips are written once
     for name in ("scaled_peak_hours", "monthly_sample", "paid_trips", "zone_profile", "scatter_points", "tip_cohorts"):
         alone = getattr(taxi, f"{name}_job")(spark, tables)
         written = spark.read.parquet(f"{root}/taxi_{name}")
