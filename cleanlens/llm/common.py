@@ -70,15 +70,15 @@ def text_slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
 
 
 def map_texts(
-    df: DataFrame, make: Callable[[], Callable[[list], dict]], fields: dict[str, str], text: str = "text"
+    df: DataFrame, make: Callable[[], Callable[[list], dict]], fields: dict[str, str], text: str = "text", keep_text: bool = False
 ) -> DataFrame:
     """Add columns computed from whole texts, one Arrow batch at a time.
 
     ``make`` runs once per task and returns a function from a list of texts
     (``None`` for NULL) to one list or array per name of ``fields``. All other
-    columns pass through; the text itself is dropped.
+    columns pass through; the text itself is dropped unless ``keep_text`` is set.
     """
-    passed = [f for f in df.schema.fields if f.name != text]
+    passed = [f for f in df.schema.fields if keep_text or f.name != text]
     schema = T.StructType(passed + [T.StructField(k, T.DataType.fromDDL(v)) for k, v in fields.items()])
     columns = [f.name for f in passed]
 

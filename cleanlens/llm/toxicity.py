@@ -36,7 +36,7 @@ def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     left = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(chars))  # characters up to the word's end
     found, buckets = [], []
     code = np.zeros(len(chars), np.uint64)
-    for n in range(1, max(GRAMS) + 1):
+    for n in range(1, min(max(GRAMS), len(chars)) + 1):
         code[: len(chars) - n + 1] = code[: len(chars) - n + 1] * np.uint64(0x100000001B3) + chars[n - 1 :] + np.uint64(1)
         if n in GRAMS:
             at = np.flatnonzero(left >= n)
@@ -186,10 +186,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = MAX_PER_CLASS)
     return train([r["text"] for r in rows], [r["toxic"] for r in rows], min(max(share, 0.01), 0.99))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, keep_text: bool = False) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from the threshold on) for each whole ``text``.
 
-    The other columns pass through; the text is dropped. NULL texts and texts
+    The other columns pass through; the text only does with ``keep_text``. NULL texts and texts
     without a word get the score of a window without any evidence, capped below
     the threshold. Columns already named score or predicted are replaced.
     """
@@ -222,7 +222,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
         return work
 
-    return map_texts(docs.drop("score", "predicted"), make, {"score": "double", "predicted": "int"})
+    return map_texts(docs.drop("score", "predicted"), make, {"score": "double", "predicted": "int"}, keep_text=keep_text)
 
 
 def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,8 +22,7 @@ REMEMBERED = 300_000  # chunks per Python worker; the encoder shares its memory
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labels table, does not reject."""
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    scored = score_toxicity(docs.withColumn("__text", F.col("text")), model)
-    return scored.where("predicted = 0").withColumnRenamed("__text", "text").select(*docs.columns)
+    return score_toxicity(docs, model, keep_text=True).where("predicted = 0").select(*docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,6 +51,14 @@ def test_toxicity_finds_misspelt_words_it_never_saw(spark):
     assert toxicity.score_toxicity(table(spark, []), model).count() == 0
 
 
+def test_scored_texts_can_be_kept_without_a_second_copy(spark):
+    docs = table(spark, ODD_TEXTS)
+    model = toxicity.train([], [])
+    kept = toxicity.score_toxicity(docs, model, keep_text=True).orderBy("doc_id").collect()
+    assert [r["text"] for r in kept] == ODD_TEXTS and all(0 <= r["score"] <= 1 for r in kept)
+    assert "text" not in toxicity.score_toxicity(docs, model).columns
+
+
 def test_toxicity_with_one_class_or_no_labels_flags_nothing():
     for texts, labels in ([], []), (["a b", "c"], [0, 0]):
         assert toxicity.train(texts, labels).probability(np.zeros(1))[0] < toxicity.THRESHOLD
