@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cleanlens.llm import embeddings, lines, mixing, near_duplicates, urls, vector_graph
+from cleanlens.llm import components, embeddings, lines, mixing, near_duplicates, urls, vector_graph
 from cleanlens.llm.components import connected_components
 from cleanlens.llm.vector_graph import neighbours_in_range
 
@@ -25,6 +25,16 @@ def test_components_of_chains_stars_and_loops(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+@pytest.mark.parametrize("few", [0, 50, 500_000])
+def test_components_do_not_depend_on_how_many_links_one_task_settles(spark, monkeypatch, few):
+    monkeypatch.setattr(components, "FEW", few)
+    links = [(k, k + 1) for k in range(60)] + [(100, k) for k in range(101, 140)] + [(139, 200), (None, 5)]
+    table = components.connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert {r["id"]: r["component"] for r in table.collect()} == {k: 0 for k in range(61)} | {k: 100 for k in [*range(100, 140), 200]}
+    shuffles = table._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert few < 500_000 or shuffles == 0
+
+
 @pytest.fixture(scope="module")
 def varied_texts():
     """Invented groups of copies with ever more changed words, and single texts."""
