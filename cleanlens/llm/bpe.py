@@ -64,6 +64,8 @@ class PairIndexEncoder:
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}  # ids of each chunk, and its tokens
         self.known_tokens: dict[str, str] = {}
+        self.word_ids: dict[str, bytes] = {}  # the same of each word, which chunks with other punctuation or case share
+        self.word_tokens: dict[str, str] = {}
 
     def merge(self, words: list[bytes]) -> list[list[int]]:
         """Token ids of each word, given as UTF-8 bytes."""
@@ -129,15 +131,21 @@ class PairIndexEncoder:
         """Encode chunks not seen before and remember their ids and tokens."""
         pieces: dict[str, list[str]] = {}
         for chunk in chunks:
-            # The lower case of a capital sigma does not depend on its place here.
-            plain = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-            pieces[chunk] = [plain] if plain.isascii() and plain.isalpha() else PIECE.findall(plain)
-        words = list(set(chain.from_iterable(pieces.values())))
-        found = dict(zip(words, self.merge([w.encode("utf-8", "surrogatepass") for w in words])))
+            if chunk.isascii():
+                plain = chunk.lower()
+                pieces[chunk] = [plain] if plain.isalpha() else PIECE.findall(plain)
+            else:  # the lower case of a capital sigma does not depend on its place here
+                pieces[chunk] = PIECE.findall(unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower())
+        words = list(set(chain.from_iterable(pieces.values())).difference(self.word_ids))
         id_bytes, tokens = self.id_bytes.__getitem__, self.tokens.__getitem__
+        for word, ids in zip(words, self.merge([w.encode("utf-8", "surrogatepass") for w in words])):
+            self.word_ids[word], self.word_tokens[word] = b"".join(map(id_bytes, ids)), " ".join(map(tokens, ids))
+        ids_of, tokens_of = self.word_ids.__getitem__, self.word_tokens.__getitem__
         for chunk, parts in pieces.items():
-            ids = found[parts[0]] if len(parts) == 1 else list(chain.from_iterable([found[p] for p in parts]))
-            self.known[chunk], self.known_tokens[chunk] = b"".join(map(id_bytes, ids)), " ".join(map(tokens, ids))
+            if len(parts) == 1:
+                self.known[chunk], self.known_tokens[chunk] = ids_of(parts[0]), tokens_of(parts[0])
+            else:
+                self.known[chunk], self.known_tokens[chunk] = b"".join(map(ids_of, parts)), " ".join(map(tokens_of, parts))
 
     def chunks(self, text: str) -> list[str]:
         return CHUNK.findall(text) if SEPARATORS.search(text) else text.split()
@@ -154,8 +162,8 @@ class PairIndexEncoder:
                 seen.update(part)
         new = seen.difference(self.known)
         if len(self.known) + len(new) > remembered:
-            self.known.clear()
-            self.known_tokens.clear()
+            for memory in (self.known, self.known_tokens, self.word_ids, self.word_tokens):
+                memory.clear()
             new = seen
         self.learn(new)
         out, ids_of, tokens_of = [], self.known.__getitem__, self.known_tokens.__getitem__

@@ -38,6 +38,15 @@ def test_encoding_equals_the_tokenizer_library(spark):
         assert short[i]["ids_sha256"] == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
 
 
+def test_words_are_merged_once_whatever_stands_around_them(monkeypatch):
+    encoder, merged = bpe.PairIndexEncoder(bpe.tokenizer_definition()), []
+    merge = encoder.merge
+    monkeypatch.setattr(encoder, "merge", lambda words: merged.extend(words) or merge(words))
+    first, second, third = (encoder.encode([text])[0][0] for text in ("winter nights", "Winter, (nights)", "winter , ( nights )"))
+    assert sorted(merged) == [b"(", b")", b",", b"nights", b"winter"]
+    assert second == third and first[:4] == second[:4]
+
+
 def test_toxicity_finds_misspelt_words_it_never_saw(spark):
     rng = np.random.default_rng(1)
     clean = ["".join(rng.choice(list("aeioumnrst"), rng.integers(3, 8))) for _ in range(400)]
