@@ -18,6 +18,7 @@ from cleanlens.llm.components import connected_components
 
 WIDTH = 10  # characters per shingle; shorter lines only repeat as exact copies
 SIMILARITY = 0.8
+RUN = 4  # shingles hashed side by side
 HEADS, SETTLING = 2, 0.05  # heads that a bucket tries at most, for as long as they are similar to this share of its lines
 BLOCK = 100  # lines in one block when what is left of a bucket is compared in full
 ORDERS = [random.Random(k).getrandbits(64) - (1 << 63) for k in range(12)]
@@ -40,10 +41,13 @@ def shingle_hashes(line: Column) -> Column:
 def line_signatures(lines: DataFrame) -> DataFrame:
     """Minima m0, m1, ... of each distinct line; ``lines`` has id and line, of at least one shingle."""
     data = lines.select("id", F.encode("line", "UTF-16BE").alias("data"))
-    starts = F.sequence(F.lit(1), F.octet_length("data") - 2 * WIDTH + 1, F.lit(2))
-    shingles = data.select("id", F.explode(starts).alias("at"), "data")
-    hashed = shingles.select("id", F.xxhash64(F.substring("data", F.col("at"), F.lit(2 * WIDTH))).alias("h"))
-    return hashed.groupBy("id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(x))).alias(f"m{k}") for k, x in enumerate(ORDERS)])
+    data = data.select("id", "data", (F.octet_length("data") - 2 * WIDTH + 1).alias("last"))
+    runs = data.select("id", F.explode(F.sequence(F.lit(1), "last", F.lit(2 * RUN))).alias("at"), "data", "last")
+    # A run beyond the end of the line takes its last shingle again, which changes no minimum.
+    starts = [F.least(F.col("at") + 2 * k, "last") for k in range(RUN)]
+    hashed = runs.select("id", *[F.xxhash64(F.substring("data", at, F.lit(2 * WIDTH))).alias(f"h{k}") for k, at in enumerate(starts)])
+    lowest = [F.least(*[F.col(f"h{k}").bitwiseXOR(F.lit(x)) for k in range(RUN)]) for x in ORDERS]
+    return hashed.groupBy("id").agg(*[F.min(m).alias(f"m{k}") for k, m in enumerate(lowest)])
 
 
 def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -143,6 +147,25 @@ def links_across(members: DataFrame, texts: DataFrame, settled: DataFrame, simil
     return pairs.select(F.inline(F.array_distinct(F.flatten(F.transform(F.array(sides), links_between))))).distinct()
 
 
+def sharing_a_third(lines: DataFrame) -> DataFrame:
+    """Ids of the lines (id, data) that have a third in common with another: all that are equal once each loses a character.
+
+    Left of both lost characters two such lines are equal from their start, right of
+    both from their end, and between the two one line is a character behind. One of
+    these parts holds a third of the line.
+    """
+    def thirds(half: Column) -> list[Column]:
+        # Lines whose lengths differ by one have a half in common, rounded up or down.
+        third = F.floor((2 * half - 1) / 3).cast("int")
+        starts = [F.lit(0), F.floor(F.octet_length("data") / 2).cast("int") - third, third, third + 1]
+        return [F.xxhash64(half, F.lit(min(k, 2)), F.substring("data", 2 * at + 1, 2 * third)) for k, at in enumerate(starts)]
+
+    halves = [F.floor((F.octet_length("data") / 2 + more) / 2).cast("int") for more in (0, 1)]
+    keyed = lines.select("id", F.explode(F.array(*[key for half in halves for key in thirds(half)])).alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select("key")
+    return keyed.join(growing(shared), "key", "left_semi").select("id").distinct()
+
+
 def one_character_apart(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links (a, b) between short lines that are equal once each loses at most one character.
 
@@ -153,7 +176,9 @@ def one_character_apart(lines: DataFrame, similarity: float = SIMILARITY) -> Dat
     part, data = round(100 * similarity), F.encode("line", "UTF-16BE")
     size = F.octet_length("data") / 2 - WIDTH + 1  # shingles; a line with one character more may be the other end
     short = lines.select("id", data.alias("data")).where((size - 1) * 100 >= (size + 1) * part)
-    short = short.where((size - 1 - WIDTH) * 100 < (size - 1 + WIDTH) * part).dropDuplicates(["id"])
+    short = short.where((size - 1 - WIDTH) * 100 < (size - 1 + WIDTH) * part)
+    short = staged(short.dropDuplicates(["id"]), "short")
+    short = short.join(growing(sharing_a_third(short)), "id", "left_semi")
     # Without the character at 0, which there is none, a line stays whole.
     starts = F.sequence(F.lit(0), F.octet_length("data"), F.lit(2))
     places = short.select("id", "data", F.explode(starts).alias("at"))

@@ -89,6 +89,20 @@ def test_short_lines_with_one_other_character_inside_are_similar(spark):
     assert kept == dict(enumerate(texts)) | dict.fromkeys([1, 2, 3, 4, 9], "")
 
 
+def test_lines_one_character_apart_share_a_third_and_strangers_do_not(spark):
+    rng = np.random.default_rng(3)
+    make = lambda n: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), n))
+    rows = []
+    for size in [*range(17, 99)] * 3:
+        base, places = make(size), rng.integers(0, size + 1, 2)
+        # Invented pairs: a character more in one line or, at any two places, in both.
+        both = [base[:at] + letter + base[at:] for at, letter in zip(places, "#+")]
+        rows += [(len(rows), both[0]), (len(rows) + 1, both[1] if size % 4 else base)]
+    strangers = [(10_000 + k, make(60)) for k in range(50)]
+    table = spark.createDataFrame(rows + strangers, "id long, line string").select("id", lines.F.encode("line", "UTF-16BE").alias("data"))
+    assert sorted(r["id"] for r in lines.sharing_a_third(table).collect()) == [k for k, _ in rows]
+
+
 def test_lines_that_meet_in_many_bands_are_compared_once(spark):
     rows = [(band, line) for band in range(8) for line in (1, 2)] + [(8, 1), (8, 2), (8, 3), (9, 3)]
     found = {r["band"] for r in lines.different_buckets(spark.createDataFrame(rows, "band long, id long")).collect()}
