@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleanlens.llm.common import growing, read_table, staged, without_lines
@@ -59,13 +59,17 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     group. Only what is still in different components then is compared line by line.
     """
     keys = F.array(*[F.xxhash64(F.lit(k), *[f"m{i}" for i in band]) for k, band in enumerate(BANDS)])
-    banded = staged(line_signatures(lines), "signatures").select(F.explode(keys).alias("band"), "id")
-    members = staged(banded.join(growing(different_buckets(banded)), "band", "left_semi"), "buckets")
-    texts = staged(lines.join(growing(members.select("id").distinct()), "id", "left_semi").dropDuplicates(["id"]), "lines")
-    links, open_lines = None, members
+    banded, bucket = line_signatures(lines).select(F.explode(keys).alias("band"), "id"), Window.partitionBy("band")
+    # Few lines share a bucket with another, so the others leave in the one shuffle that brings buckets together.
+    shared = banded.select("band", "id", F.min("id").over(bucket).alias("low"), F.max("id").over(bucket).alias("high"))
+    shared = staged(shared.where("low != high").select("band", "id"), "shared")
+    members = staged(shared.join(growing(different_buckets(shared)), "band", "left_semi"), "buckets")
+    texts = staged(lines.join(growing(members.select("id").distinct()), "id", "left_semi").distinct(), "lines")
+    links, open_lines, rest = None, members, None
     for turn in range(HEADS):
         heads = open_lines.groupBy("band").agg(F.min_by("id", F.xxhash64(F.lit(turn), "id")).alias("head"))
         open_lines = staged(open_lines.join(growing(heads), "band").where("id != head"), "open")
+        rest = open_lines if rest is None else rest  # the first head of a bucket is compared with all its lines
         pairs = staged(open_lines.select("head", "id").distinct(), "pairs")
         found = staged(similar_pairs(pairs, texts, similarity), "links")
         links = found if links is None else links.unionByName(found)
@@ -75,7 +79,7 @@ def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         own = open_lines.join(growing(settled), "id", "left").withColumn("own", F.coalesce("component", "id")).drop("component")
         other = settled.select(F.col("id").alias("head"), "component")
         open_lines = own.join(growing(other), "head", "left").where(F.col("own") != F.coalesce("component", "head")).select("band", "id")
-    return links.unionByName(links_across(members, texts, settled, similarity))
+    return links.unionByName(links_across(rest.select("band", "id"), texts, settled, similarity))
 
 
 def different_buckets(banded: DataFrame) -> DataFrame:
@@ -112,13 +116,15 @@ def links_across(members: DataFrame, texts: DataFrame, settled: DataFrame, simil
     nodes = members.join(growing(settled), "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
     mixed = nodes.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     nodes = staged(nodes.join(growing(mixed.select("band")), "band", "left_semi"), "open")
+    nodes = staged(nodes.join(growing(different_buckets(nodes)), "band", "left_semi"), "open")
     sizes = nodes.groupBy("band", "component").agg(F.count("*").alias("n"))
     sizes = sizes.withColumn("owner", F.when(F.col("n") >= BLOCK, F.col("component")).otherwise(0))  # 0: small components together
     counts = sizes.groupBy("band", "owner").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
+    bands = nodes.groupBy("id").agg(F.collect_set("band").alias("bands"))  # at most one of each of BANDS
     dealt = nodes.join(growing(sizes.drop("n")), ["band", "component"]).join(growing(counts), ["band", "owner"])
     dealt = dealt.withColumn("block", F.xxhash64("owner", F.pmod(F.xxhash64("id"), F.col("blocks"))))
-    dealt = dealt.join(growing(texts), "id").groupBy("band", "owner", "block")
-    blocks = staged(dealt.agg(F.collect_list(F.struct("component", "line")).alias("lines")), "blocks")
+    dealt = dealt.join(growing(texts.join(growing(bands), "id")), "id").groupBy("band", "owner", "block")
+    blocks = staged(dealt.agg(F.collect_list(F.struct("component", "bands", "line")).alias("lines")), "blocks")
 
     ends = blocks.select("band", "owner", "block")
     other = ends.select("band", F.col("owner").alias("other"), F.col("block").alias("with"))
@@ -129,21 +135,25 @@ def links_across(members: DataFrame, texts: DataFrame, settled: DataFrame, simil
 
     # Shingle sets take several times the room of their lines, so they are made here and never stored.
     def shingled(line: Column) -> Column:
-        return F.struct(line["component"].alias("component"), shingle_hashes(line["line"]).alias("set"))
+        return F.struct(line["component"].alias("component"), line["bands"].alias("bands"), shingle_hashes(line["line"]).alias("set"))
 
     def links_of(x: Column, sides: Column) -> Column:
         # Within one block each two lines meet twice, so one of the two orders is enough.
         def apart(y: Column) -> Column:
             return (x["component"] < y["component"]) | (sides["others"].isNotNull() & (x["component"] != y["component"]))
 
-        near = F.filter(F.coalesce(sides["others"], sides["lines"]), lambda y: apart(y) & close(x["set"], y["set"], similarity))
+        # Two lines often share several buckets; they are compared in the first one only.
+        def first(y: Column) -> Column:
+            return F.array_min(F.array_intersect(x["bands"], y["bands"])) == sides["band"]
+
+        near = F.filter(F.coalesce(sides["others"], sides["lines"]), lambda y: apart(y) & first(y) & close(x["set"], y["set"], similarity))
         return F.transform(near, lambda y: F.struct(x["component"].alias("a"), y["component"].alias("b")))
 
     # An array of one element binds what it holds, so each set of a block is made once.
     def links_between(sides: Column) -> Column:
         return F.flatten(F.transform(sides["lines"], lambda x: links_of(x, sides)))
 
-    sides = F.struct(F.transform("lines", shingled).alias("lines"), F.transform("others", shingled).alias("others"))
+    sides = F.struct("band", F.transform("lines", shingled).alias("lines"), F.transform("others", shingled).alias("others"))
     return pairs.select(F.inline(F.array_distinct(F.flatten(F.transform(F.array(sides), links_between))))).distinct()
 
 
@@ -175,9 +185,11 @@ def one_character_apart(lines: DataFrame, similarity: float = SIMILARITY) -> Dat
     """
     part, data = round(100 * similarity), F.encode("line", "UTF-16BE")
     size = F.octet_length("data") / 2 - WIDTH + 1  # shingles; a line with one character more may be the other end
-    short = lines.select("id", data.alias("data")).where((size - 1) * 100 >= (size + 1) * part)
-    short = short.where((size - 1 - WIDTH) * 100 < (size - 1 + WIDTH) * part)
-    short = staged(short.dropDuplicates(["id"]), "short")
+    # Most lines are too long by their number of characters already, which needs no encoding.
+    least = F.length("line") - WIDTH + 1
+    short = lines.where((least - 1 - WIDTH) * 100 < (least - 1 + WIDTH) * part).select("id", data.alias("data"))
+    short = short.where((size - 1) * 100 >= (size + 1) * part).where((size - 1 - WIDTH) * 100 < (size - 1 + WIDTH) * part)
+    short = staged(short.distinct(), "short")
     short = short.join(growing(sharing_a_third(short)), "id", "left_semi")
     # Without the character at 0, which there is none, a line stays whole.
     starts = F.sequence(F.lit(0), F.octet_length("data"), F.lit(2))
@@ -199,7 +211,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """
     split = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
     split = split.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("id", F.xxhash64("line"))
-    lines = split.select("id", "line").where(F.octet_length(F.encode("line", "UTF-16BE")) >= 2 * WIDTH)
+    # A character outside the basic plane counts twice, so only lines of few characters need encoding.
+    long = (F.length("line") >= WIDTH) | (F.octet_length(F.encode("line", "UTF-16BE")) >= 2 * WIDTH)
+    lines = split.select("id", "line").where(long)
     groups = connected_components(similar_lines(lines, similarity).unionByName(one_character_apart(lines, similarity)))
     places = staged(split.select("doc_id", "at", "id"), "places")
     firsts = places.groupBy("id").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))

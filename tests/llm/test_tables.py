@@ -109,6 +109,18 @@ def test_lines_that_meet_in_many_bands_are_compared_once(spark):
     assert found == {0, 8}
 
 
+def test_lines_already_compared_with_the_head_of_their_bucket_are_not_compared_again(spark, monkeypatch):
+    # Invented lines, none like another: two share a bucket, and three share one.
+    rows = [(k, chr(97 + k) * 5 + "".join(chr(97 + (k * i * i + i) % 26) for i in range(60))) for k in range(1, 6)]
+    table = spark.createDataFrame(rows, "id long, line string")
+    same = table.select("id", *[(lines.F.col("id") > 2).cast("long").alias(f"m{k}") for k in range(len(lines.ORDERS))])
+    left = []
+    monkeypatch.setattr(lines, "line_signatures", lambda _: same)
+    monkeypatch.setattr(lines, "links_across", lambda members, *_: left.extend(members.collect()) or spark.createDataFrame([], "a long, b long"))
+    assert lines.similar_lines(table).count() == 0
+    assert sorted(sum(r["band"] == band for r in left) for band in {r["band"] for r in left}) == [1, 2]
+
+
 def test_similar_lines_meet_in_a_bucket_whose_lowest_line_is_like_none_of_them(spark, monkeypatch):
     monkeypatch.setattr(lines, "BLOCK", 4)
     rng = np.random.default_rng(8)
